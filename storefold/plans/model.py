@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storefold.operators import cdc, sales
+from storefold.operators import cdc, customers, products, sales
 from storefold.sources.lake import Lake
 
 
@@ -58,3 +58,38 @@ class Model:
     @cached_property
     def discount_items(self) -> DataFrame:
         return sales.discount_items(self.order_state)
+
+    # -- customers -----------------------------------------------------------
+    def customer_rfm(self, as_of: str = "2026-01-01") -> DataFrame:
+        return customers.customer_rfm(self.order_facts, as_of)
+
+    @cached_property
+    def purchase_cycle(self) -> DataFrame:
+        return customers.purchase_cycle(self.order_facts)
+
+    def customer_segments(self, as_of: str = "2026-01-01") -> DataFrame:
+        return customers.customer_segments(self.customer_rfm(as_of), self.purchase_cycle)
+
+    # -- catalogue and stock ---------------------------------------------------
+    @cached_property
+    def capture_variants(self) -> DataFrame:
+        return products.capture_variants(self.lake.product_snapshots)
+
+    @cached_property
+    def product_dimension(self) -> DataFrame:
+        return products.product_dimension(self.capture_variants, self.order_lines, self.order_state)
+
+    @cached_property
+    def stock_movements(self) -> DataFrame:
+        return products.stock_movement_facts(self.lake.stock_moves)
+
+    def sku_monthly(self, as_of: str = "2026-01-01") -> DataFrame:
+        return products.sku_monthly(self.order_lines, self.stock_movements, as_of)
+
+    @cached_property
+    def sku_aliases(self) -> DataFrame:
+        return products.sku_aliases(self.product_dimension, self.lake.ledger_sales)
+
+    @cached_property
+    def supply_depletion(self) -> DataFrame:
+        return products.supply_depletion(self.order_lines, self.sku_aliases)
