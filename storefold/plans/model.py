@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storefold.operators import cdc, customers, products, sales
+from storefold.operators import cdc, customers, finance, ledger, products, sales
 from storefold.sources.lake import Lake
 
 
@@ -93,3 +93,47 @@ class Model:
     @cached_property
     def supply_depletion(self) -> DataFrame:
         return products.supply_depletion(self.order_lines, self.sku_aliases)
+
+    # -- ledgers and finance ---------------------------------------------------------
+    @cached_property
+    def ledger_lines(self) -> DataFrame:
+        return ledger.sales_ledger_lines(self.lake.ledger_sales)
+
+    @cached_property
+    def postings(self) -> DataFrame:
+        return ledger.postings(self.lake.ledger_postings)
+
+    @cached_property
+    def settlement_orders(self) -> DataFrame:
+        return ledger.settlement_orders(self.lake.settlement_rows)
+
+    @cached_property
+    def settlements(self) -> DataFrame:
+        return ledger.settlement_normalize(self.lake.settlement_rows)
+
+    @cached_property
+    def cogs_reconciliation(self) -> DataFrame:
+        return finance.cogs_reconciliation(self.stock_movements, self.ledger_lines)
+
+    @cached_property
+    def marketplace_fees(self) -> DataFrame:
+        return finance.marketplace_fees(self.order_state, self.settlements)
+
+    @cached_property
+    def overhead_pools(self) -> DataFrame:
+        return finance.overhead_pools(self.postings)
+
+    def overhead_allocation(self, as_of: str = "2025-12-15") -> DataFrame:
+        return finance.overhead_allocation(self.order_facts, self.overhead_pools, as_of)
+
+    def order_pnl(self, as_of: str = "2025-12-15") -> DataFrame:
+        return finance.order_pnl(self.order_facts, self.cogs_reconciliation, self.marketplace_fees,
+                                 self.overhead_allocation(as_of))
+
+    @cached_property
+    def cash_movements(self) -> DataFrame:
+        return finance.cash_movements(self.postings)
+
+    @cached_property
+    def account_balances(self) -> DataFrame:
+        return finance.account_balances(self.postings)
