@@ -74,3 +74,32 @@ def exact_median(df: DataFrame, value: str, partition: list[str] | None = None)
     hi = F.floor(F.col("_n") / 2) + 1
     mids = r.filter((F.col("_pos") == lo) | (F.col("_pos") == hi))
     return mids.groupBy(*partition).agg(F.avg(F.col(value).cast("double")).alias("median"))
+
+
+def value_at_rank(df: DataFrame, value: str, k: int, buckets: int = 64):
+    """The k-th smallest value (1-based, repeated values counted) as a Python scalar.
+
+    Values are counted per distinct value, the distinct values are bucketed
+    by range, and only the bucket holding position k is scanned in order.
+    Returns None when the column has fewer than k non-null values.
+    """
+    counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
+    probs = [i / buckets for i in range(1, buckets)]
+    splits = sorted(set(q for q in counts.approxQuantile(value, probs, 0.001) if q is not None))
+    b = counts.withColumn("_bucket", _bucket_of(F.col(value), splits, False))
+    totals = sorted(b.groupBy("_bucket").agg(F.sum("_c").alias("_t")).collect(), key=lambda r: r["_bucket"])
+    seen = 0
+    for row in totals:
+        if seen + row["_t"] >= k:
+            w = Window.partitionBy("_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+            inside = b.filter(F.col("_bucket") == row["_bucket"]).withColumn("_cum", F.sum("_c").over(w) + F.lit(seen))
+            hit = inside.filter(F.col("_cum") >= k).agg(F.min(value).alias("v")).first()
+            return hit["v"]
+        seen += row["_t"]
+    return None
+
+
+def lower_median(df: DataFrame, value: str):
+    """The lower median (the middle value, or the smaller of the two middle values)."""
+    n = df.filter(F.col(value).isNotNull()).count()
+    return value_at_rank(df, value, (n + 1) // 2) if n else None

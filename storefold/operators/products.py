@@ -38,7 +38,7 @@ def capture_variants(snapshots: DataFrame) -> DataFrame:
 
 
 def _price_of(code: str) -> Column:
-    return F.filter(F.col("v.variant_prices"), lambda x: x["code"] == code)[0]["value"] \
+    return F.get(F.filter(F.col("v.variant_prices"), lambda x: x["code"] == code), 0)["value"] \
         .try_cast("decimal(38,6)").cast(MONEY)
 
 
@@ -341,7 +341,7 @@ def inventory_health(cv: DataFrame, products: DataFrame, lines: DataFrame, as_of
     stock = lc.groupBy("variant_id").agg(
         F.first(F.aggregate(F.coalesce(F.col("v.inventories"), F.array()), F.lit(0.0),
                             lambda acc, x: acc + F.coalesce(x["on_hand"].try_cast("double"), F.lit(0.0)))).alias("on_hand"),
-        F.first(F.col("v.inventories")[0]["mac"].try_cast("double")).alias("mac"),
+        F.first(F.get(F.col("v.inventories"), 0)["mac"].try_cast("double")).alias("mac"),
     )
     start, end = closed_months(as_of)
     a = dt.date.fromisoformat(as_of[:10])
