@@ -70,16 +70,37 @@ def latest_version(df: DataFrame, key: str | Column, rank: str | Column, keep: l
     return won.select("_w.*")
 
 
-def winning_payloads(log: DataFrame, second_key: str | None = None) -> DataFrame:
-    """Winner per entity id (and then per business key) with its raw payload."""
+WINNER_COLUMNS = ["entity_id", "payload", "load_id", "ingest_method", "_id", "_modified", "_rank", "_code"]
+
+
+def entity_winners(log: DataFrame) -> DataFrame:
+    """Stage one: the winning raw version per entity id (malformed rows skipped)."""
     valid, _ = split_malformed(log)
-    keep = ["entity_id", "payload", "load_id", "ingest_method", "_id", "_modified", "_rank"]
-    valid = valid.withColumn("_code", F.col("_k.code"))
-    winners = latest_version(valid, "entity_id", "_rank", keep + ["_code"])
-    if second_key:
-        bkey = F.coalesce(F.col("_code"), F.concat(F.lit("#"), F.col("_id").cast("string")))
-        winners = latest_version(winners, bkey, "_rank", keep + ["_code"])
-    return winners
+    return latest_version(valid.withColumn("_code", F.col("_k.code")), "entity_id", "_rank", WINNER_COLUMNS)
+
+
+def business_winners(winners: DataFrame) -> DataFrame:
+    """Stage two: among entity winners, one per business code (the id when the code is missing)."""
+    bkey = F.coalesce(F.col("_code"), F.concat(F.lit("#"), F.col("_id").cast("string")))
+    return latest_version(winners, bkey, "_rank", WINNER_COLUMNS)
+
+
+def winning_payloads(log: DataFrame, second_key: str | None = None) -> DataFrame:
+    """Winner per entity id (and then per business code) with its raw payload."""
+    winners = entity_winners(log)
+    return business_winners(winners) if second_key else winners
+
+
+def merge_entity_winners(stored: DataFrame, new_log: DataFrame) -> DataFrame:
+    """Merge newly loaded log rows into stored entity winners.
+
+    New rows are ranked together with the stored winners of the same
+    entities, so an old version that arrives late cannot replace a newer one;
+    winners of untouched entities pass through. Applying the same rows twice
+    gives the same result.
+    """
+    new = entity_winners(new_log)
+    return merge_incremental(stored.select(*WINNER_COLUMNS), new, "entity_id", "_rank")
 
 
 def _dec(col: Column) -> Column:
@@ -88,7 +109,12 @@ def _dec(col: Column) -> Column:
 
 def order_state(log: DataFrame) -> DataFrame:
     """Current order table with the parsed winning payload kept as ``p``."""
-    won = winning_payloads(log, second_key="code")
+    return order_state_from_winners(entity_winners(log))
+
+
+def order_state_from_winners(winners: DataFrame) -> DataFrame:
+    """Order table from stored entity winners: the business-code stage, then one parse of each winner."""
+    won = business_winners(winners)
     p = F.from_json(F.col("payload"), ORDER_PAYLOAD)
     return won.select(
         F.col("_id").alias("order_id"),
