@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storefold.operators import activation as ac
 from storefold.operators import cdc
-from storefold.plans.incremental import crm_task_current
+from storefold.plans.incremental import current_tasks
 from storefold.plans.model import Model
 
 AS_OF = "2026-01-01"
@@ -105,7 +105,7 @@ def lookup_resolution(spark: SparkSession, root: str) -> DataFrame:
 def staff_weekly(spark: SparkSession, root: str) -> DataFrame:
     """Per staff member and week: activity mix, reach, conversations, tasks done and first-time tags."""
     m = Model(spark, root)
-    return ac.staff_weekly(m.lake.crm_activities, crm_task_current(spark, root))
+    return ac.staff_weekly(m.lake.crm_activities, current_tasks(m.lake.crm_tasks))
 
 
 def replenishment_actions(spark: SparkSession, root: str, as_of: str = AS_OF, lead: int = 7) -> DataFrame:

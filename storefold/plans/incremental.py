@@ -109,13 +109,19 @@ def changed_rows(spark: SparkSession, root: str) -> DataFrame:
     return cdc.changed_rows(cur, sent, "customer_id", cols)
 
 
-def crm_task_current(spark: SparkSession, root: str) -> DataFrame:
-    """Current state of each CRM task: the latest ingested snapshot wins."""
-    t = Model(spark, root).lake.crm_tasks
-    won = cdc.latest_version(t, "task_id", F.struct("ingested_at", "updated_at"), t.columns)
+def current_tasks(tasks: DataFrame) -> DataFrame:
+    """Latest snapshot of each CRM task (latest ingest, then latest update), with derived fields."""
+    won = cdc.latest_version(tasks, "task_id", F.struct("ingested_at", "updated_at"), tasks.columns)
     arr = F.from_json(F.col("claimed_action_types"), "array<string>")
     n = F.when(F.trim(F.col("claimed_action_types")).startswith("["), F.size(arr))
-    return won.select(
-        "task_id", "status", "priority", F.lower(F.trim("assignee_email")).alias("assignee"), "customer_id",
-        F.greatest(F.coalesce(n, F.lit(0)), F.lit(0)).cast("int").alias("action_count"),
-        "created_at", "completed_at", "updated_at")
+    return won.withColumn("assignee", F.lower(F.trim("assignee_email"))).withColumn(
+        "action_count", F.greatest(F.coalesce(n, F.lit(0)), F.lit(0)).cast("int"))
+
+
+CRM_TASK_COLUMNS = ["task_id", "status", "priority", "assignee", "customer_id", "action_count", "created_at",
+                    "completed_at", "updated_at"]
+
+
+def crm_task_current(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of each CRM task: the latest ingested snapshot wins."""
+    return current_tasks(Model(spark, root).lake.crm_tasks).select(*CRM_TASK_COLUMNS)
