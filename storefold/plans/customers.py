@@ -84,3 +84,79 @@ def discount_profile(spark: SparkSession, root: str) -> DataFrame:
     """Latest and maximum discount rate per family for each customer."""
     m = Model(spark, root)
     return cu.discount_profile(m.order_facts, m.order_lines, m.discount_items)
+
+
+# Reference statements in DuckDB SQL over the raw tables, used to test the jobs above.
+
+def _facts_sql() -> str:
+    from storefold.plans.orders import ORDER_FACTS_SQL, ORDER_STATE_BUILD_SQL
+
+    return f"""
+    SELECT f.*, (timezone('UTC', s.created_at) + INTERVAL 7 HOUR)::DATE AS order_date, s.created_at
+    FROM ({ORDER_FACTS_SQL}) f JOIN ({ORDER_STATE_BUILD_SQL}) s USING (order_id)
+    """
+
+
+CUSTOMER_RFM_SQL = f"""
+WITH f AS ({_facts_sql()}),
+o AS (SELECT * FROM f WHERE customer_id IS NOT NULL AND status_std <> 'DRAFT'),
+a AS (
+    SELECT customer_id,
+           min(order_date) FILTER (WHERE is_active) AS first_date,
+           max(order_date) FILTER (WHERE is_active) AS last_date,
+           count(*) FILTER (WHERE is_active) AS frequency,
+           sum(net_revenue + vat_amount) FILTER (WHERE is_active)::DECIMAL(18, 2) AS monetary,
+           count(*) FILTER (WHERE is_active AND discount_amount > 0) AS disc,
+           count(*) FILTER (WHERE status_std = 'CANCELLED') AS canc,
+           count(*) AS nondraft
+    FROM o GROUP BY customer_id
+)
+SELECT customer_id, first_date, last_date, frequency, monetary,
+       CASE WHEN frequency > 0 THEN monetary::DOUBLE / frequency END AS avg_spend,
+       date_diff('day', last_date, DATE '2026-01-01')::INT AS recency_days,
+       date_diff('day', first_date, last_date)::INT AS lifespan_days,
+       CASE WHEN frequency > 0 THEN disc / frequency END AS discounted_rate,
+       canc / nondraft AS cancel_rate
+FROM a
+"""
+
+PURCHASE_CYCLE_SQL = f"""
+WITH f AS ({_facts_sql()}),
+d AS (SELECT DISTINCT customer_id, order_date FROM f WHERE is_active AND customer_id IS NOT NULL),
+g AS (
+    SELECT customer_id, order_date,
+           date_diff('day', lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date), order_date) AS gap
+    FROM d
+), c AS (
+    SELECT customer_id, count(*)::INT AS purchase_days, max(order_date) AS last_day,
+           round(avg(gap)::DECIMAL(20, 6), 0)::INT AS cycle_days
+    FROM g GROUP BY customer_id
+)
+SELECT customer_id, purchase_days, CASE WHEN purchase_days >= 2 THEN cycle_days END AS cycle_days,
+       CASE WHEN purchase_days >= 2 THEN last_day + cycle_days END AS next_purchase_date
+FROM c
+"""
+
+MONTHLY_ACTIVE_CUSTOMERS_SQL = f"""
+WITH f AS ({_facts_sql()}),
+o AS (
+    SELECT customer_id, order_id, order_date, net_revenue, created_at,
+           date_trunc('month', order_date)::DATE AS month,
+           row_number() OVER (PARTITION BY customer_id, order_date ORDER BY created_at, order_id) AS k
+    FROM f WHERE is_active AND customer_id IS NOT NULL
+), d AS (
+    SELECT *, lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS prev,
+           min(month) OVER (PARTITION BY customer_id) AS first_month
+    FROM o WHERE k = 1
+), all_o AS (
+    SELECT o.*, d.first_month FROM o JOIN (SELECT DISTINCT customer_id, first_month FROM d) d USING (customer_id)
+)
+SELECT month,
+       (SELECT count(DISTINCT customer_id) FROM all_o a WHERE a.month = m.month) AS active_customers,
+       (SELECT count(DISTINCT customer_id) FROM all_o a WHERE a.month = m.month AND a.first_month < a.month)
+           AS repeat_customers,
+       count(DISTINCT customer_id) FILTER (WHERE date_diff('day', prev, order_date) > 30) AS reactivated_customers,
+       coalesce(sum(net_revenue) FILTER (WHERE date_diff('day', prev, order_date) > 30), 0)::DECIMAL(18, 2)
+           AS reactivated_revenue
+FROM d m GROUP BY month
+"""

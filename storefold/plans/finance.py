@@ -156,3 +156,136 @@ def budget_month_merge(spark: SparkSession, root: str, as_of: str = "2025-01-01"
 def service_revenue(spark: SparkSession, root: str, as_of: str = "2026-01-01") -> DataFrame:
     """Trailing 12-month revenue and status per service line."""
     return fi.service_revenue(Model(spark, root).ledger_lines, as_of)
+
+
+# Reference statements in DuckDB SQL over the raw tables, used to test the jobs above.
+
+SALES_LEDGER_NORMALIZE_SQL = """
+WITH r AS (
+    SELECT * FROM ledger_sales
+    QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY source_file)
+), v AS (SELECT * FROM r WHERE voucher_no IS NOT NULL)
+SELECT source_file, voucher_no,
+       row_number() OVER (PARTITION BY source_file, voucher_no ORDER BY row_no)::INT AS line_no,
+       posting_date,
+       CASE WHEN length(invoice_no) < 8 THEN lpad(invoice_no, 8, '0') ELSE invoice_no END AS invoice_no,
+       product_code, order_ref,
+       coalesce(lower(trim(promo_mark)) = 'x', false) AS is_promo,
+       CASE WHEN starts_with(trim(cogs_account), '632') THEN 'goods'
+            WHEN starts_with(trim(cogs_account), '642') THEN 'promo' END AS cost_group,
+       coalesce(starts_with(product_code, 'DV-'), false) AS is_service,
+       revenue_gross - coalesce(discount_amount, 0) AS net_revenue, cogs_amount,
+       revenue_gross - coalesce(discount_amount, 0) - cogs_amount AS gross_profit,
+       CASE WHEN revenue_gross - coalesce(discount_amount, 0) <> 0
+            THEN (revenue_gross - coalesce(discount_amount, 0) - cogs_amount)::DOUBLE
+                 / (revenue_gross - coalesce(discount_amount, 0)) END AS margin
+FROM v
+"""
+
+LEDGER_FOOTER_CHECK_SQL = """
+WITH r AS (
+    SELECT * FROM ledger_sales
+    QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY source_file)
+), foot AS (
+    SELECT source_file, cogs_amount AS claimed_cogs FROM r WHERE voucher_no IS NULL
+    QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY row_no DESC) = 1
+), lines AS (
+    SELECT source_file, coalesce(sum(cogs_amount) FILTER (WHERE voucher_no IS NOT NULL), 0)::BIGINT AS line_cogs
+    FROM r GROUP BY source_file
+)
+SELECT source_file, claimed_cogs, line_cogs, line_cogs - claimed_cogs AS difference,
+       line_cogs - claimed_cogs = 0 AS matches
+FROM lines LEFT JOIN foot USING (source_file)
+"""
+
+
+def _money(col: str) -> str:
+    t = f"trim({col})"
+    c = f"replace(replace({t}, ',', ''), '.', '')"
+    return (f"CASE WHEN {col} IS NULL OR {t} = '' OR {t} = '-' THEN 0 "
+            f"WHEN regexp_full_match({c}, '-?[0-9]+') THEN {c}::BIGINT END")
+
+
+SETTLEMENT_NORMALIZE_SQL = f"""
+WITH r AS (
+    SELECT * FROM settlement_rows
+    QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY source_file)
+), o AS (SELECT * FROM r WHERE lower(trim(row_grain)) = 'order'),
+s AS (SELECT source_file, order_code, count(*)::INT AS n FROM r WHERE lower(trim(row_grain)) = 'sku' GROUP BY ALL)
+SELECT o.source_file, o.order_code, try_cast(trim(payout_released_at) AS DATE) AS payout_date,
+       {_money('total_paid_amount')} AS total_paid, {_money('refund_amount')} AS refund,
+       {_money('fixed_fee')} + {_money('service_fee')} + {_money('payment_fee')} + {_money('affiliate_fee')} AS fees,
+       {_money('vat_tax')} + {_money('personal_income_tax')} AS taxes,
+       {_money('shipping_fee_paid_by_buyer')} + {_money('shipping_fee_actual')} + {_money('shipping_subsidy')}
+           AS shipping_net,
+       {_money('seller_voucher_discount')} AS seller_voucher,
+       coalesce(s.n, 0) AS sku_rows
+FROM o LEFT JOIN s USING (source_file, order_code)
+"""
+
+_POSTINGS = """
+    SELECT * REPLACE (trim(account) AS account, trim(offset_account) AS offset_account) FROM ledger_postings
+    QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY source_file)
+"""
+
+CASH_MOVEMENTS_SQL = f"""
+WITH p AS ({_POSTINGS})
+SELECT source_file, row_no, posting_date, account, offset_account,
+       CASE WHEN debit - credit > 0 THEN 'IN' ELSE 'OUT' END AS direction, debit - credit AS signed_amount,
+       coalesce(starts_with(offset_account, '111') OR starts_with(offset_account, '112'), false) AS internal_transfer,
+       CASE WHEN starts_with(offset_account, '511') OR starts_with(offset_account, '131') THEN 'SALES_RECEIPTS'
+            WHEN starts_with(offset_account, '331') OR starts_with(offset_account, '156') THEN 'SUPPLIERS'
+            WHEN starts_with(offset_account, '641') OR starts_with(offset_account, '642') THEN 'OPERATING_EXPENSES'
+            WHEN starts_with(offset_account, '811') THEN 'OTHER'
+            WHEN starts_with(offset_account, '111') OR starts_with(offset_account, '112') THEN 'TRANSFER'
+            ELSE 'UNMAPPED' END AS cash_flow_line
+FROM p
+WHERE (starts_with(account, '111') OR starts_with(account, '112')) AND debit - credit <> 0
+"""
+
+ACCOUNT_BALANCES_SQL = f"""
+WITH p AS ({_POSTINGS})
+SELECT account, date_trunc('month', posting_date)::DATE AS month, sum(debit)::BIGINT AS debit,
+       sum(credit)::BIGINT AS credit, arg_min(opening_balance, (row_no, source_file)) AS opening,
+       arg_max(debit_balance - credit_balance, (row_no, source_file)) AS closing
+FROM p GROUP BY ALL
+"""
+
+OVERHEAD_POOLS_SQL = f"""
+WITH p AS ({_POSTINGS}),
+m AS (
+    SELECT *, CASE WHEN starts_with(account, '6421') THEN 'STAFF'
+                   WHEN starts_with(account, '6422') OR starts_with(account, '6423') THEN 'OCCUPANCY'
+                   WHEN starts_with(account, '6427') OR starts_with(account, '6428') THEN 'SERVICES'
+                   WHEN starts_with(account, '6411') THEN 'MARKETING'
+                   WHEN starts_with(account, '6417') THEN 'LOGISTICS'
+                   WHEN starts_with(account, '811') THEN 'OTHER' END AS pool
+    FROM p
+    WHERE NOT coalesce(starts_with(offset_account, '911'), false) AND posting_date >= DATE '2024-01-01'
+)
+SELECT date_trunc('month', posting_date)::DATE AS month, pool, sum(debit - credit)::BIGINT AS amount
+FROM m WHERE pool IS NOT NULL GROUP BY ALL
+"""
+
+RESERVE_STATUS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM cash_budget WHERE item_type = 'reserve'),
+a AS (
+    SELECT item_label, max(item_target) AS target, max(target_month) AS deadline,
+           coalesce(sum(planned_amount) FILTER (WHERE period_month <= DATE '2025-07-01'), 0)::BIGINT AS accumulated
+    FROM r GROUP BY item_label
+), b AS (
+    SELECT *, (date_part('year', deadline) - 2025) * 12 + date_part('month', deadline) - 7 AS ml FROM a
+)
+SELECT item_label, target, deadline, accumulated,
+       CASE WHEN target IS NOT NULL AND target <> 0 THEN accumulated / target END AS pct_done,
+       (target - accumulated)::BIGINT AS gap, ml::INT AS months_left,
+       CASE WHEN deadline IS NOT NULL AND ml > 0 THEN (target - accumulated) / ml END AS top_up
+FROM b
+"""
+
+BUDGET_CHECKS_SQL = """
+WITH b AS (SELECT DISTINCT period_month, direction, account_code FROM cash_budget WHERE account_code IS NOT NULL)
+SELECT DISTINCT p.period_month AS month, p.direction, p.account_code AS parent_code, c.account_code AS child_code
+FROM b p JOIN b c ON p.period_month = c.period_month AND p.direction = c.direction
+ AND starts_with(c.account_code, p.account_code) AND length(c.account_code) > length(p.account_code)
+"""

@@ -95,3 +95,88 @@ def price_as_of_lines(spark: SparkSession, root: str) -> DataFrame:
     """Order lines valued at the list price in effect on the order date."""
     m = Model(spark, root)
     return pr.price_as_of_lines(m.order_lines, m.capture_variants)
+
+
+# Reference statements in DuckDB SQL over the raw tables, used to test the jobs above.
+
+_CAPTURES = """
+    SELECT captured_at, capture_run_id, unnest(json_extract(payload, '$.variants[*]')) AS v
+    FROM (SELECT DISTINCT ON (capture_run_id, entity_id) * FROM product_snapshots)
+"""
+
+PRICE_DAILY_SQL = f"""
+WITH c AS ({_CAPTURES}),
+p AS (
+    SELECT try_cast(json_extract_string(v, '$.id') AS BIGINT) AS variant_id, captured_at, capture_run_id,
+           unnest(json_extract(v, '$.variant_prices[*]')) AS x
+    FROM c
+)
+SELECT variant_id, json_extract_string(x, '$.code') AS price_list,
+       (timezone('UTC', captured_at) + INTERVAL 1 HOUR)::DATE AS snapshot_date,
+       try_cast(json_extract_string(x, '$.value') AS DECIMAL(18, 2)) AS price, captured_at
+FROM p
+QUALIFY row_number() OVER (PARTITION BY variant_id, price_list, snapshot_date
+                           ORDER BY captured_at DESC, capture_run_id DESC) = 1
+"""
+
+STOCK_POSITION_DAILY_SQL = f"""
+WITH c AS ({_CAPTURES}),
+p AS (
+    SELECT try_cast(json_extract_string(v, '$.id') AS BIGINT) AS variant_id, captured_at, capture_run_id,
+           unnest(json_extract(v, '$.inventories[*]')) AS x
+    FROM c
+)
+SELECT variant_id, try_cast(json_extract_string(x, '$.location_id') AS BIGINT) AS location_id,
+       (timezone('UTC', captured_at) + INTERVAL 1 HOUR)::DATE AS snapshot_date,
+       try_cast(json_extract_string(x, '$.on_hand') AS DECIMAL(18, 4)) AS on_hand,
+       try_cast(json_extract_string(x, '$.available') AS DECIMAL(18, 4)) AS available,
+       try_cast(json_extract_string(x, '$.committed') AS DECIMAL(18, 4)) AS committed
+FROM p
+QUALIFY row_number() OVER (PARTITION BY variant_id, location_id, snapshot_date
+                           ORDER BY captured_at DESC, capture_run_id DESC) = 1
+"""
+
+INVENTORY_BALANCE_SQL = """
+WITH m AS (SELECT DISTINCT * FROM stock_moves),
+d AS (
+    SELECT variant_id, location_id, (timezone('UTC', issued_at) + INTERVAL 7 HOUR)::DATE AS day, onhand, mac
+    FROM m
+    QUALIFY row_number() OVER (PARTITION BY variant_id, location_id, day
+                               ORDER BY issued_at DESC, try_cast(entity_id AS DECIMAL(38, 0)) DESC NULLS LAST) = 1
+)
+SELECT variant_id, location_id, day AS valid_from,
+       coalesce(lead(day) OVER (PARTITION BY variant_id, location_id ORDER BY day) - 1, DATE '9999-12-31')
+           AS valid_to,
+       onhand AS on_hand, onhand * mac AS close_value, onhand < 0 AS is_negative
+FROM d
+"""
+
+
+def _lines_sql() -> str:
+    from storefold.plans.orders import ORDER_LINES_FACT_SQL
+
+    return ORDER_LINES_FACT_SQL
+
+
+GIFT_PROFILE_SQL = f"""
+WITH l AS (SELECT * FROM ({_lines_sql()}) WHERE is_active),
+n AS (SELECT order_id, count(*) AS k FROM l GROUP BY order_id)
+SELECT sku, count(*) AS lines, count(*) FILTER (WHERE is_gift) AS gift_lines,
+       count(*) FILTER (WHERE is_gift) / count(*) AS gift_rate,
+       count(*) FILTER (WHERE k >= 2) AS multi_lines, count(*) FILTER (WHERE k >= 2 AND is_gift) AS multi_gift_lines,
+       CASE WHEN count(*) FILTER (WHERE k >= 2) > 0
+            THEN count(*) FILTER (WHERE k >= 2 AND is_gift) / count(*) FILTER (WHERE k >= 2) END AS multi_gift_rate
+FROM l JOIN n USING (order_id) GROUP BY sku
+"""
+
+DISCOUNT_DEPENDENCY_SQL = f"""
+WITH l AS (SELECT * FROM ({_lines_sql()}) WHERE is_active),
+a AS (SELECT sku, sum(discount_amount)::DECIMAL(18, 2) AS discount, sum(line_net)::DECIMAL(18, 2) AS net
+      FROM l GROUP BY sku)
+SELECT sku, discount, net,
+       CASE WHEN net + discount <> 0 THEN discount::DOUBLE / (net + discount)::DOUBLE END AS dependency,
+       CASE WHEN discount::DOUBLE / nullif((net + discount)::DOUBLE, 0) > 0.4 THEN 'HEAVY'
+            WHEN discount::DOUBLE / nullif((net + discount)::DOUBLE, 0) > 0.1 THEN 'LIGHT'
+            WHEN net + discount <> 0 THEN 'NONE' END AS band
+FROM a
+"""
