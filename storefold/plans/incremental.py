@@ -125,3 +125,30 @@ CRM_TASK_COLUMNS = ["task_id", "status", "priority", "assignee", "customer_id",
 def crm_task_current(spark: SparkSession, root: str) -> DataFrame:
     """Current state of each CRM task: the latest ingested snapshot wins."""
     return current_tasks(Model(spark, root).lake.crm_tasks).select(*CRM_TASK_COLUMNS)
+
+
+# Reference statements in DuckDB SQL over the raw tables, used to test the jobs above.
+
+CRM_TASK_CURRENT_SQL = """
+SELECT task_id, status, priority, lower(trim(assignee_email)) AS assignee, customer_id,
+       CASE WHEN starts_with(trim(claimed_action_types), '[') AND json_valid(claimed_action_types)
+            THEN json_array_length(claimed_action_types) ELSE 0 END::INT AS action_count,
+       created_at, completed_at, updated_at
+FROM crm_tasks
+QUALIFY row_number() OVER (PARTITION BY task_id ORDER BY ingested_at DESC, updated_at DESC) = 1
+"""
+
+LEDGER_MONTH_RELOAD_SQL = """
+WITH s AS (
+    SELECT 'ledger_sales' AS ledger, date_trunc('month', posting_date)::DATE AS month, source_file,
+           revenue_gross AS amount
+    FROM ledger_sales QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY source_file)
+), p AS (
+    SELECT 'ledger_postings' AS ledger, date_trunc('month', posting_date)::DATE AS month, source_file,
+           debit AS amount
+    FROM ledger_postings QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY source_file)
+)
+SELECT ledger, month, count(DISTINCT source_file) AS files, count(*) AS rows,
+       coalesce(sum(amount), 0)::BIGINT AS debit_or_revenue
+FROM (SELECT * FROM s UNION ALL SELECT * FROM p) GROUP BY ALL
+"""

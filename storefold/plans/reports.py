@@ -127,3 +127,125 @@ def time_to_state(spark: SparkSession, root: str) -> DataFrame:
 def fulfillment_sla(spark: SparkSession, root: str, as_of: str = "2026-01-01T00:00:00+07:00") -> DataFrame:
     """Shipping and completion buckets, same-day shipping, open-too-long flags and size band."""
     return mt.fulfillment_sla(Model(spark, root).order_facts, as_of)
+
+
+# Reference statements in DuckDB SQL over the raw tables, used to test the jobs above.
+
+def _facts_sql() -> str:
+    from storefold.plans.customers import _facts_sql as facts
+
+    return facts()
+
+
+METRIC_BREAKDOWN_SQL = f"""
+WITH f AS ({_facts_sql()})
+SELECT source_id, date_trunc('month', order_date)::DATE AS month,
+       coalesce(sum(net_revenue) FILTER (WHERE is_active), 0)::DECIMAL(18, 2) AS net_sales,
+       count(*) FILTER (WHERE is_active) AS orders,
+       count(*) FILTER (WHERE status_std = 'CANCELLED') AS cancelled_orders,
+       CASE WHEN count(*) FILTER (WHERE is_active) > 0
+            THEN coalesce(sum(net_revenue) FILTER (WHERE is_active), 0)::DOUBLE / count(*) FILTER (WHERE is_active)
+       END AS aov
+FROM f
+WHERE order_date >= DATE '2025-01-01' AND order_date < DATE '2026-01-01' AND status_std <> 'DRAFT'
+GROUP BY ALL
+"""
+
+WEEKDAY_HOUR_HEATMAP_SQL = f"""
+WITH f AS ({_facts_sql()}),
+a AS (
+    SELECT isodow(timezone('UTC', created_at) + INTERVAL 7 HOUR) AS weekday,
+           hour(timezone('UTC', created_at) + INTERVAL 7 HOUR) AS hour, count(*) AS n, sum(net_revenue) AS net
+    FROM f WHERE is_active GROUP BY ALL
+), g AS (SELECT w AS weekday, h AS hour FROM range(1, 8) t(w), range(0, 24) u(h))
+SELECT g.weekday::INT AS weekday, g.hour::INT AS hour, coalesce(n, 0) AS orders,
+       coalesce(net, 0)::DECIMAL(18, 2) AS net_sales
+FROM g LEFT JOIN a USING (weekday, hour)
+"""
+
+REVENUE_BRIDGE_SQL = f"""
+WITH f AS ({_facts_sql()}),
+t AS (
+    SELECT sum(gross_revenue) AS g, -sum(discount_amount) AS d, -sum(vat_amount) AS v, sum(net_revenue) AS n
+    FROM f WHERE is_active AND order_date >= DATE '2025-01-01' AND order_date < DATE '2026-01-01'
+)
+SELECT 1 AS step_no, 'gross' AS step, g::DECIMAL(18, 2) AS amount FROM t
+UNION ALL SELECT 2, 'discount', d::DECIMAL(18, 2) FROM t
+UNION ALL SELECT 3, 'vat', v::DECIMAL(18, 2) FROM t
+UNION ALL SELECT 4, 'net', n::DECIMAL(18, 2) FROM t
+"""
+
+ORDER_EXCEPTIONS_SQL = f"""
+WITH f AS ({_facts_sql()}),
+e AS (
+    SELECT order_id, status_std, net_revenue,
+           CASE WHEN net_revenue + vat_amount = 0 AND discount_amount > 0 THEN 'FULLY_DISCOUNTED'
+                WHEN net_revenue < 0 THEN 'NEGATIVE_REVENUE'
+                WHEN discount_amount > gross_revenue THEN 'DISCOUNT_ABOVE_GROSS'
+                WHEN status_std = 'COMPLETED' AND payment_std <> 'PAID' THEN 'COMPLETED_UNPAID'
+                WHEN payment_std = 'REFUNDED' THEN 'REFUNDED' END AS exception
+    FROM f
+)
+SELECT order_id, exception, status_std, net_revenue FROM e WHERE exception IS NOT NULL
+"""
+
+PERIOD_COMPARE_SQL = f"""
+WITH f AS ({_facts_sql()}),
+o AS (
+    SELECT *, order_date >= DATE '2025-12-02' AND order_date < DATE '2026-01-01' AS cur,
+           order_date >= DATE '2025-11-02' AND order_date < DATE '2025-12-02' AS prev
+    FROM f WHERE is_active
+), g AS (
+    SELECT source_id,
+           coalesce(sum(net_revenue) FILTER (WHERE cur), 0)::DECIMAL(18, 2) AS net_current,
+           coalesce(sum(net_revenue) FILTER (WHERE prev), 0)::DECIMAL(18, 2) AS net_previous,
+           count(*) FILTER (WHERE cur) AS orders_current, count(*) FILTER (WHERE prev) AS orders_previous
+    FROM o WHERE cur OR prev GROUP BY source_id
+)
+SELECT *, CASE WHEN net_previous <> 0 THEN (net_current - net_previous)::DOUBLE / net_previous::DOUBLE * 100 END
+          AS pct_change
+FROM g
+"""
+
+TIME_TO_STATE_SQL = """
+WITH v AS (
+    SELECT entity_id, payload, try_cast(trim(load_id) AS DECIMAL(38, 6)) AS load_num,
+           try_cast(json_extract_string(payload, '$.modified_on') AS TIMESTAMPTZ) AS changed_at
+    FROM order_log
+    WHERE ltrim(payload) LIKE '{%' AND json_valid(payload)
+      AND try_cast(json_extract_string(payload, '$.id') AS BIGINT) IS NOT NULL
+), s AS (
+    SELECT entity_id, changed_at,
+           json_extract_string(payload, '$.status') AS st, json_extract_string(payload, '$.payment_status') AS ps,
+           json_extract_string(payload, '$.fulfillment_status') AS fs,
+           json_extract_string(payload, '$.packed_status') AS pk,
+           json_extract_string(payload, '$.received_status') AS rc,
+           try_cast(json_extract_string(payload, '$.total') AS DECIMAL(38, 6)) AS tot
+    FROM v WHERE changed_at IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY entity_id, changed_at ORDER BY load_num DESC) = 1
+), t AS (
+    SELECT *, lag(st) OVER w AS pst, lag(ps) OVER w AS pps, lag(fs) OVER w AS pfs, lag(pk) OVER w AS ppk,
+           lag(rc) OVER w AS prc, lag(tot) OVER w AS ptot, row_number() OVER w AS k
+    FROM s WINDOW w AS (PARTITION BY entity_id ORDER BY changed_at)
+), x AS (
+    SELECT entity_id::BIGINT AS order_id, changed_at,
+           CASE WHEN k = 1 THEN 'created'
+                WHEN st = 'cancelled' AND pst IS DISTINCT FROM 'cancelled' THEN 'cancelled'
+                WHEN st = 'completed' AND pst IS DISTINCT FROM 'completed' THEN 'completed'
+                WHEN fs = 'shipped' AND pfs IS DISTINCT FROM 'shipped' THEN 'shipped'
+                WHEN ps = 'paid' AND pps IS DISTINCT FROM 'paid' THEN 'payment_received'
+                WHEN st IS DISTINCT FROM pst OR ps IS DISTINCT FROM pps OR fs IS DISTINCT FROM pfs
+                  OR pk IS DISTINCT FROM ppk OR rc IS DISTINCT FROM prc OR tot IS DISTINCT FROM ptot THEN 'updated'
+           END AS transition
+    FROM t
+), kept AS (SELECT * FROM x WHERE transition IS NOT NULL),
+ends AS (
+    SELECT order_id, arg_min(transition, changed_at) AS final_state, min(changed_at) AS end_at
+    FROM kept WHERE transition IN ('completed', 'cancelled') GROUP BY order_id
+), starts AS (
+    SELECT order_id, coalesce(min(changed_at) FILTER (WHERE transition = 'created'), min(changed_at)) AS start_at
+    FROM kept GROUP BY order_id
+)
+SELECT order_id, final_state, floor(epoch_us(end_at - start_at) / 3600000000)::BIGINT AS hours
+FROM ends JOIN starts USING (order_id)
+"""
