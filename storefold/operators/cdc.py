@@ -151,8 +151,12 @@ ORDER_STATE_COLUMNS = [
 
 
 def customer_state(log: DataFrame) -> DataFrame:
-    """Current customer table with normalised contact fields; payload kept as ``p``."""
-    won = winning_payloads(log)
+    """Current customer table with normalised contact fields; payload kept as ``p``.
+
+    The winner per entity id is ranked once more per customer id, so two
+    entity ids carrying the same customer still give one row.
+    """
+    won = latest_version(entity_winners(log), "_id", "_rank", WINNER_COLUMNS)
     p = F.from_json(F.col("payload"), CUSTOMER_PAYLOAD)
     return won.select(F.col("_id").alias("customer_id"), p.alias("p"), "load_id", "ingest_method",
                       F.col("_modified").alias("modified_at")).select(
