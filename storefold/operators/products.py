@@ -370,8 +370,8 @@ def inventory_health(cv: DataFrame, products: DataFrame, lines: DataFrame, as_of
 def supply_depletion(lines: DataFrame, aliases: DataFrame, days_per_unit: int = 30, buffer: float = 1.0) -> DataFrame:
     """Stacked supply per customer, base SKU and stream, without recursion.
 
-    With S the running sum of daily supply s, D[n] = max(p[n], D[n-1]) + s[n]
-    equals S[n] + max over k <= n of (p[k] - S[k-1]).
+    With C the running sum of daily supply s, D[n] = max(p[n], D[n-1]) + s[n]
+    equals C[n] + max over k <= n of (p[k] - C[k-1]).
     """
     l = lines.filter(F.col("is_active") & F.col("customer_id").isNotNull())
     al = aliases.select(F.col("pack_sku").alias("sku"), "base_sku", "units_per_pack")
@@ -385,12 +385,12 @@ def supply_depletion(lines: DataFrame, aliases: DataFrame, days_per_unit: int =
         F.sum("units").alias("units"), F.sum("line_net").alias("net"))
     s = F.round((F.col("units") * F.lit(days_per_unit) * F.lit(buffer)).cast("decimal(38,6)"), 0).cast("bigint")
     w = Window.partitionBy("customer_id", "sku", "stream").orderBy("order_date")
-    d = day.withColumn("s", s).withColumn("S", F.sum("s").over(w)).withColumn(
-        "slack", F.unix_date("order_date").cast("bigint") - (F.col("S") - F.col("s")))
+    d = day.withColumn("_supply", s).withColumn("_cum", F.sum("_supply").over(w)).withColumn(
+        "_slack", F.unix_date("order_date").cast("bigint") - (F.col("_cum") - F.col("_supply")))
     g = d.groupBy("customer_id", "sku", "stream").agg(
         F.count(F.lit(1)).cast("int").alias("purchase_days"),
         F.max("order_date").alias("last_purchase_date"),
-        (F.max("slack") + F.sum("s")).alias("_dep"),
+        (F.max("_slack") + F.sum("_supply")).alias("_dep"),
         F.max_by(F.struct("net", "units"), "order_date").alias("_last"),
     )
     return g.select(
