@@ -1,24 +1,31 @@
 """Exact ranks over a whole table without a single-task global window.
 
 An unpartitioned window sorts every row in one task. Instead, rows are
-split into value-range buckets (boundaries from approximate quantiles, so
-only balance is approximate), ranked inside each bucket in parallel, and
-shifted by the exact count of rows in lower buckets. Equal values always
-share a bucket, so ties rank exactly as a global ``rank()`` would.
+split into value-range buckets, ranked inside each bucket in parallel, and
+shifted by the exact count of rows in lower buckets. Buckets are
+logarithmic in the magnitude (about 2% wide), so they need no pass over
+the data to choose, keep their order for negative values, and put equal
+values in one bucket: ties rank exactly as a global ``rank()`` would.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _bucket_of(value: Column, splits: list[float], descending: bool) -> Column:
-    if not splits:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(s)) for s in splits])
-    below = F.size(F.filter(arr, lambda s: s < value.cast("double")))
-    return (F.lit(len(splits)) - below) if descending else below
+_RATIO = 1.02
+_SHIFT = 100_000
+
+
+def _bucket_of(value: Column, descending: bool = False) -> Column:
+    """Order-preserving bucket of a number: sign, then log-magnitude in 2% steps."""
+    v = value.cast("double")
+    mag = F.floor(F.log(F.abs(v)) / F.lit(math.log(_RATIO))) + F.lit(_SHIFT)
+    b = F.when(v > 0, mag).when(v < 0, -mag).otherwise(F.lit(0)).cast("bigint")
+    return -b if descending else b
 
 
 def global_rank(
@@ -28,7 +35,6 @@ def global_rank(
     partition: list[str] | None = None,
     descending: bool = False,
     tiebreak: list[Column] | None = None,
-    buckets: int = 64,
 ) -> DataFrame:
     """Add ``_rank`` (ties share the lowest rank), ``_pos`` (1-based row number
     with ``tiebreak``) and ``_n`` (group size) for non-null ``value`` rows.
@@ -36,9 +42,7 @@ def global_rank(
     ``partition`` columns must have a small, bounded number of groups.
     """
     partition = partition or []
-    probs = [i / buckets for i in range(1, buckets)]
-    splits = sorted(set(q for q in df.approxQuantile(value, probs, 0.001) if q is not None))
-    b = df.filter(F.col(value).isNotNull()).withColumn("_bucket", _bucket_of(F.col(value), splits, descending))
+    b = df.filter(F.col(value).isNotNull()).withColumn("_bucket", _bucket_of(F.col(value), descending))
     counts = b.groupBy(*partition, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     wp = Window.partitionBy(*partition).orderBy("_bucket")
     offsets = counts.select(
@@ -76,7 +80,7 @@ def exact_median(df: DataFrame, value: str, partition: list[str] | None = None)
     return mids.groupBy(*partition).agg(F.avg(F.col(value).cast("double")).alias("median"))
 
 
-def value_at_rank(df: DataFrame, value: str, k: int, buckets: int = 64):
+def value_at_rank(df: DataFrame, value: str, k: int):
     """The k-th smallest value (1-based, repeated values counted) as a Python scalar.
 
     Values are counted per distinct value, the distinct values are bucketed
@@ -84,9 +88,7 @@ def value_at_rank(df: DataFrame, value: str, k: int, buckets: int = 64):
     Returns None when the column has fewer than k non-null values.
     """
     counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
-    probs = [i / buckets for i in range(1, buckets)]
-    splits = sorted(set(q for q in counts.approxQuantile(value, probs, 0.001) if q is not None))
-    b = counts.withColumn("_bucket", _bucket_of(F.col(value), splits, False))
+    b = counts.withColumn("_bucket", _bucket_of(F.col(value)))
     totals = sorted(b.groupBy("_bucket").agg(F.sum("_c").alias("_t")).collect(), key=lambda r: r["_bucket"])
     seen = 0
     for row in totals:

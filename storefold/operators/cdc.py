@@ -43,12 +43,13 @@ def version_rank(modified: Column, method: Column, load_id: Column) -> Column:
 
 
 def with_version_key(log: DataFrame) -> DataFrame:
-    """Parse only the fields that decide validity and ranking."""
+    """Parse only the fields that decide validity and ranking (one JSON pass per row)."""
     key = F.from_json(F.col("payload"), VERSION_KEY)
     return (
         log.withColumn("_k", key)
         .withColumn("_id", F.col("_k.id").try_cast("bigint"))
-        .withColumn("_valid", F.ltrim(F.col("payload")).startswith("{") & F.col("_id").isNotNull())
+        .withColumn("_valid", F.coalesce(F.ltrim(F.col("payload")).startswith("{") & F.col("_id").isNotNull(),
+                                         F.lit(False)))
         .withColumn("_modified", F.col("_k.modified_on").try_cast("timestamp"))
         .withColumn("_rank", version_rank(F.col("_modified"), F.col("ingest_method"), F.col("load_id")))
     )
@@ -74,9 +75,19 @@ WINNER_COLUMNS = ["entity_id", "payload", "load_id", "ingest_method", "_id", "_m
 
 
 def entity_winners(log: DataFrame) -> DataFrame:
-    """Stage one: the winning raw version per entity id (malformed rows skipped)."""
-    valid, _ = split_malformed(log)
-    return latest_version(valid.withColumn("_code", F.col("_k.code")), "entity_id", "_rank", WINNER_COLUMNS)
+    """Stage one: the winning raw version per entity id (malformed rows skipped).
+
+    The log is hash-partitioned on the entity id before any JSON is parsed,
+    so parsing runs on every shuffle partition whatever the file layout, and
+    the winner aggregation reuses that partitioning (one exchange in all).
+    Malformed rows take part with a NULL rank, which never wins, and are
+    removed after the aggregate, so the key fields are parsed only once.
+    """
+    keyed = with_version_key(log.repartition("entity_id")).withColumn("_code", F.col("_k.code"))
+    ranked = keyed.withColumn("_rank", F.when(F.col("_valid"), F.col("_rank")))
+    won = ranked.groupBy("entity_id").agg(
+        F.max_by(F.struct(*[F.col(c) for c in WINNER_COLUMNS]), F.col("_rank")).alias("_w"))
+    return won.select("_w.*").filter(F.col("_rank").isNotNull())
 
 
 def business_winners(winners: DataFrame) -> DataFrame:
