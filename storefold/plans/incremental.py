@@ -30,7 +30,7 @@ def order_state_incremental(spark: SparkSession, root: str, cut: str | None = No
     c = cut if cut is not None else _median_load(log)
     store = inc.OrderStateStore(spark, scratch_dir(spark, "order-state"))
     before = log.filter(cdc.load_number(F.col("load_id")) <= F.lit(c).cast("decimal(38,6)"))
-    store.table.publish(cdc.entity_winners(before).select(*cdc.WINNER_COLUMNS))
+    store.apply_rows(before)
     store.refresh(log)
     return store.order_state().select(*cdc.ORDER_STATE_COLUMNS)
 

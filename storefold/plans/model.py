@@ -1,8 +1,12 @@
 """The canonical model of one lake, derived lazily and memoised per job.
 
 Each job builds one :class:`Model` and asks it for the layers it needs;
-every layer is built once per job, so a plan that uses the order facts
-twice shares the same subtree and Spark can reuse its exchanges.
+every layer is built once per job. Catalyst only shares a subtree between
+branches when both branches prune it the same way, so by default
+(``materialize=True``) the parsed order, customer and catalogue layers are
+written once to the shared checkpoint folder (``checkpoint()``), every
+branch reads that copy, and a lost executor recomputes from it rather than
+from the raw logs.
 """
 
 from __future__ import annotations
@@ -16,10 +20,20 @@ from storefold.sources.lake import Lake
 
 
 class Model:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, materialize: bool = True):
         self.spark = spark
         self.root = root
         self.lake = Lake(spark, root)
+        self.materialize = materialize
+
+    def shared(self, df: DataFrame) -> DataFrame:
+        """A layer several branches read: written once to the checkpoint folder when materialising."""
+        if not self.materialize:
+            return df
+        from storefold.session import checkpoint_dir
+
+        checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     # -- change capture --------------------------------------------------
     @cached_property
@@ -28,11 +42,11 @@ class Model:
 
     @cached_property
     def order_state(self) -> DataFrame:
-        return cdc.order_state(self.lake.order_log)
+        return self.shared(cdc.order_state(self.lake.order_log))
 
     @cached_property
     def customer_state(self) -> DataFrame:
-        return cdc.customer_state(self.lake.customer_log)
+        return self.shared(cdc.customer_state(self.lake.customer_log))
 
     # -- sales -------------------------------------------------------------
     @cached_property
@@ -73,7 +87,7 @@ class Model:
     # -- catalogue and stock ---------------------------------------------------
     @cached_property
     def capture_variants(self) -> DataFrame:
-        return products.capture_variants(self.lake.product_snapshots)
+        return self.shared(products.capture_variants(self.lake.product_snapshots))
 
     @cached_property
     def product_dimension(self) -> DataFrame:

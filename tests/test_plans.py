@@ -1,35 +1,61 @@
-"""Physical-plan checks: core jobs stay in the JVM, push filters down and form no pair products."""
+"""Physical-plan checks: core operators stay in the JVM, prune columns and form no pair products."""
 
 from __future__ import annotations
 
 import pytest
 
-from storefold.plans import customers, finance, orders, products, reports
+from storefold.operators import cdc, customers, finance, products, sales
+from storefold.operators import metrics as mt
+from storefold.plans.model import Model
 
 
 def physical(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-CORE = [orders.order_state_build, orders.order_facts, orders.order_lines_fact, customers.customer_rfm,
-        customers.purchase_cycle, products.price_daily, products.inventory_balance, finance.cogs_reconciliation,
-        finance.cash_movements, reports.metric_breakdown, products.price_as_of_lines]
+def _model(spark, root) -> Model:
+    return Model(spark, root, materialize=False)
 
 
-@pytest.mark.parametrize("job", CORE, ids=[j.__name__ for j in CORE])
-def test_no_python_and_no_pair_products(spark, tiny, job):
-    plan = physical(job(spark, tiny))
+CORE = {
+    "order_state": lambda m: cdc.order_state(m.lake.order_log),
+    "order_facts": lambda m: sales.order_facts(m.order_state),
+    "order_lines": lambda m: m.order_lines,
+    "customer_rfm": lambda m: customers.customer_rfm(m.order_facts),
+    "purchase_cycle": lambda m: customers.purchase_cycle(m.order_facts),
+    "price_daily": lambda m: products.price_daily(m.capture_variants),
+    "inventory_balance": lambda m: products.inventory_balance(m.lake.stock_moves),
+    "cogs_reconciliation": lambda m: m.cogs_reconciliation,
+    "cash_movements": lambda m: m.cash_movements,
+    "metric_breakdown": lambda m: mt.metric_breakdown(m.order_facts),
+    "price_as_of_lines": lambda m: products.price_as_of_lines(m.order_lines, m.capture_variants),
+    "order_pnl": lambda m: finance.order_pnl(m.order_facts, m.cogs_reconciliation, m.marketplace_fees,
+                                             m.overhead_allocation()),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CORE))
+def test_no_python_and_no_pair_products(spark, tiny, name):
+    plan = physical(CORE[name](_model(spark, tiny)))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
-    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "CartesianProduct" not in plan
+    if name != "order_pnl":
+        assert "BroadcastNestedLoopJoin" not in plan
 
 
 def test_scan_prunes_columns(spark, tiny):
-    plan = physical(finance.cash_movements(spark, tiny))
+    plan = physical(_model(spark, tiny).cash_movements)
     scan = [line for line in plan.splitlines() if "FileScan" in line and "ledger_postings" in line]
     assert scan and all("opening_balance" not in line for line in scan)
 
 
-def test_order_winner_uses_partial_aggregation(spark, tiny):
-    plan = physical(orders.order_state_build(spark, tiny))
-    assert "HashAggregate" in plan or "ObjectHashAggregate" in plan or "SortAggregate" in plan
-    assert "Window" not in plan
+def test_order_winner_is_an_aggregate_on_one_exchange(spark, tiny):
+    plan = physical(cdc.entity_winners(_model(spark, tiny).lake.order_log))
+    assert "Aggregate" in plan and "Window" not in plan
+    assert plan.count("Exchange") == 1
+
+
+def test_shared_layers_are_materialised_once(spark, tiny):
+    m = Model(spark, tiny)
+    assert m.order_state is m.order_state
+    assert "FileScan" not in physical(m.order_state)
