@@ -423,3 +423,31 @@ def fulfillment_sla(facts: DataFrame, as_of: str = "2026-01-01T00:00:00+07:00")
         (is_open & (open_h > 24)).alias("open_24h"), (is_open & (open_h > 48)).alias("open_48h"),
         F.when(nr < 200_000, "Small").when(nr < 1_000_000, "Medium").otherwise("Large").alias("size_band"),
     )
+
+
+def promotion_lift(lines: DataFrame, products: DataFrame, as_of: str = "2026-01-01", days: int = 30) -> DataFrame:
+    """Unit change by product type, promoted (line discount) or not, last period against the one before."""
+    a = dt.date.fromisoformat(as_of[:10])
+    c0, p0 = a - dt.timedelta(days=days), a - dt.timedelta(days=2 * days)
+    d = F.col("order_date")
+    cur, prev = (d >= F.lit(c0)) & (d < F.lit(a)), (d >= F.lit(p0)) & (d < F.lit(c0))
+    pl = lines.filter(F.col("is_active") & (F.col("line_amount") > 0) & (cur | prev)).join(
+        products.select("variant_id", "product_type"), "variant_id", "left")
+    g = pl.groupBy(F.coalesce("product_type", F.lit("unknown")).alias("product_type"),
+                   (F.coalesce(F.col("discount_amount"), F.lit(0)) > 0).alias("promoted")).agg(
+        F.coalesce(F.sum(F.when(cur, F.col("quantity"))), F.lit(0)).cast("double").alias("units_current"),
+        F.coalesce(F.sum(F.when(prev, F.col("quantity"))), F.lit(0)).cast("double").alias("units_previous"))
+    return g.withColumn("unit_change_pct", F.when(F.col("units_previous") != 0, (F.col("units_current")
+                        - F.col("units_previous")) / F.col("units_previous") * 100))
+
+
+def return_facts(movements: DataFrame, facts: DataFrame) -> DataFrame:
+    """Return movements dated by their issue day, with the returned order's channel and customer."""
+    from storefold.operators.finance import return_order_code
+
+    r = movements.filter(F.col("trans_type") == 3).select(
+        "movement_id", "document_code", return_order_code(F.col("document_code")).alias("order_code"), "sku",
+        "variant_id", "location_id", F.col("local_date").alias("return_date"),
+        F.col("import_quantity").alias("quantity"), F.col("import_amount").alias("cost_value"))
+    o = facts.select("order_code", "order_id", "source_id", "customer_id", "order_date")
+    return r.join(o, "order_code", "left")

@@ -129,6 +129,28 @@ def fulfillment_sla(spark: SparkSession, root: str, as_of: str = "2026-01-01T00:
     return mt.fulfillment_sla(Model(spark, root).order_facts, as_of)
 
 
+def sales_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The standard sales metric set by source and month, evaluated from the metric definitions."""
+    from pyspark.sql import functions as F
+
+    from storefold.operators import metric_registry as reg
+
+    f = Model(spark, root).order_facts
+    return reg.evaluate(f, reg.SALES_METRICS, [F.col("source_id"), F.trunc("order_date", "month").alias("month")])
+
+
+def promotion_lift(spark: SparkSession, root: str, as_of: str = DAY_AS_OF) -> DataFrame:
+    """Unit change by product type for promoted and unpromoted lines."""
+    m = Model(spark, root)
+    return mt.promotion_lift(m.order_lines, m.product_dimension, as_of)
+
+
+def return_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Return movements with the returned order's channel and customer."""
+    m = Model(spark, root)
+    return mt.return_facts(m.stock_movements, m.order_facts)
+
+
 # Reference statements in DuckDB SQL over the raw tables, used to test the jobs above.
 
 def _facts_sql() -> str:

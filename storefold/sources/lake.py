@@ -58,3 +58,19 @@ class Lake:
         if name in TABLES:
             return self.table(name)
         raise AttributeError(name)
+
+
+def read_reference(spark: SparkSession, path: str, schema: str, default_path: str | None = None) -> DataFrame:
+    """A typed CSV lookup table; an empty or missing table falls back to the default table."""
+    def load(p: str | None) -> DataFrame:
+        if p is None:
+            return spark.createDataFrame([], schema)
+        local = p[len("file:"):] if p.startswith("file:") else p
+        if "://" not in local and not os.path.exists(local):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).option("header", "true").option("mode", "FAILFAST").csv(p)
+
+    tenant = load(path)
+    if default_path is None or not tenant.isEmpty():
+        return tenant
+    return load(default_path)
