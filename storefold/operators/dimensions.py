@@ -86,3 +86,19 @@ def merge_profiles(customers: DataFrame, identities: DataFrame, fields: list[str
                      F.coalesce("created_at", F.lit(dt.datetime(9999, 12, 31))).alias("t"), F.col("customer_id"))
     aggs = [F.min_by(F.col(f), F.when(F.col(f).isNotNull(), order)).alias(f) for f in fields]
     return j.groupBy("party_id").agg(F.count(F.lit(1)).alias("members"), *aggs)
+
+
+def staff_dimension(activities: DataFrame, tasks: DataFrame, as_of: dt.date, active_days: int = 90) -> DataFrame:
+    """Staff members linked across CRM activities and tasks by normalised e-mail, with activity span."""
+    a = activities.dropDuplicates(["activity_id"]).select(F.lower(F.trim("staff_email")).alias("email"),
+                                                          F.col("occurred_at").alias("at"))
+    t = tasks.select(F.lower(F.trim("assignee_email")).alias("email"), F.col("updated_at").alias("at"))
+    both = a.withColumn("src", F.lit("activity")).unionByName(t.withColumn("src", F.lit("task")))
+    g = both.filter(F.col("email").isNotNull() & (F.col("email") != "")).groupBy("email").agg(
+        F.min("at").alias("first_seen"), F.max("at").alias("last_seen"),
+        F.count(F.when(F.col("src") == "activity", 1)).alias("activities"),
+        F.count(F.when(F.col("src") == "task", 1)).alias("task_snapshots"))
+    return g.select(surrogate_key(F.col("email")).alias("staff_key"), "email",
+                    F.split("email", "@")[0].alias("handle"), "first_seen", "last_seen", "activities",
+                    "task_snapshots",
+                    (F.datediff(F.lit(as_of), F.to_date("last_seen")) <= active_days).alias("is_active"))

@@ -10,15 +10,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Named filters over the order fact.
-FILTERS: dict[str, Column] = {
-    "active": F.col("is_active"),
-    "cancelled": F.col("status_std") == "CANCELLED",
-    "discounted": F.col("is_active") & (F.col("discount_amount") > 0),
-    "completed": F.col("status_std") == "COMPLETED",
+FILTERS: dict[str, Callable[[], Column]] = {
+    "active": lambda: F.col("is_active"),
+    "cancelled": lambda: F.col("status_std") == "CANCELLED",
+    "discounted": lambda: F.col("is_active") & (F.col("discount_amount") > 0),
+    "completed": lambda: F.col("status_std") == "COMPLETED",
 }
 
 
@@ -32,7 +34,7 @@ class Simple:
     def expr(self, scope: Column | None = None) -> Column:
         cond = F.lit(True)
         if self.where:
-            cond = cond & FILTERS[self.where]
+            cond = cond & FILTERS[self.where]()
         if scope is not None:
             cond = cond & scope
         val = F.when(cond, F.col(self.column) if self.column else F.lit(1))

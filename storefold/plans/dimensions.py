@@ -44,3 +44,21 @@ def party_profiles(spark: SparkSession, root: str) -> DataFrame:
                                 "created_at", F.col("p.name").alias("name"), F.col("p.birthday").alias("birthday"))
     return dm.merge_profiles(c, identity_resolution(spark, root),
                              ["name", "customer_code", "group_name", "phone_norm", "email_norm", "birthday"])
+
+
+def staff_dimension(spark: SparkSession, root: str, as_of: str = "2026-01-01") -> DataFrame:
+    """Staff members from CRM activities and tasks, linked by normalised e-mail."""
+    import datetime as dt
+
+    lake = Model(spark, root).lake
+    return dm.staff_dimension(lake.crm_activities, lake.crm_tasks, dt.date.fromisoformat(as_of))
+
+
+def marketing_spend(spark: SparkSession, root: str, prefix: str = "641") -> DataFrame:
+    """Daily marketing spend from selling-expense postings, keyed by date and account."""
+    p = Model(spark, root).postings.filter(F.col("account").startswith(prefix))
+    g = p.groupBy("posting_date", "account").agg(F.sum(F.col("debit") - F.col("credit")).cast("bigint").alias("spend"),
+                                                 F.count(F.lit(1)).alias("postings"))
+    return g.select((F.year("posting_date") * 10000 + F.month("posting_date") * 100
+                     + F.dayofmonth("posting_date")).cast("int").alias("date_key"), "posting_date", "account",
+                    "spend", "postings")
