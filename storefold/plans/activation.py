@@ -11,6 +11,7 @@ from storefold.operators import activation as ac
 from storefold.operators import cdc
 from storefold.plans.incremental import current_tasks
 from storefold.plans.model import Model
+from storefold.plans.publishing import publish
 
 AS_OF = "2026-01-01"
 
@@ -30,7 +31,9 @@ def identity_resolution(spark: SparkSession, root: str) -> DataFrame:
     linkable = c.filter(F.col("customer_code").isNull() | (F.col("customer_code") != "WALKIN"))
     walkin = c.filter(F.col("customer_code") == "WALKIN").select(
         "customer_id", F.col("customer_id").alias("party_id"), F.lit(1).alias("party_size"))
-    return ac.resolve_identities(linkable).unionByName(walkin)
+    parties = ac.resolve_identities(linkable).unionByName(walkin)
+    publish(spark, "customer_merges", ac.merges(parties))
+    return parties
 
 
 def campaign_context(m: Model, as_of: str = AS_OF) -> DataFrame:

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from storefold.operators import finance as fi
 from storefold.operators import ledger as lg
 from storefold.plans.model import Model
+from storefold.plans.publishing import publish, require_none
 
 OVERHEAD_AS_OF = "2025-12-15"
 BUDGET_AS_OF = "2025-07-01"
 
 
 def sales_ledger_normalize(spark: SparkSession, root: str) -> DataFrame:
-    """Sales-ledger rows as numbered invoice lines with cost group, service flag and gross profit."""
-    return Model(spark, root).ledger_lines.select(*lg.SALES_LEDGER_COLUMNS)
+    """Sales-ledger rows as numbered invoice lines with cost group, service flag and gross profit (published)."""
+    return publish(spark, "sales_ledger_lines", Model(spark, root).ledger_lines.select(*lg.SALES_LEDGER_COLUMNS))
 
 
 def ledger_footer_check(spark: SparkSession, root: str) -> DataFrame:
@@ -60,8 +61,16 @@ def overhead_pools(spark: SparkSession, root: str) -> DataFrame:
 
 
 def overhead_allocation(spark: SparkSession, root: str, as_of: str = OVERHEAD_AS_OF) -> DataFrame:
-    """Overhead pools allocated to shipped or completed orders; the open month estimated."""
-    return Model(spark, root).overhead_allocation(as_of)
+    """Overhead pools allocated to shipped or completed orders; the open month estimated.
+
+    Closed-month allocations must add up to their pools within one unit;
+    the job stops otherwise.
+    """
+    m = Model(spark, root)
+    alloc = m.overhead_allocation(as_of)
+    checks = fi.closure_checks(m.order_facts, m.overhead_pools, alloc, as_of)
+    require_none(checks.filter("NOT closed"), "overhead allocations do not close")
+    return alloc
 
 
 def closure_checks(spark: SparkSession, root: str, as_of: str = OVERHEAD_AS_OF) -> DataFrame:

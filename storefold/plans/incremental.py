@@ -69,12 +69,24 @@ def mart_publish(spark: SparkSession, root: str, versions: int = 4, keep: int =
 
 
 def ledger_month_reload(spark: SparkSession, root: str) -> DataFrame:
-    """Per ledger and posting month: files, rows and debit or revenue after idempotent reloads."""
+    """Per ledger and posting month: files, rows and debit or revenue after idempotent reloads.
+
+    Each ledger is loaded into a table partitioned by year and month; a load
+    replaces only the month partitions it touches, and loading the same
+    files again leaves the table unchanged. The summary is read from the
+    reloaded tables.
+    """
     lake = Model(spark, root).lake
-    sales_rows = inc.latest_ledger_rows(lake.ledger_sales).select(
+    base = scratch_dir(spark, "ledger-reload")
+    tables = {}
+    for name in ("ledger_sales", "ledger_postings"):
+        path = f"{base}/{name}"
+        inc.reload_ledger_months(spark, lake.table(name), path, "posting_date")
+        tables[name] = spark.read.parquet(path)
+    sales_rows = tables["ledger_sales"].select(
         F.lit("ledger_sales").alias("ledger"), F.trunc("posting_date", "month").alias("month"), "source_file",
         F.col("revenue_gross").alias("amount"))
-    post_rows = inc.latest_ledger_rows(lake.ledger_postings).select(
+    post_rows = tables["ledger_postings"].select(
         F.lit("ledger_postings").alias("ledger"), F.trunc("posting_date", "month").alias("month"), "source_file",
         F.col("debit").alias("amount"))
     rows = sales_rows.unionByName(post_rows)
@@ -94,8 +106,19 @@ def audience(m: Model, cursor: str = AUDIENCE_CURSOR) -> DataFrame:
 
 
 def audience_export(spark: SparkSession, root: str, cursor: str = AUDIENCE_CURSOR) -> DataFrame:
-    """Customers changed since a cursor, exported as a CSV audience list for the CRM."""
-    return audience(Model(spark, root), cursor)
+    """Customers changed since a cursor, exported as a CSV audience list for the CRM.
+
+    The file is written with a header under the publish folder; the new
+    cursor (the latest change exported) is stored only after the write.
+    """
+    from storefold.plans.publishing import publish_dir
+
+    aud = audience(Model(spark, root), cursor)
+    latest = aud.agg(F.max("modified_at")).first()[0]
+    new_cursor = latest or dt.datetime.fromisoformat(cursor)
+    out = publish_dir(spark) + "/audience"
+    inc.export_audience(spark, aud, out, out + "/_cursor", new_cursor)
+    return aud
 
 
 def changed_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -61,10 +61,23 @@ def label_audit(spark: SparkSession, root: str) -> DataFrame:
     return rl.label_audit(labels(Model(spark, root)), LABEL_MAP)
 
 
-def label_parity(spark: SparkSession, root: str) -> DataFrame:
-    """Labels from the full rule table against the default layer alone."""
+def label_parity(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """Labels from the full rule table against the default layer alone.
+
+    A pass or fail row for the day is appended to the parity log: pass when
+    there are no diffs and one rule-set version was used.
+    """
+    import datetime as dt
+
+    from storefold.plans.publishing import append_log
+
     m = Model(spark, root)
-    return rl.label_parity(labels(m), labels(m, layers=("default",)))
+    a, b = labels(m), labels(m, layers=("default",))
+    diffs = rl.label_parity(a, b)
+    version = a.schema["label"].metadata.get("ruleset_version")
+    append_log(spark, "label_parity_daily",
+               rl.parity_day(diffs, [version] if version else [], dt.date.fromisoformat(day) if day else dt.date.today()))
+    return diffs
 
 
 def unmapped_survey(spark: SparkSession, root: str) -> DataFrame:

@@ -31,8 +31,17 @@ def inventory_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_intervals(spark: SparkSession, root: str) -> DataFrame:
-    """Price history as validity intervals per variant."""
-    return pr.price_intervals(Model(spark, root).capture_variants)
+    """Price history as validity intervals per variant.
+
+    Intervals of a variant may not overlap and at most one may be current;
+    the job stops otherwise.
+    """
+    from storefold.operators.quality import interval_overlaps
+    from storefold.plans.publishing import require_none
+
+    iv = pr.price_intervals(Model(spark, root).capture_variants)
+    require_none(interval_overlaps(iv), "price intervals overlap or have several current rows")
+    return iv
 
 
 def price_margins(spark: SparkSession, root: str) -> DataFrame:
