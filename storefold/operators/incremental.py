@@ -189,7 +189,8 @@ def reload_ledger_months(spark: SparkSession, batch: DataFrame, path: str, date_
     b = cdc.latest_load_per_file(batch).withColumn("year", F.date_format(date_col, "yyyy")).withColumn(
         "month", F.date_format(date_col, "MM"))
     if Storage(spark).exists(path):
-        existing = spark.read.parquet(path)
+        # Partition values are read back as the text they were written with ("01", not 1).
+        existing = spark.read.schema(b.schema).parquet(path)
         touched = b.select("year", "month").distinct()
         files = b.select("source_file").distinct()
         carried = existing.join(touched, ["year", "month"], "left_semi").join(files, "source_file", "left_anti")

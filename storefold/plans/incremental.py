@@ -82,7 +82,8 @@ def ledger_month_reload(spark: SparkSession, root: str) -> DataFrame:
     for name in ("ledger_sales", "ledger_postings"):
         path = f"{base}/{name}"
         inc.reload_ledger_months(spark, lake.table(name), path, "posting_date")
-        tables[name] = spark.read.parquet(path)
+        tables[name] = spark.read.schema(lake.table(name).schema.add("year", "string").add("month", "string")) \
+            .parquet(path)
     sales_rows = tables["ledger_sales"].select(
         F.lit("ledger_sales").alias("ledger"), F.trunc("posting_date", "month").alias("month"), "source_file",
         F.col("revenue_gross").alias("amount"))

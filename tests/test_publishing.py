@@ -19,11 +19,12 @@ def test_reloading_a_ledger_file_changes_nothing(spark, odd):
     rows = Model(spark, odd).lake.ledger_postings
     path = os.path.join(tempfile.mkdtemp(prefix="reload-"), "postings")
     inc.reload_ledger_months(spark, rows, path, "posting_date")
-    first = spark.read.parquet(path).drop("year", "month")
+    schema = rows.schema.add("year", "string").add("month", "string")
+    first = sorted(map(tuple, spark.read.schema(schema).parquet(path).drop("year", "month").collect()), key=repr)
     one_file = rows.filter(F.col("source_file") == rows.select(F.min("source_file")).first()[0])
     inc.reload_ledger_months(spark, one_file, path, "posting_date")
-    again = spark.read.parquet(path).drop("year", "month")
-    assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
+    again = sorted(map(tuple, spark.read.schema(schema).parquet(path).drop("year", "month").collect()), key=repr)
+    assert first == again
     assert glob.glob(os.path.join(path, "year=*", "month=*"))
 
 
