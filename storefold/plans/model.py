@@ -98,7 +98,10 @@ class Model:
         return products.stock_movement_facts(self.lake.stock_moves)
 
     def sku_monthly(self, as_of: str = "2026-01-01") -> DataFrame:
-        return products.sku_monthly(self.order_lines, self.stock_movements, as_of)
+        cache = self.__dict__.setdefault("_sku_monthly", {})
+        if as_of not in cache:
+            cache[as_of] = self.shared(products.sku_monthly(self.order_lines, self.stock_movements, as_of))
+        return cache[as_of]
 
     @cached_property
     def sku_aliases(self) -> DataFrame:
