@@ -160,3 +160,20 @@ SELECT month,
            AS reactivated_revenue
 FROM d m GROUP BY month
 """
+
+RETENTION_WATERFALL_SQL = f"""
+WITH f AS ({_facts_sql()}),
+d AS (SELECT DISTINCT customer_id, order_date FROM f WHERE is_active AND customer_id IS NOT NULL),
+e AS (SELECT (range - INTERVAL 1 DAY)::DATE AS month_end
+      FROM range(DATE '2024-02-01', DATE '2026-02-01', INTERVAL 1 MONTH)),
+x AS (
+    SELECT e.month_end, d.customer_id, date_diff('day', max(d.order_date), e.month_end) AS days
+    FROM e JOIN d ON d.order_date <= e.month_end GROUP BY e.month_end, d.customer_id
+), s AS (
+    SELECT month_end, CASE WHEN days <= 30 THEN 'ACTIVE' WHEN days <= 90 THEN 'AT_RISK' ELSE 'CHURNED' END AS status
+    FROM x
+)
+SELECT c.month_end, c.status, c.customers, b.base
+FROM (SELECT month_end, status, count(*) AS customers FROM s GROUP BY month_end, status) c
+JOIN (SELECT month_end, count(*) AS base FROM s GROUP BY month_end) b USING (month_end)
+"""

@@ -298,3 +298,57 @@ SELECT DISTINCT p.period_month AS month, p.direction, p.account_code AS parent_c
 FROM b p JOIN b c ON p.period_month = c.period_month AND p.direction = c.direction
  AND starts_with(c.account_code, p.account_code) AND length(c.account_code) > length(p.account_code)
 """
+
+
+def _movements_sql() -> str:
+    return """
+    SELECT *, import_quantity - export_quantity AS delta, export_amount AS cogs,
+           (timezone('UTC', issued_at) + INTERVAL 7 HOUR)::DATE AS local_date
+    FROM (SELECT DISTINCT * FROM stock_moves) WHERE import_quantity - export_quantity <> 0
+    """
+
+
+COGS_RECONCILIATION_SQL = f"""
+WITH m AS ({_movements_sql()}), l AS ({SALES_LEDGER_NORMALIZE_SQL}),
+s AS (
+    SELECT order_code, sku, sum(amt) AS stock_cost FROM (
+        SELECT document_code AS order_code, upper(trim(sku)) AS sku, cogs AS amt FROM m WHERE trans_type = 1
+        UNION ALL
+        SELECT 'SON' || substr(document_code, 4), upper(trim(sku)), -import_amount FROM m
+        WHERE trans_type = 3 AND starts_with(document_code, 'SRN')
+    ) GROUP BY ALL
+), g AS (
+    SELECT order_ref AS order_code, upper(trim(product_code)) AS sku, sum(cogs_amount)::DOUBLE AS ledger_cost
+    FROM l WHERE cost_group = 'goods' AND order_ref IS NOT NULL GROUP BY ALL
+), j AS (
+    SELECT coalesce(s.order_code, g.order_code) AS order_code, coalesce(s.sku, g.sku) AS sku,
+           s.stock_cost, g.ledger_cost, s.order_code IS NOT NULL AS hs, g.order_code IS NOT NULL AS hl
+    FROM s FULL JOIN g ON s.order_code = g.order_code AND s.sku = g.sku
+)
+SELECT order_code, sku, stock_cost, ledger_cost,
+       coalesce(ledger_cost, 0) - coalesce(stock_cost, 0) AS variance,
+       CASE WHEN stock_cost IS NOT NULL AND stock_cost <> 0
+            THEN (coalesce(ledger_cost, 0) - stock_cost) / stock_cost END AS variance_pct,
+       abs(CASE WHEN stock_cost IS NOT NULL AND stock_cost <> 0
+                THEN (coalesce(ledger_cost, 0) - stock_cost) / stock_cost END) > 0.10 AS flagged,
+       CASE WHEN hs AND hl THEN 'both' WHEN hs THEN 'stock_only' ELSE 'ledger_only' END AS source
+FROM j
+"""
+
+
+def _order_state_sql() -> str:
+    from storefold.plans.orders import ORDER_STATE_BUILD_SQL, ORDER_WINNERS_SQL
+
+    return f"""SELECT s.*, json_extract_string(w.payload, '$.reference_number') AS ref
+               FROM ({ORDER_STATE_BUILD_SQL}) s JOIN ({ORDER_WINNERS_SQL}) w ON s.order_id = w.id"""
+
+
+MARKETPLACE_FEES_SQL = f"""
+WITH s AS (
+    SELECT * FROM ({SETTLEMENT_NORMALIZE_SQL})
+    QUALIFY row_number() OVER (PARTITION BY order_code ORDER BY payout_date DESC NULLS LAST, source_file DESC) = 1
+), o AS ({_order_state_sql()})
+SELECT o.order_id, o.order_code, s.payout_date, s.shipping_net, s.seller_voucher, s.fees, s.taxes,
+       s.total_paid AS settlement
+FROM o JOIN s ON s.order_code = o.ref
+"""

@@ -189,3 +189,82 @@ SELECT sku, discount, net,
             WHEN net + discount <> 0 THEN 'NONE' END AS band
 FROM a
 """
+
+PRICE_MARGINS_SQL = f"""
+WITH c AS ({_CAPTURES}),
+v AS (
+    SELECT try_cast(json_extract_string(v, '$.id') AS BIGINT) AS variant_id, captured_at, capture_run_id,
+           (SELECT try_cast(json_extract_string(x, '$.value') AS DECIMAL(18, 2))
+            FROM unnest(json_extract(v, '$.variant_prices[*]')) t(x)
+            WHERE json_extract_string(x, '$.code') = 'RETAIL' LIMIT 1) AS retail_price,
+           (SELECT try_cast(json_extract_string(x, '$.value') AS DECIMAL(18, 2))
+            FROM unnest(json_extract(v, '$.variant_prices[*]')) t(x)
+            WHERE json_extract_string(x, '$.code') = 'IMPORT' LIMIT 1) AS import_price
+    FROM c
+), l AS (
+    SELECT * FROM v
+    QUALIFY row_number() OVER (PARTITION BY variant_id ORDER BY captured_at DESC, capture_run_id DESC) = 1
+)
+SELECT variant_id, retail_price, import_price,
+       (retail_price - import_price)::DOUBLE / retail_price::DOUBLE AS implied_margin,
+       retail_price < import_price AS below_cost
+FROM l WHERE retail_price > 0 AND import_price > 0
+"""
+
+INVENTORY_SNAPSHOT_SQL = f"""
+WITH c AS ({_CAPTURES}),
+p AS (
+    SELECT try_cast(json_extract_string(v, '$.id') AS BIGINT) AS variant_id, captured_at, capture_run_id,
+           unnest(json_extract(v, '$.inventories[*]')) AS x
+    FROM c
+), t AS (
+    SELECT variant_id, try_cast(json_extract_string(x, '$.location_id') AS BIGINT) AS location_id,
+           (timezone('UTC', captured_at) + INTERVAL 7 HOUR)::DATE AS snapshot_date,
+           try_cast(json_extract_string(x, '$.on_hand') AS DECIMAL(18, 4)) AS on_hand,
+           try_cast(json_extract_string(x, '$.committed') AS DECIMAL(18, 4)) AS committed,
+           try_cast(json_extract_string(x, '$.mac') AS DOUBLE) AS mac
+    FROM p
+    QUALIFY row_number() OVER (PARTITION BY variant_id, location_id, snapshot_date
+                               ORDER BY captured_at DESC, capture_run_id DESC) = 1
+)
+SELECT *, CASE WHEN on_hand > 0 THEN on_hand::DOUBLE * mac ELSE 0 END AS on_hand_value,
+       CASE WHEN committed > 0 THEN committed::DOUBLE * mac ELSE 0 END AS committed_value
+FROM t
+"""
+
+SKU_MONTHLY_SQL = f"""
+WITH l AS (
+    SELECT x.*, f.source_id, (timezone('UTC', s.created_at) + INTERVAL 7 HOUR)::DATE AS d
+    FROM ({_lines_sql()}) x
+    JOIN (SELECT order_id, source_id FROM ({__import__('storefold.plans.orders', fromlist=['x']).ORDER_FACTS_SQL})) f
+      USING (order_id)
+    JOIN (SELECT order_id, created_at FROM ({__import__('storefold.plans.orders', fromlist=['x']).ORDER_STATE_BUILD_SQL}))
+      s USING (order_id)
+    WHERE x.is_active AND x.line_amount > 0 AND d >= DATE '2024-01-01' AND d < DATE '2026-01-01'
+), p AS (
+    SELECT sku, date_trunc('month', d)::DATE AS month, sum(quantity)::DECIMAL(18, 2) AS units,
+           sum(line_net)::DECIMAL(18, 2) AS revenue, count(DISTINCT order_id) AS orders,
+           count(DISTINCT d)::INT AS sale_days, max(d) AS last_sale_date
+    FROM l GROUP BY ALL
+), src AS (
+    SELECT sku, month, arg_min(source_id, (-r, source_id)) AS top_source FROM (
+        SELECT sku, date_trunc('month', d)::DATE AS month, source_id, sum(line_net) AS r FROM l GROUP BY ALL
+    ) GROUP BY ALL
+), ret AS (
+    SELECT sku, date_trunc('month', (timezone('UTC', issued_at) + INTERVAL 7 HOUR)::DATE)::DATE AS month,
+           sum(import_quantity) AS returned_units
+    FROM (SELECT DISTINCT * FROM stock_moves) WHERE trans_type = 3 AND import_quantity - export_quantity <> 0
+    GROUP BY ALL
+), j AS (
+    SELECT p.*, src.top_source, coalesce(ret.returned_units, 0) AS returned_units,
+           sum(revenue) OVER (PARTITION BY p.month) AS total,
+           max(CASE WHEN rn = 200 THEN revenue END) OVER (PARTITION BY p.month) AS floor
+    FROM (SELECT *, row_number() OVER (PARTITION BY month ORDER BY revenue DESC, sku) AS rn FROM p) p
+    LEFT JOIN src USING (sku, month) LEFT JOIN ret USING (sku, month)
+)
+SELECT sku, month, units, revenue, orders, sale_days, units::DOUBLE / sale_days AS daily_velocity, returned_units,
+       CASE WHEN units <> 0 THEN returned_units / units::DOUBLE END AS return_rate,
+       CASE WHEN total <> 0 THEN revenue::DOUBLE / total::DOUBLE END AS revenue_share, top_source, last_sale_date,
+       date_diff('day', last_sale_date, last_day(month)) > 14 AND coalesce(revenue < floor, false) AS is_slow
+FROM j
+"""
