@@ -177,3 +177,41 @@ SELECT c.month_end, c.status, c.customers, b.base
 FROM (SELECT month_end, status, count(*) AS customers FROM s GROUP BY month_end, status) c
 JOIN (SELECT month_end, count(*) AS base FROM s GROUP BY month_end) b USING (month_end)
 """
+
+CUSTOMER_SEGMENTS_SQL = f"""
+WITH r AS ({CUSTOMER_RFM_SQL}), c AS ({PURCHASE_CYCLE_SQL}),
+j AS (SELECT r.*, c.cycle_days FROM r LEFT JOIN c USING (customer_id) WHERE r.frequency >= 1)
+SELECT customer_id,
+       CASE WHEN monetary >= 50000000 OR frequency >= 20 THEN 'VALUE_VIP' WHEN monetary >= 20000000 THEN 'VALUE_GOLD'
+            WHEN monetary >= 5000000 THEN 'VALUE_SILVER' ELSE 'VALUE_BRONZE' END AS value_segment,
+       CASE WHEN recency_days <= 30 THEN 'ACTIVE' WHEN recency_days <= 90 THEN 'AT_RISK' ELSE 'CHURNED' END AS status,
+       CASE WHEN lifespan_days <= 30 AND frequency <= 2 THEN 'LIFECYCLE_NEW'
+            WHEN recency_days <= 90 THEN 'LIFECYCLE_ACTIVE' WHEN recency_days <= 180 THEN 'LIFECYCLE_AT_RISK'
+            ELSE 'LIFECYCLE_CHURNED' END AS lifecycle,
+       CASE WHEN discounted_rate > 0.7 THEN 'PROMO_DEPENDENT' WHEN discounted_rate > 0.3 THEN 'PROMO_MIXED'
+            ELSE 'FULL_PRICE' END AS promo,
+       CASE WHEN cycle_days IS NULL OR frequency <= 1 THEN NULL WHEN recency_days >= 1.5 * cycle_days THEN 'OVERDUE'
+            WHEN recency_days >= 0.8 * cycle_days THEN 'DUE_SOON' ELSE 'ON_TRACK' END AS next_signal,
+       cancel_rate > 0.25 AS high_cancel_risk
+FROM j
+"""
+
+ENTRY_ATTRIBUTES_SQL = f"""
+WITH f AS ({_facts_sql()}),
+cs AS ({__import__('storefold.plans.orders', fromlist=['x']).CUSTOMER_STATE_BUILD_SQL}),
+first AS (
+    SELECT * FROM f WHERE is_active AND customer_id IS NOT NULL
+      AND customer_id NOT IN (SELECT customer_id FROM cs WHERE customer_code = 'WALKIN')
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY created_at, order_id) = 1
+), l AS (SELECT * FROM ({__import__('storefold.plans.orders', fromlist=['x']).ORDER_LINES_FACT_SQL})
+         WHERE order_id IN (SELECT order_id FROM first)),
+top AS (
+    SELECT order_id, sku AS entry_sku FROM l WHERE line_amount > 0
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY line_net DESC, sku) = 1
+), nsku AS (SELECT order_id, count(DISTINCT sku) AS k FROM l GROUP BY order_id)
+SELECT customer_id, date_trunc('month', order_date)::DATE AS entry_month, source_id AS entry_source, entry_sku,
+       CASE WHEN k = 1 THEN '1' ELSE '2+' END AS basket,
+       CASE WHEN net_revenue < 300000 THEN 'LT_300K' WHEN net_revenue < 1000000 THEN '300K_1M'
+            WHEN net_revenue < 3000000 THEN '1M_3M' ELSE 'GE_3M' END AS value_band
+FROM first LEFT JOIN top USING (order_id) LEFT JOIN nsku USING (order_id)
+"""

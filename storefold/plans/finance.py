@@ -352,3 +352,19 @@ SELECT o.order_id, o.order_code, s.payout_date, s.shipping_net, s.seller_voucher
        s.total_paid AS settlement
 FROM o JOIN s ON s.order_code = o.ref
 """
+
+ACCOUNT_HIERARCHY_SQL = f"""
+WITH p AS ({_POSTINGS}),
+a AS (
+    SELECT DISTINCT trim(x) AS account FROM (
+        SELECT account AS x FROM p UNION ALL SELECT offset_account FROM p
+        UNION ALL SELECT unnest(['111', '112', '131', '156', '331', '511', '632', '641', '642', '811', '911'])
+    ) WHERE trim(x) IS NOT NULL AND trim(x) <> ''
+), pr AS (
+    SELECT a.account, b.account AS prefix FROM a JOIN a b
+      ON starts_with(a.account, b.account) AND length(b.account) < length(a.account) AND length(b.account) >= 3
+)
+SELECT a.account, arg_max(pr.prefix, length(pr.prefix)) AS parent, (count(pr.prefix) + 1)::INT AS depth,
+       starts_with(a.account, '111') OR starts_with(a.account, '112') AS is_cash
+FROM a LEFT JOIN pr USING (account) GROUP BY a.account
+"""

@@ -268,3 +268,26 @@ SELECT sku, month, units, revenue, orders, sale_days, units::DOUBLE / sale_days
        date_diff('day', last_sale_date, last_day(month)) > 14 AND coalesce(revenue < floor, false) AS is_slow
 FROM j
 """
+
+ABC_CLASSES_SQL = f"""
+WITH r AS (SELECT sku, sum(revenue)::DECIMAL(18, 2) AS revenue FROM ({SKU_MONTHLY_SQL}) GROUP BY sku),
+p AS (SELECT * FROM r WHERE revenue > 0),
+c AS (SELECT sku, revenue, sum(revenue) OVER (ORDER BY revenue DESC, sku ROWS UNBOUNDED PRECEDING)::DOUBLE
+                           / sum(revenue) OVER ()::DOUBLE AS cum_share FROM p)
+SELECT sku, revenue, cum_share,
+       CASE WHEN cum_share <= 0.80 THEN 'A' WHEN cum_share <= 0.95 THEN 'B' ELSE 'C' END AS abc_class
+FROM c
+"""
+
+VELOCITY_TREND_SQL = f"""
+WITH m AS (SELECT * FROM ({SKU_MONTHLY_SQL}) WHERE month >= DATE '2025-10-01' AND month < DATE '2026-01-01'),
+a AS (
+    SELECT sku, count(*)::INT AS months_with_sales, avg(daily_velocity) AS mean_v,
+           max(daily_velocity) FILTER (WHERE month = DATE '2025-12-01') AS last_v
+    FROM m GROUP BY sku
+)
+SELECT sku, months_with_sales, CASE WHEN months_with_sales = 3 THEN last_v / mean_v END AS ratio,
+       CASE WHEN months_with_sales < 3 THEN NULL WHEN last_v / mean_v > 1.15 THEN 'ACCELERATING'
+            WHEN last_v / mean_v < 0.85 THEN 'DECELERATING' ELSE 'STABLE' END AS trend
+FROM a
+"""

@@ -23,3 +23,20 @@ CASES = [
 def test_matches_reference(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), root, sql)
+
+
+MORE = [
+    (customers.customer_segments, customers.CUSTOMER_SEGMENTS_SQL),
+    (customers.entry_attributes, customers.ENTRY_ATTRIBUTES_SQL),
+    (products.abc_classes, products.ABC_CLASSES_SQL),
+    (products.velocity_trend, products.VELOCITY_TREND_SQL),
+    (orders.order_channel_resolve, orders.ORDER_CHANNEL_RESOLVE_SQL),
+    (finance.account_hierarchy, finance.ACCOUNT_HIERARCHY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_more_match_reference(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    assert_same(job(spark, root), root, sql)
