@@ -215,3 +215,54 @@ SELECT customer_id, date_trunc('month', order_date)::DATE AS entry_month, source
             WHEN net_revenue < 3000000 THEN '1M_3M' ELSE 'GE_3M' END AS value_band
 FROM first LEFT JOIN top USING (order_id) LEFT JOIN nsku USING (order_id)
 """
+
+CUSTOMER_TIERS_SQL = f"""
+WITH cs AS (
+    SELECT id AS customer_id, json_extract_string(payload, '$.phone_number') AS phone FROM (
+        SELECT * FROM (
+            SELECT entity_id, payload, try_cast(json_extract_string(payload, '$.id') AS BIGINT) AS id,
+                   try_cast(json_extract_string(payload, '$.modified_on') AS TIMESTAMPTZ) AS modified,
+                   CASE ingest_method WHEN 'webhook' THEN 3 WHEN 'history_log' THEN 2 WHEN 'batch' THEN 1 ELSE 0 END
+                       AS ch, try_cast(trim(load_id) AS DECIMAL(38, 6)) AS load_num
+            FROM customer_log WHERE ltrim(payload) LIKE '{{%' AND json_valid(payload)
+        ) WHERE id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY modified DESC NULLS LAST, ch DESC, load_num DESC) = 1
+    ) QUALIFY row_number() OVER (PARTITION BY id ORDER BY modified DESC NULLS LAST, ch DESC, load_num DESC) = 1
+), r AS ({CUSTOMER_RFM_SQL}), s AS ({CUSTOMER_SEGMENTS_SQL}),
+j AS (
+    SELECT cs.customer_id, trim(phone) IS NOT NULL AND trim(phone) <> '' AND NOT contains(phone, '*') AS contactable,
+           r.frequency, r.recency_days, s.value_segment
+    FROM cs LEFT JOIN r USING (customer_id) LEFT JOIN s USING (customer_id)
+)
+SELECT customer_id,
+       CASE WHEN frequency IS NULL OR frequency = 0 THEN 'NONBUYER'
+            WHEN contactable AND recency_days <= 90 THEN CASE WHEN frequency >= 2 THEN 'LIVE_CORE' ELSE 'SECOND_ORDER' END
+            WHEN frequency >= 2 AND NOT contactable THEN 'MASKED_REPEAT'
+            WHEN contactable AND (frequency >= 2 OR coalesce(value_segment IN ('VALUE_SILVER', 'VALUE_GOLD', 'VALUE_VIP'),
+                                                             false))
+                 THEN CASE WHEN recency_days <= 365 THEN 'DORMANT' ELSE 'LAPSED' END
+            ELSE 'GRAVEYARD' END AS tier,
+       contactable, frequency, recency_days
+FROM j
+"""
+
+CUSTOMER_GROWTH_SQL = f"""
+WITH r AS (SELECT * FROM ({CUSTOMER_RFM_SQL}) WHERE frequency >= 1),
+a AS (SELECT date_trunc('month', first_date)::DATE AS month, count(*) AS acquired FROM r GROUP BY 1),
+c AS (SELECT date_trunc('month', last_date + 90)::DATE AS month, count(*) AS churned FROM r
+      WHERE last_date + 90 < DATE '2026-01-01' GROUP BY 1)
+SELECT month, coalesce(acquired, 0) AS acquired, coalesce(churned, 0) AS churned,
+       coalesce(acquired, 0) - coalesce(churned, 0) AS net
+FROM a FULL JOIN c USING (month)
+"""
+
+STATUS_SNAPSHOTS_SQL = f"""
+WITH r AS (SELECT * FROM ({CUSTOMER_RFM_SQL}) WHERE frequency >= 1),
+e AS (SELECT (range - INTERVAL 1 DAY)::DATE AS month_end
+      FROM range(DATE '2024-02-01', DATE '2026-02-01', INTERVAL 1 MONTH))
+SELECT customer_id, month_end,
+       CASE WHEN date_diff('day', last_date, month_end) <= 30 THEN 'ACTIVE'
+            WHEN date_diff('day', last_date, month_end) <= 90 THEN 'AT_RISK' ELSE 'CHURNED' END AS status,
+       date_trunc('month', first_date) = date_trunc('month', month_end) AS is_new
+FROM r JOIN e ON month_end >= first_date
+"""

@@ -302,3 +302,28 @@ SELECT fulfillment_id, order_id, carrier,
        cod_amount
 FROM w
 """
+
+CARRIER_PERFORMANCE_SQL = f"""
+WITH f AS ({ORDER_FULFILLMENTS_SQL})
+SELECT CASE WHEN trim(carrier) IS NULL OR trim(carrier) = '' THEN 'UNKNOWN' ELSE trim(carrier) END AS carrier,
+       count(*) AS shipments, count(*) FILTER (WHERE status_std = 'DELIVERED') AS delivered,
+       count(*) FILTER (WHERE status_std = 'DELIVERED') / count(*) AS delivered_share,
+       avg(days_to_deliver) AS mean_days
+FROM f GROUP BY 1
+"""
+
+RETURN_COHORTS_SQL = f"""
+WITH f AS ({_facts_sql()}),
+o AS (SELECT f.*, s.order_code FROM f JOIN ({__import__('storefold.plans.orders', fromlist=['x']).ORDER_STATE_BUILD_SQL})
+      s USING (order_id)),
+m AS (SELECT * FROM (SELECT DISTINCT * FROM stock_moves)
+      WHERE trans_type = 3 AND import_quantity - export_quantity <> 0 AND starts_with(document_code, 'SRN')),
+r AS (
+    SELECT date_trunc('month', o.order_date)::DATE AS order_month,
+           date_trunc('month', (timezone('UTC', m.issued_at) + INTERVAL 7 HOUR)::DATE)::DATE AS return_month,
+           count(DISTINCT o.order_id) AS returned_orders
+    FROM m JOIN o ON o.order_code = 'SON' || substr(m.document_code, 4) GROUP BY 1, 2
+), c AS (SELECT date_trunc('month', order_date)::DATE AS order_month, count(*) AS cohort_orders FROM o GROUP BY 1)
+SELECT order_month, return_month, returned_orders, cohort_orders, returned_orders / cohort_orders AS rate
+FROM r JOIN c USING (order_month)
+"""

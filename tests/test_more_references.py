@@ -40,3 +40,19 @@ MORE = [
 def test_more_match_reference(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), root, sql)
+
+
+THIRD = [
+    (customers.customer_tiers, customers.CUSTOMER_TIERS_SQL),
+    (customers.customer_growth, customers.CUSTOMER_GROWTH_SQL),
+    (customers.status_snapshots, customers.STATUS_SNAPSHOTS_SQL),
+    (reports.carrier_performance, reports.CARRIER_PERFORMANCE_SQL),
+    (reports.return_cohorts, reports.RETURN_COHORTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", THIRD, ids=[c[0].__name__ for c in THIRD])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_third_batch_matches_reference(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    assert_same(job(spark, root), root, sql)
