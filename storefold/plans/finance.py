@@ -368,3 +368,54 @@ SELECT a.account, arg_max(pr.prefix, length(pr.prefix)) AS parent, (count(pr.pre
        starts_with(a.account, '111') OR starts_with(a.account, '112') AS is_cash
 FROM a LEFT JOIN pr USING (account) GROUP BY a.account
 """
+
+
+def _facts_sql() -> str:
+    from storefold.plans.customers import _facts_sql as facts
+
+    return facts()
+
+
+OVERHEAD_ALLOCATION_SQL = f"""
+WITH f AS ({_facts_sql()}),
+o AS (SELECT order_id, net_revenue, date_trunc('month', order_date)::DATE AS month FROM f
+      WHERE fulfillment_std IN ('SHIPPED_PAID', 'SHIPPED_COD', 'COMPLETED')),
+mr AS (SELECT month, sum(net_revenue) AS month_rev FROM o GROUP BY month),
+p AS ({OVERHEAD_POOLS_SQL}),
+closed AS (
+    SELECT o.order_id, p.pool, o.month, p.amount::DOUBLE * o.net_revenue::DOUBLE / mr.month_rev::DOUBLE AS allocated,
+           false AS estimated
+    FROM o JOIN mr USING (month) JOIN p USING (month)
+    WHERE o.month < DATE '2025-12-01' AND mr.month_rev <> 0
+), rates AS (
+    SELECT p.pool, sum(p.amount)::DOUBLE / (SELECT sum(month_rev) FROM mr WHERE month >= DATE '2025-09-01'
+                                            AND month < DATE '2025-12-01')::DOUBLE AS rate
+    FROM p WHERE p.month >= DATE '2025-09-01' AND p.month < DATE '2025-12-01' GROUP BY p.pool
+)
+SELECT * FROM closed
+UNION ALL
+SELECT o.order_id, r.pool, o.month, r.rate * o.net_revenue::DOUBLE, true
+FROM o, rates r WHERE o.month = DATE '2025-12-01' AND r.rate IS NOT NULL
+"""
+
+ORDER_PNL_SQL = f"""
+WITH f AS ({_facts_sql()}),
+s AS ({__import__('storefold.plans.orders', fromlist=['x']).ORDER_STATE_BUILD_SQL}),
+a AS (SELECT f.order_id, s.order_code, f.net_revenue FROM f JOIN s USING (order_id) WHERE f.is_active),
+rc AS (SELECT order_code, sum(stock_cost) AS sc, sum(ledger_cost) AS lc, count(stock_cost) AS ns, count(*) AS n
+       FROM ({COGS_RECONCILIATION_SQL}) GROUP BY order_code),
+fe AS (SELECT order_id, fees + taxes AS ft FROM ({MARKETPLACE_FEES_SQL})),
+ov AS (SELECT order_id, sum(allocated) AS overhead FROM ({OVERHEAD_ALLOCATION_SQL}) GROUP BY order_id),
+j AS (
+    SELECT a.order_id, a.net_revenue, CASE WHEN rc.ns > 0 THEN rc.sc ELSE rc.lc END AS cost, rc.n,
+           coalesce(fe.ft, 0)::BIGINT AS fees_and_taxes, coalesce(ov.overhead, 0) AS overhead
+    FROM a LEFT JOIN rc USING (order_code) LEFT JOIN fe USING (order_id) LEFT JOIN ov USING (order_id)
+)
+SELECT order_id, net_revenue, cost,
+       CASE WHEN n IS NULL THEN 'missing' WHEN cost = 0 THEN 'zero_cost' ELSE 'covered' END AS coverage,
+       fees_and_taxes, overhead,
+       CASE WHEN n IS NOT NULL THEN net_revenue::DOUBLE - cost END AS gross_profit,
+       CASE WHEN n IS NOT NULL THEN net_revenue::DOUBLE - cost + fees_and_taxes END AS channel_profit,
+       CASE WHEN n IS NOT NULL THEN net_revenue::DOUBLE - cost + fees_and_taxes - overhead END AS loaded_profit
+FROM j
+"""

@@ -56,3 +56,16 @@ THIRD = [
 def test_third_batch_matches_reference(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), root, sql)
+
+
+FOURTH = [
+    (finance.overhead_allocation, finance.OVERHEAD_ALLOCATION_SQL),
+    (finance.order_pnl, finance.ORDER_PNL_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", FOURTH, ids=[c[0].__name__ for c in FOURTH])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_profit_chain_matches_reference(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    assert_same(job(spark, root), root, sql, rel=1e-6)
