@@ -419,3 +419,15 @@ SELECT order_id, net_revenue, cost,
        CASE WHEN n IS NOT NULL THEN net_revenue::DOUBLE - cost + fees_and_taxes - overhead END AS loaded_profit
 FROM j
 """
+
+CUSTOMER_ECONOMICS_SQL = f"""
+WITH p AS ({ORDER_PNL_SQL}), f AS ({_facts_sql()}),
+j AS (SELECT p.*, f.customer_id, p.coverage IN ('covered', 'zero_cost') AS costed
+      FROM p JOIN f USING (order_id) WHERE f.customer_id IS NOT NULL)
+SELECT customer_id, count(*) AS active_orders, count(*) FILTER (WHERE costed) AS costed_orders,
+       count(*) FILTER (WHERE costed) / count(*) AS coverage,
+       sum(gross_profit) FILTER (WHERE costed) AS gross_profit,
+       sum(channel_profit) FILTER (WHERE costed) AS contribution,
+       sum(gross_profit) FILTER (WHERE costed) < 0 AS negative_margin
+FROM j GROUP BY customer_id
+"""

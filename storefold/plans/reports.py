@@ -327,3 +327,45 @@ r AS (
 SELECT order_month, return_month, returned_orders, cohort_orders, returned_orders / cohort_orders AS rate
 FROM r JOIN c USING (order_month)
 """
+
+
+def _pnl_sql() -> str:
+    from storefold.plans.finance import ORDER_PNL_SQL
+
+    return ORDER_PNL_SQL
+
+
+def _fees_sql() -> str:
+    from storefold.plans.finance import MARKETPLACE_FEES_SQL
+
+    return MARKETPLACE_FEES_SQL
+
+
+MARGIN_HISTOGRAM_SQL = f"""
+WITH p AS (SELECT *, gross_profit / net_revenue::DOUBLE * 100 AS m FROM ({_pnl_sql()})
+           WHERE coverage IN ('covered', 'zero_cost') AND net_revenue > 0),
+b AS (SELECT CASE WHEN m < 0 THEN '<0' WHEN m < 25 THEN '0-25' WHEN m < 50 THEN '25-50' WHEN m < 75 THEN '50-75'
+                  ELSE '75+' END AS band, net_revenue FROM p),
+g AS (SELECT band, count(*) AS orders, sum(net_revenue) AS net FROM b GROUP BY band),
+s AS (SELECT unnest(['<0', '0-25', '25-50', '50-75', '75+']) AS band)
+SELECT band, coalesce(orders, 0) AS orders, coalesce(net, 0)::DECIMAL(18, 2) AS net_revenue FROM s LEFT JOIN g USING (band)
+"""
+
+RECONCILIATION_FUNNEL_SQL = f"""
+WITH f AS ({_facts_sql()}), p AS ({_pnl_sql()}), fe AS ({_fees_sql()}),
+c AS (SELECT f.order_id, p.coverage IN ('covered', 'zero_cost') AS costed, fe.order_id IS NOT NULL AS has_fees
+      FROM f LEFT JOIN p USING (order_id) LEFT JOIN (SELECT DISTINCT order_id FROM fe) fe USING (order_id)
+      WHERE f.status_std = 'COMPLETED'),
+t AS (SELECT count(*) AS a, count(*) FILTER (WHERE costed) AS b, count(*) FILTER (WHERE has_fees) AS c,
+             count(*) FILTER (WHERE costed AND has_fees) AS d FROM c)
+SELECT 1 AS stage_no, 'all' AS stage, a AS orders FROM t UNION ALL SELECT 2, 'costed', b FROM t
+UNION ALL SELECT 3, 'with_fees', c FROM t UNION ALL SELECT 4, 'both', d FROM t
+"""
+
+LOSS_MAKERS_SQL = f"""
+WITH p AS ({_pnl_sql()}), fe AS ({_fees_sql()}),
+j AS (SELECT p.order_id, fe.settlement, p.cost, p.cost - fe.settlement AS shortfall
+      FROM p JOIN fe USING (order_id) WHERE p.cost IS NOT NULL AND p.cost - fe.settlement > 0)
+SELECT row_number() OVER (ORDER BY shortfall DESC, order_id)::INT AS rank, order_id, settlement, cost, shortfall
+FROM j QUALIFY rank <= 20
+"""

@@ -69,3 +69,18 @@ FOURTH = [
 def test_profit_chain_matches_reference(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), root, sql, rel=1e-6)
+
+
+FIFTH = [
+    (finance.customer_economics, finance.CUSTOMER_ECONOMICS_SQL),
+    (reports.margin_histogram, reports.MARGIN_HISTOGRAM_SQL),
+    (reports.reconciliation_funnel, reports.RECONCILIATION_FUNNEL_SQL),
+    (reports.loss_makers, reports.LOSS_MAKERS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", FIFTH, ids=[c[0].__name__ for c in FIFTH])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_profit_marts_match_reference(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    assert_same(job(spark, root), root, sql, rel=1e-6)
