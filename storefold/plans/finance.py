@@ -431,3 +431,14 @@ SELECT customer_id, count(*) AS active_orders, count(*) FILTER (WHERE costed) AS
        sum(gross_profit) FILTER (WHERE costed) < 0 AS negative_margin
 FROM j GROUP BY customer_id
 """
+
+SERVICE_REVENUE_SQL = f"""
+WITH l AS (SELECT * FROM ({SALES_LEDGER_NORMALIZE_SQL}) WHERE is_service)
+SELECT product_code,
+       coalesce(sum(net_revenue) FILTER (WHERE posting_date >= DATE '2025-01-01' AND posting_date < DATE '2026-01-01'),
+                0)::BIGINT AS ttm_revenue,
+       max(posting_date) AS last_invoice,
+       CASE WHEN max(posting_date) >= DATE '2025-10-01' THEN 'ACTIVE'
+            WHEN max(posting_date) >= DATE '2025-01-01' THEN 'LOW' ELSE 'DISCONTINUED' END AS status
+FROM l GROUP BY product_code
+"""

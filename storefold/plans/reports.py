@@ -369,3 +369,67 @@ j AS (SELECT p.order_id, fe.settlement, p.cost, p.cost - fe.settlement AS shortf
 SELECT row_number() OVER (ORDER BY shortfall DESC, order_id)::INT AS rank, order_id, settlement, cost, shortfall
 FROM j QUALIFY rank <= 20
 """
+
+
+def _lines_sql() -> str:
+    from storefold.plans.orders import ORDER_LINES_FACT_SQL
+
+    return ORDER_LINES_FACT_SQL
+
+
+RECEIVABLES_AGING_SQL = f"""
+WITH f AS ({_facts_sql()}),
+c AS ({__import__('storefold.plans.orders', fromlist=['x']).CUSTOMER_STATE_BUILD_SQL}),
+o AS (SELECT f.*, date_diff('day', f.order_date, DATE '2026-01-01') AS age FROM f LEFT JOIN c USING (customer_id)
+      WHERE f.is_active AND (f.source_id = 16 OR c.group_name IN ('wholesale', 'partner'))
+        AND f.payment_std IN ('UNPAID', 'PARTIALLY_PAID', 'PENDING'))
+SELECT CASE WHEN age <= 7 THEN '0-7' WHEN age <= 14 THEN '8-14' WHEN age <= 30 THEN '15-30' ELSE '31+' END AS bucket,
+       count(*) AS orders, sum(net_revenue + vat_amount - collected)::DECIMAL(18, 2) AS outstanding
+FROM o GROUP BY 1
+"""
+
+PROMOTION_ROI_SQL = f"""
+WITH o AS (SELECT * FROM ({_facts_sql()}) WHERE is_active AND order_date >= DATE '2025-01-01'
+           AND order_date < DATE '2026-01-01'),
+g AS (SELECT source_id, avg(net_revenue::DOUBLE) FILTER (WHERE discount_amount = 0) AS baseline_aov,
+             count(*) FILTER (WHERE discount_amount > 0) AS discounted_orders,
+             coalesce(sum(net_revenue::DOUBLE) FILTER (WHERE discount_amount > 0), 0) AS dnet,
+             coalesce(sum(discount_amount) FILTER (WHERE discount_amount > 0), 0)::DECIMAL(18, 2) AS discount
+      FROM o GROUP BY source_id)
+SELECT source_id, baseline_aov, discounted_orders,
+       CASE WHEN baseline_aov IS NOT NULL THEN dnet - discounted_orders * baseline_aov END AS uplift, discount,
+       CASE WHEN discount <> 0 AND baseline_aov IS NOT NULL
+            THEN (dnet - discounted_orders * baseline_aov - discount::DOUBLE) / discount::DOUBLE END AS roi
+FROM g
+"""
+
+TOP_MOVERS_SQL = f"""
+WITH l AS (SELECT x.*, (timezone('UTC', s.created_at) + INTERVAL 7 HOUR)::DATE AS d
+           FROM ({_lines_sql()}) x JOIN ({__import__('storefold.plans.orders', fromlist=['x']).ORDER_STATE_BUILD_SQL}) s
+           USING (order_id) WHERE x.is_active AND x.line_amount > 0),
+g AS (SELECT sku,
+             coalesce(sum(line_net) FILTER (WHERE d >= DATE '2025-12-02' AND d < DATE '2026-01-01'), 0)::DECIMAL(18, 2)
+                 AS current,
+             coalesce(sum(line_net) FILTER (WHERE d >= DATE '2025-11-02' AND d < DATE '2025-12-02'), 0)::DECIMAL(18, 2)
+                 AS previous
+      FROM l WHERE d >= DATE '2025-11-02' AND d < DATE '2026-01-01' GROUP BY sku)
+SELECT row_number() OVER (ORDER BY current - previous DESC, sku)::INT AS rank, sku, current, previous,
+       (current - previous)::DECIMAL(18, 2) AS growth,
+       CASE WHEN previous <> 0 THEN (current - previous)::DOUBLE / previous::DOUBLE * 100 END AS pct
+FROM g QUALIFY rank <= 10
+"""
+
+RETURN_HOTSPOTS_SQL = f"""
+WITH o AS (SELECT f.order_id, s.order_code FROM ({_facts_sql()}) f
+           JOIN ({__import__('storefold.plans.orders', fromlist=['x']).ORDER_STATE_BUILD_SQL}) s USING (order_id)),
+l AS (SELECT DISTINCT order_id, sku FROM ({_lines_sql()})),
+m AS (SELECT DISTINCT 'SON' || substr(document_code, 4) AS order_code, sku FROM (SELECT DISTINCT * FROM stock_moves)
+      WHERE trans_type = 3 AND import_quantity - export_quantity <> 0 AND starts_with(document_code, 'SRN')),
+r AS (SELECT DISTINCT o.order_id, m.sku FROM m JOIN o USING (order_code)),
+g AS (SELECT l.sku, count(*) AS orders, count(r.order_id) AS returned FROM l LEFT JOIN r USING (order_id, sku)
+      GROUP BY l.sku HAVING count(*) >= 3)
+SELECT sku, orders, returned, returned / orders AS rate,
+       CASE WHEN returned / orders > 0.10 THEN 'INVESTIGATE' WHEN returned / orders > 0.05 THEN 'MONITOR' ELSE 'OK' END
+           AS action
+FROM g
+"""

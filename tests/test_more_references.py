@@ -84,3 +84,19 @@ FIFTH = [
 def test_profit_marts_match_reference(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), root, sql, rel=1e-6)
+
+
+SIXTH = [
+    (reports.receivables_aging, reports.RECEIVABLES_AGING_SQL),
+    (reports.promotion_roi, reports.PROMOTION_ROI_SQL),
+    (reports.top_movers, reports.TOP_MOVERS_SQL),
+    (reports.return_hotspots, reports.RETURN_HOTSPOTS_SQL),
+    (finance.service_revenue, finance.SERVICE_REVENUE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SIXTH, ids=[c[0].__name__ for c in SIXTH])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_sixth_batch_matches_reference(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    assert_same(job(spark, root), root, sql, rel=1e-6)
