@@ -129,3 +129,33 @@ def geography_dimension(spark: SparkSession, root: str) -> DataFrame:
     m = Model(spark, root)
     cust_valid = cdc.split_malformed(m.lake.customer_log)[0]
     return ac.geography(m.order_log_valid, cust_valid)
+
+
+# Reference statements in DuckDB SQL over the raw tables, used to test the jobs above.
+
+GEOGRAPHY_DIMENSION_SQL = """
+WITH o AS (
+    SELECT payload, coalesce(try_cast(json_extract_string(payload, '$.modified_on') AS TIMESTAMPTZ),
+                             try_cast(json_extract_string(payload, '$.created_on') AS TIMESTAMPTZ)) AS seen
+    FROM order_log WHERE ltrim(payload) LIKE '{%' AND json_valid(payload)
+      AND try_cast(json_extract_string(payload, '$.id') AS BIGINT) IS NOT NULL
+), c AS (
+    SELECT payload, coalesce(try_cast(json_extract_string(payload, '$.modified_on') AS TIMESTAMPTZ),
+                             try_cast(json_extract_string(payload, '$.created_on') AS TIMESTAMPTZ)) AS seen,
+           row_number() OVER () AS rid
+    FROM customer_log WHERE ltrim(payload) LIKE '{%' AND json_valid(payload)
+      AND try_cast(json_extract_string(payload, '$.id') AS BIGINT) IS NOT NULL
+), k AS (
+    SELECT 'shipping' AS source, seen, NULL::BIGINT AS rid,
+           nullif(trim(json_extract_string(payload, '$.shipping_address.province')), '') AS province,
+           nullif(trim(json_extract_string(payload, '$.shipping_address.ward')), '') AS ward,
+           nullif(trim(json_extract_string(payload, '$.shipping_address.address1')), '') AS address1
+    FROM o
+    UNION ALL
+    SELECT DISTINCT 'customer', seen, rid, nullif(trim(json_extract_string(a, '$.province')), ''),
+           nullif(trim(json_extract_string(a, '$.ward')), ''), nullif(trim(json_extract_string(a, '$.address1')), '')
+    FROM (SELECT seen, rid, unnest(json_extract(payload, '$.addresses[*]')) AS a FROM c)
+)
+SELECT province, ward, address1, source, max(seen) AS last_seen, count(*) AS seen_rows
+FROM k WHERE province IS NOT NULL OR ward IS NOT NULL OR address1 IS NOT NULL GROUP BY ALL
+"""

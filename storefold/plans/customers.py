@@ -266,3 +266,19 @@ SELECT customer_id, month_end,
        date_trunc('month', first_date) = date_trunc('month', month_end) AS is_new
 FROM r JOIN e ON month_end >= first_date
 """
+
+SKU_AFFINITY_SQL = f"""
+WITH f AS ({_facts_sql()}),
+l AS (SELECT x.*, f.customer_id, f.order_date FROM ({__import__('storefold.plans.orders', fromlist=['x']).ORDER_LINES_FACT_SQL}) x
+      JOIN f USING (order_id) WHERE f.is_active AND f.customer_id IS NOT NULL AND x.line_amount > 0),
+p AS (SELECT customer_id, sku, count(DISTINCT order_id) AS orders, sum(quantity)::DECIMAL(18, 2) AS quantity,
+             max(order_date) AS last_date, sum(line_net)::DECIMAL(18, 2) AS revenue FROM l GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_id
+                                   ORDER BY orders DESC, quantity DESC, last_date DESC, revenue DESC, sku)::INT AS rank
+      FROM p),
+last AS (SELECT customer_id, sku AS last_sku FROM l
+         QUALIFY row_number() OVER (PARTITION BY customer_id
+                                    ORDER BY order_date DESC, quantity DESC, line_net DESC, sku) = 1)
+SELECT customer_id, rank, sku, orders, quantity, last_date, revenue, coalesce(sku = last_sku, false) AS is_last
+FROM r JOIN last USING (customer_id) WHERE rank <= 2
+"""

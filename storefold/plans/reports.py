@@ -433,3 +433,14 @@ SELECT sku, orders, returned, returned / orders AS rate,
            AS action
 FROM g
 """
+
+TARGET_PACING_SQL = f"""
+WITH f AS ({_facts_sql()}),
+a AS (SELECT coalesce(sum(net_revenue), 0)::DECIMAL(18, 2) AS actual FROM f
+      WHERE is_active AND created_at >= TIMESTAMPTZ '2025-11-30 17:00:00+00'
+        AND created_at < TIMESTAMPTZ '2025-12-17 17:00:00+00')
+SELECT DATE '2025-12-01' AS month, 1000000000::DECIMAL(18, 2) AS target, actual, 17 AS elapsed,
+       (actual::DOUBLE / 1000000000) / (17 / 31) AS pace_index, actual::DOUBLE / 17 * 31 AS forecast,
+       (1000000000 - actual::DOUBLE) / 14 AS required_daily
+FROM a
+"""

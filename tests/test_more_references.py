@@ -100,3 +100,23 @@ SIXTH = [
 def test_sixth_batch_matches_reference(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), root, sql, rel=1e-6)
+
+
+SEVENTH = [
+    (orders.order_discount_summary, orders.ORDER_DISCOUNT_SUMMARY_SQL),
+    (customers.sku_affinity, customers.SKU_AFFINITY_SQL),
+    (reports.target_pacing, reports.TARGET_PACING_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SEVENTH, ids=[c[0].__name__ for c in SEVENTH])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_seventh_batch_matches_reference(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    assert_same(job(spark, root), root, sql, rel=1e-6)
+
+
+def test_geography_matches_reference(spark, sf001):
+    from storefold.plans import activation
+
+    assert_same(activation.geography_dimension(spark, sf001), sf001, activation.GEOGRAPHY_DIMENSION_SQL)
