@@ -328,8 +328,10 @@ def match_actuals_to_budget(cash: DataFrame, budget: DataFrame) -> DataFrame:
                     "offset_account").filter(F.col("n") >= 1).select("_aid", "month", "dir", "n",
                                              F.expr("substring(offset_account, 1, n)").alias("account_code"))
     coded = b.filter(F.col("account_code").isNotNull())
+    # Longest matching code wins; two budget rows with that same code go to the first line name.
     by_code = pref.join(F.broadcast(coded), ["month", "dir", "account_code"]).groupBy("_aid").agg(
-        F.max_by(F.struct("cashflow_line", "account_code"), "n").alias("m1"))
+        F.min_by(F.struct("cashflow_line", "account_code"),
+                 F.struct((-F.col("n")).alias("n"), F.col("cashflow_line").alias("l"))).alias("m1"))
     named = b.filter(F.col("account_code").isNull()).select(
         "month", "dir", F.lower("cashflow_line").alias("_line"), "cashflow_line", "account_code")
     by_name = a.join(F.broadcast(named), ["month", "dir"]).filter(F.lower("cash_flow_line") == F.col("_line")) \

@@ -442,3 +442,61 @@ SELECT product_code,
             WHEN max(posting_date) >= DATE '2025-01-01' THEN 'LOW' ELSE 'DISCONTINUED' END AS status
 FROM l GROUP BY product_code
 """
+
+_ACTUAL_MATCHES = f"""
+WITH c AS (SELECT * FROM ({CASH_MOVEMENTS_SQL}) WHERE NOT internal_transfer),
+b AS (SELECT DISTINCT period_month, upper(direction) AS dir, cashflow_line, account_code FROM cash_budget
+      WHERE item_type = 'recurring'),
+a AS (SELECT c.*, date_trunc('month', posting_date)::DATE AS month FROM c),
+coded AS (
+    SELECT a.source_file, a.row_no, arg_min(b.cashflow_line, (-length(b.account_code), b.cashflow_line)) AS line,
+           arg_min(b.account_code, (-length(b.account_code), b.cashflow_line)) AS code
+    FROM a JOIN b ON b.period_month = a.month AND b.dir = a.direction AND b.account_code IS NOT NULL
+     AND starts_with(a.offset_account, b.account_code)
+    GROUP BY a.source_file, a.row_no
+), named AS (
+    SELECT a.source_file, a.row_no, min(b.cashflow_line) AS line
+    FROM a JOIN b ON b.period_month = a.month AND b.dir = a.direction AND b.account_code IS NULL
+     AND lower(a.cash_flow_line) = lower(b.cashflow_line)
+    GROUP BY a.source_file, a.row_no
+)
+SELECT a.*, coalesce(coded.line, named.line) AS b_line,
+       CASE WHEN coded.line IS NOT NULL THEN coded.code END AS b_code
+FROM a LEFT JOIN coded USING (source_file, row_no) LEFT JOIN named USING (source_file, row_no)
+"""
+
+BUDGET_VS_ACTUAL_SQL = f"""
+WITH m AS ({_ACTUAL_MATCHES}),
+act AS (SELECT month, direction AS dir, b_line, b_code, sum(abs(signed_amount))::BIGINT AS actual
+        FROM m WHERE b_line IS NOT NULL GROUP BY ALL),
+b AS (SELECT period_month AS month, cashflow_line, account_code, direction, sum(planned_amount)::BIGINT AS planned
+      FROM (SELECT DISTINCT * FROM cash_budget WHERE item_type = 'recurring') GROUP BY ALL)
+SELECT b.month, b.cashflow_line, b.account_code, b.direction, b.planned, coalesce(act.actual, 0)::BIGINT AS actual,
+       (coalesce(act.actual, 0) - b.planned)::BIGINT AS variance,
+       CASE WHEN b.planned <> 0 THEN coalesce(act.actual, 0) / b.planned END AS attainment
+FROM b LEFT JOIN act ON act.month = b.month AND act.dir = upper(b.direction) AND act.b_line = b.cashflow_line
+ AND act.b_code IS NOT DISTINCT FROM b.account_code
+"""
+
+UNBUDGETED_ACTUALS_SQL = f"""
+WITH m AS ({_ACTUAL_MATCHES})
+SELECT month, direction, offset_account, count(*) AS postings, sum(abs(signed_amount))::BIGINT AS amount
+FROM m WHERE b_line IS NULL GROUP BY ALL
+"""
+
+CASH_FORECAST_SQL = f"""
+WITH bal AS ({ACCOUNT_BALANCES_SQL}),
+o AS (SELECT coalesce(sum(c), 0) AS opening FROM (
+        SELECT account, arg_max(closing, month) AS c FROM bal
+        WHERE (starts_with(account, '111') OR starts_with(account, '112')) AND month < DATE '2025-07-01'
+        GROUP BY account)),
+p AS (SELECT period_month AS month,
+             coalesce(sum(planned_amount) FILTER (WHERE lower(direction) = 'in'), 0) AS planned_in,
+             coalesce(sum(planned_amount) FILTER (WHERE lower(direction) = 'out'), 0) AS planned_out
+      FROM (SELECT DISTINCT * FROM cash_budget) WHERE period_month >= DATE '2025-07-01' GROUP BY 1)
+SELECT month, planned_in::BIGINT AS planned_in, planned_out::BIGINT AS planned_out,
+       (planned_in - planned_out)::BIGINT AS net,
+       (opening + sum(planned_in - planned_out) OVER (ORDER BY month ROWS UNBOUNDED PRECEDING))::BIGINT
+           AS forecast_balance
+FROM p, o
+"""

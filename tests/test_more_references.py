@@ -120,3 +120,17 @@ def test_geography_matches_reference(spark, sf001):
     from storefold.plans import activation
 
     assert_same(activation.geography_dimension(spark, sf001), sf001, activation.GEOGRAPHY_DIMENSION_SQL)
+
+
+BUDGET = [
+    (finance.budget_vs_actual, finance.BUDGET_VS_ACTUAL_SQL),
+    (finance.unbudgeted_actuals, finance.UNBUDGETED_ACTUALS_SQL),
+    (finance.cash_forecast, finance.CASH_FORECAST_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", BUDGET, ids=[c[0].__name__ for c in BUDGET])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_budget_jobs_match_reference(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    assert_same(job(spark, root), root, sql)
