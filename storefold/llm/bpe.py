@@ -33,11 +33,11 @@ _SPLIT = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 # Encoded pieces a worker remembers.
-_REMEMBERED = 500_000
+_REMEMBERED = 250_000
 # Pieces of up to 2 ** _LONGEST bytes are encoded together.
 _LONGEST = 6
 # Letters after which a group of texts is encoded.
-_GROUP_LETTERS = 4_000_000
+_GROUP_LETTERS = 1_000_000
 _NONE = 1 << 62
 
 
