@@ -33,7 +33,7 @@ _SPLIT = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 # Encoded pieces a worker remembers.
-_REMEMBERED = 250_000
+_REMEMBERED = 150_000
 # Pieces of up to 2 ** _LONGEST bytes are encoded together.
 _LONGEST = 6
 # Letters after which a group of texts is encoded.
@@ -222,19 +222,21 @@ def encode(text: Column, path: str) -> Column:
     """The text's token ids as an array of ints; null and empty texts have none."""
 
     @F.arrow_udf("array<int>")
-    def run(texts: pa.Array) -> pa.Array:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = load_tokenizer(path)
-        packed: list[bytes] = []
-        group, letters = [], 0
-        for t in texts:
-            group.append(t.as_py() or "")
-            letters += len(group[-1])
-            if letters > _GROUP_LETTERS:
-                packed += tokenizer.encode(group)
-                group, letters = [], 0
-        packed += tokenizer.encode(group)
-        ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
+        for texts in batches:
+            packed: list[bytes] = []
+            group, letters = [], 0
+            for t in texts:
+                group.append(t.as_py() or "")
+                letters += len(group[-1])
+                if letters > _GROUP_LETTERS:
+                    packed += tokenizer.encode(group)
+                    group, letters = [], 0
+            packed += tokenizer.encode(group)
+            ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
+        tokenizer.clear()  # workers live on after their task
 
     return run(text)
 

@@ -40,7 +40,7 @@ _COMMON_DOCUMENTS, _COMMON_SHARE = 8, 0.05
 # Entries shorter than this must be spelled exactly.
 _FUZZY_LETTERS = 5
 # Words a worker remembers as harmless.
-_REMEMBERED = 250_000
+_REMEMBERED = 150_000
 WINDOW = 12
 QUOTED, MISSPELLED = 0.25, 0.6
 THRESHOLD = 0.3
