@@ -149,8 +149,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: int = PIV
                     yield _best(q[reach], own[reach], x, ids, k)
 
     blocks = _rings(vectors, centres, 1 + total // BLOCK_VECTORS).checkpoint()
-    asked = queries.repartition(1 + queries.count() // BLOCK_QUERIES, "id").mapInPandas(
-        ask, "query_ids binary, queries binary, beat binary").checkpoint()
+    n = queries.count()
+    asked = queries.repartition(1 + n // BLOCK_QUERIES, "id").mapInPandas(
+        ask, "query_ids binary, queries binary, beat binary").checkpoint().coalesce(1 + n // (32 * BLOCK_QUERIES))
     found = blocks.crossJoin(asked).mapInPandas(meet, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
