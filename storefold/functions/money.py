@@ -24,6 +24,16 @@ def round_half_up(col: Column, scale: int, to: str | None = None) -> Column:
     return out.cast(to) if to else out
 
 
+def half_up_ratio(part: Column, whole: Column, scale: int) -> Column:
+    """``part / whole`` rounded half up once, for positive amounts with at most four decimals.
+
+    A decimal division rounds to six places first, which can turn 0.04954999 into 0.0496.
+    """
+    a, b = ((x * F.lit(10_000)).cast("decimal(32,0)") for x in (part, whole))
+    twice = F.call_function("div", a * F.lit(2 * 10**scale) + b, b * F.lit(2))
+    return twice.cast("decimal(28,0)") / F.lit(10**scale)
+
+
 def money_text(text: Column) -> Column:
     """Spreadsheet money text to a whole number.
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storefold.functions.components import connected_components
 from storefold.functions.timez import local_date
 
 FAR_FUTURE = dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
@@ -14,39 +15,25 @@ FAR_FUTURE = dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
 
 # -- identity ---------------------------------------------------------------------------------
 
-def resolve_identities(customers: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """Parties: customers linked transitively by a shared phone or e-mail.
+def resolve_identities(customers: DataFrame) -> DataFrame:
+    """Parties: customers linked transitively by a shared phone or e-mail, however long the chain.
 
-    Connected components by min-label propagation on the bipartite graph of
-    customers and identifiers. A label is (created_at, customer_id), so the
-    smallest label of a component is its survivor. Each round is two
-    aggregations (identifier -> min label, customer -> min label) with map-side
-    partial aggregation, so a hot identifier costs one row per partition.
-    Rounds stop when no label changes; lineage is cut each round with
-    checkpoint() in the shared checkpoint folder.
+    Customers and identifiers are the nodes of one graph, so a phone shared by
+    many customers costs one edge for each. The earliest created customer of a
+    connected component survives; ties go to the smaller id.
     """
-    from storefold.session import checkpoint_dir
-
-    spark = customers.sparkSession
-    checkpoint_dir(spark)
-    c = customers.select("customer_id", F.struct(F.coalesce("created_at", F.lit(FAR_FUTURE)).alias("t"),
-                                                 F.col("customer_id").alias("id")).alias("label"))
-    links = customers.select("customer_id", F.explode(F.array_compact(F.array(
-        F.concat(F.lit("p:"), F.col("phone_norm")), F.concat(F.lit("e:"), F.col("email_norm"))))).alias("ident"))
-    labels = c.checkpoint()
-    for _ in range(max_rounds):
-        ident_label = links.join(labels, "customer_id").groupBy("ident").agg(F.min("label").alias("label"))
-        via = links.join(ident_label, "ident").groupBy("customer_id").agg(F.min("label").alias("via"))
-        nxt = labels.join(via, "customer_id", "left").select(
-            "customer_id", F.least(F.col("label"), F.coalesce(F.col("via"), F.col("label"))).alias("label"),
-            (F.col("via").isNotNull() & (F.col("via") < F.col("label"))).alias("_changed")).checkpoint()
-        changed = nxt.filter("_changed").limit(1).count()
-        labels = nxt.drop("_changed")
-        if not changed:
-            break
-    sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("party_size"))
-    return labels.join(sized, "label").select("customer_id", F.col("label.id").alias("party_id"),
-                                              F.col("party_size").cast("int"))
+    c = customers.select(
+        "customer_id", F.concat(F.lit("c:"), F.col("customer_id").cast("string")).alias("node"),
+        F.struct(F.coalesce("created_at", F.lit(FAR_FUTURE)).alias("t"), F.col("customer_id").alias("id")).alias("label"),
+        F.array_compact(F.array(F.concat(F.lit("p:"), F.col("phone_norm")),
+                                F.concat(F.lit("e:"), F.col("email_norm")))).alias("idents"))
+    parts = connected_components(c.select(F.col("node").alias("a"), F.explode("idents").alias("b")))
+    placed = c.join(parts, "node", "left").select(
+        "customer_id", "label", F.coalesce("component", "node").alias("component"))
+    parties = placed.groupBy("component").agg(F.min("label").alias("label"),
+                                              F.count(F.lit(1)).cast("int").alias("party_size"))
+    return placed.select("customer_id", "component").join(parties, "component").select(
+        "customer_id", F.col("label.id").alias("party_id"), "party_size")
 
 
 def merges(identities: DataFrame) -> DataFrame:

@@ -153,7 +153,8 @@ def refresh_changed_customers(stored: DataFrame, old_state: DataFrame, new_state
 
     Changed orders are winners that are new or differ in load since the
     stored state, plus orders modified within ``lookback_days`` of the
-    stored state's latest change. Both the old and the new customer of a
+    stored state's latest change, plus orders that another one has replaced.
+    Both the old and the new customer of a
     changed order are refreshed. ``recompute`` maps an order state to metrics.
     """
     changed = new_state.select("order_id", "load_id").join(
@@ -161,7 +162,8 @@ def refresh_changed_customers(stored: DataFrame, old_state: DataFrame, new_state
     cut = old_state.agg(F.max("modified_at").alias("_m"))
     recent = new_state.crossJoin(F.broadcast(cut)).filter(
         F.col("modified_at") >= F.col("_m") - F.expr(f"INTERVAL {lookback_days} DAYS")).select("order_id")
-    touched_orders = changed.unionByName(recent).distinct()
+    gone = old_state.select("order_id").join(new_state.select("order_id"), "order_id", "left_anti")
+    touched_orders = changed.unionByName(recent).unionByName(gone).distinct()
     affected = (new_state.join(touched_orders, "order_id", "left_semi").select("customer_id")
                 .unionByName(old_state.join(touched_orders, "order_id", "left_semi").select("customer_id"))
                 .filter(F.col("customer_id").isNotNull()).distinct())
@@ -191,9 +193,12 @@ def reload_ledger_months(spark: SparkSession, batch: DataFrame, path: str, date_
     if Storage(spark).exists(path):
         # Partition values are read back as the text they were written with ("01", not 1).
         existing = spark.read.schema(b.schema).parquet(path)
-        touched = b.select("year", "month").distinct()
         files = b.select("source_file").distinct()
-        carried = existing.join(touched, ["year", "month"], "left_semi").join(files, "source_file", "left_anti")
+        earlier = existing.join(files, "source_file", "left_semi").select("year", "month")
+        touched = b.select("year", "month").union(earlier).distinct().toDF("_y", "_m")
+        # Rows without a date lie in a month of their own, so null months must match.
+        same_month = F.col("year").eqNullSafe(F.col("_y")) & F.col("month").eqNullSafe(F.col("_m"))
+        carried = existing.join(touched, same_month, "left_semi").join(files, "source_file", "left_anti")
         combined = carried.unionByName(b.select(*existing.columns)).checkpoint()
     else:
         combined = b

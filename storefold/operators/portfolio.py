@@ -127,12 +127,14 @@ def product_actions(health: DataFrame, prices: DataFrame) -> DataFrame:
 
 # -- cohorts -------------------------------------------------------------------------------------------
 
-def cohort_retention(entry: DataFrame, facts: DataFrame, customers: DataFrame, min_size: int = 10,
+def cohort_retention(entry: DataFrame, facts: DataFrame, customers: DataFrame, small_below: int = 10,
                      max_offset: int = 24) -> DataFrame:
     """Retention of entry cohorts on eight axes by relative month 0-24 (with the calendar month).
 
     Axes: channel, entry product, basket, value band, region, group, and the
-    composites channel x basket and value band x basket. Work is one
+    composites channel x basket and value band x basket. ``repeat_rate`` is the
+    share of the cohort with two or more active months ever; cohorts under
+    ``small_below`` customers are flagged, not dropped. Work is one
     customer-month activity table exploded over the eight axes.
     """
     prov = customers.select("customer_id", F.coalesce(F.get(F.col("p.addresses"), 0)["province"], F.lit("UNKNOWN"))
@@ -151,15 +153,12 @@ def cohort_retention(entry: DataFrame, facts: DataFrame, customers: DataFrame, m
     j = ce.join(act, "customer_id").withColumn(
         "month_offset", F.months_between("month", "cohort_month").cast("int")).filter(
         F.col("month_offset").between(0, max_offset))
-    w = Window.partitionBy("customer_id", "a").orderBy("month_offset").rowsBetween(Window.unboundedPreceding, 0)
-    j = j.withColumn("_seen", F.count(F.lit(1)).over(w))
     g = j.groupBy(F.col("a.axis").alias("axis"), F.col("a.value").alias("axis_value"), "cohort_month",
                   "month_offset").agg(F.count_distinct("customer_id").alias("active_customers"),
-                                      F.sum("rev").cast(MONEY).alias("revenue"),
-                                      F.count_distinct(F.when(F.col("_seen") >= 2, F.col("customer_id")))
-                                      .alias("_repeaters"))
-    size = ce.groupBy(F.col("a.axis").alias("axis"), F.col("a.value").alias("axis_value"), "cohort_month").agg(
-        F.count(F.lit(1)).alias("cohort_size")).filter(F.col("cohort_size") >= min_size)
+                                      F.sum("rev").cast(MONEY).alias("revenue"))
+    repeaters = act.groupBy("customer_id").count().select("customer_id", (F.col("count") >= 2).alias("_again"))
+    size = ce.join(repeaters, "customer_id", "left").groupBy(F.col("a.axis").alias("axis"), F.col("a.value").alias("axis_value"), "cohort_month").agg(
+        F.count(F.lit(1)).alias("cohort_size"), F.count_if("_again").alias("_repeaters"))
     m0 = g.filter(F.col("month_offset") == 0).select("axis", "axis_value", "cohort_month",
                                                       F.col("revenue").alias("_rev0"))
     out = g.join(size, ["axis", "axis_value", "cohort_month"]).join(m0, ["axis", "axis_value", "cohort_month"], "left")
@@ -169,7 +168,8 @@ def cohort_retention(entry: DataFrame, facts: DataFrame, customers: DataFrame, m
         "active_customers", (F.col("active_customers") / F.col("cohort_size") * 100).alias("retention_pct"),
         "revenue", F.when(F.col("_rev0") > 0, F.col("revenue").cast("double") / F.col("_rev0").cast("double"))
         .alias("revenue_index"),
-        (F.col("_repeaters") / F.col("cohort_size")).alias("repeat_rate"))
+        (F.col("_repeaters") / F.col("cohort_size")).alias("repeat_rate"),
+        (F.col("cohort_size") < small_below).alias("is_small"))
 
 
 # -- channels ----------------------------------------------------------------------------------------
@@ -313,11 +313,10 @@ def worklist(actions: DataFrame, tasks: DataFrame, activities: DataFrame, as_of:
     owner = acts.groupBy(F.col("customer_id").try_cast("bigint").alias("customer_id")).agg(
         F.max_by(F.lower(F.trim("staff_email")), "occurred_at").alias("staff"),
         F.max("occurred_at").alias("last_contact"))
-    wr = Window.partitionBy("action").orderBy("priority", F.desc("value_at_stake"), "customer_id")
-    act_items = actions.join(owner, "customer_id").withColumn("_r", F.row_number().over(wr)).select(
+    act_items = actions.join(owner, "customer_id").select(
         "staff", F.lit("action").alias("item_type"), F.col("action").alias("item"),
         F.col("customer_id").cast("string").alias("subject"),
-        F.least(F.greatest(F.lit(10) - F.col("_r"), F.lit(1)), F.lit(9)).alias("urgency"),
+        F.least(F.greatest(F.lit(10) - F.col("priority"), F.lit(1)), F.lit(9)).alias("urgency"),
         F.lit(None).cast("timestamp").alias("due_at"), "last_contact")
     open_tasks = tasks.filter(F.col("status").isin("todo", "in_progress"))
     last_touch = acts.filter(F.col("task_id").isNotNull()).groupBy("task_id").agg(

@@ -347,7 +347,7 @@ def inventory_health(cv: DataFrame, products: DataFrame, lines: DataFrame, as_of
     a = dt.date.fromisoformat(as_of[:10])
     pl = paid_lines(lines).filter(F.col("order_date") < F.lit(a))
     last_sale = pl.groupBy("variant_id").agg(F.max("order_date").alias("_last"))
-    win = pl.filter(F.col("order_date") >= F.lit(start)).withColumn("m", F.trunc("order_date", "month"))
+    win = pl.filter((F.col("order_date") >= F.lit(start)) & (F.col("order_date") < F.lit(end))).withColumn("m", F.trunc("order_date", "month"))
     monthly = win.groupBy("variant_id", "m").agg(F.sum("quantity").alias("u"), F.count_distinct("order_date").alias("d"))
     latest_m = monthly.groupBy("variant_id").agg(F.max_by(F.struct("u", "d"), "m").alias("w"))
     vel = latest_m.select("variant_id", (F.col("w.u").cast("double") / F.col("w.d")).alias("daily_velocity"),

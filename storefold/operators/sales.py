@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefold.functions.money import MONEY, round_half_up, to_money
+from storefold.functions.money import half_up_ratio, MONEY, round_half_up, to_money
 from storefold.functions.timez import hours_crossed, local_date, local_hour, local_minute_of_day
 
 ACTIVE_EXCLUDED = ("CANCELLED", "DRAFT")
@@ -115,7 +115,7 @@ def order_lines(state: DataFrame, facts: DataFrame) -> DataFrame:
     ratio_den = F.when(F.col("total") == 0, F.lit(1)).otherwise(F.col("total"))
     rate = F.when(
         (disc > 0) & (price > 0) & (qty > 0),
-        round_half_up(disc.cast("decimal(38,10)") / (price * qty).cast("decimal(38,10)"), 4, "decimal(10,4)"),
+        half_up_ratio(disc, price * qty, 4).cast("decimal(10,4)"),
     )
     out = lines.select(
         "order_id",
@@ -163,21 +163,21 @@ SHIPMENT_STATUS = {"received": "DELIVERED", "fulfilled": "SHIPPING", "packed": "
 
 
 def order_fulfillments(valid_log: DataFrame) -> DataFrame:
-    """Latest state of each shipment across every captured order version."""
+    """Each shipment as the order version with the latest ``modified_on`` shows it."""
     from storefold.operators.cdc import load_number
     from storefold.sources.schemas import FULFILLMENT
 
     parsed = valid_log.select(
         F.col("_id").alias("order_id"),
         "load_id",
+        F.get_json_object("payload", "$.modified_on").try_cast("timestamp").alias("version"),
         F.from_json("payload", f"struct<fulfillments: array<{FULFILLMENT}>>").alias("j"),
-    ).select("order_id", "load_id", F.explode("j.fulfillments").alias("f"))
-    mod = F.col("f.modified_on").try_cast("timestamp")
+    ).select("order_id", "load_id", "version", F.explode("j.fulfillments").alias("f"))
     ranked = parsed.select(
         F.col("f.id").try_cast("bigint").alias("fulfillment_id"),
         "order_id",
         "f",
-        F.struct(mod.alias("m"), load_number(F.col("load_id")).alias("l")).alias("_r"),
+        F.struct("version", load_number(F.col("load_id")).alias("l")).alias("_r"),
     ).filter(F.col("fulfillment_id").isNotNull())
     won = ranked.groupBy("fulfillment_id").agg(F.max_by(F.struct("order_id", "f"), "_r").alias("w"))
     status = F.col("w.f.status")
@@ -224,7 +224,7 @@ def discount_items(state: DataFrame) -> DataFrame:
         "order_id", "order_code", F.col("d.source").alias("source"), rate.alias("rate"),
         F.col("d.value").try_cast("double").alias("value"), amount.alias("amount"), reason.alias("reason"),
         discount_type(F.coalesce(reason, F.lit("")), rate).alias("discount_type"),
-    ).filter((F.col("amount") > 0) & ~(blank & (F.col("rate") == 100)))
+    ).filter((F.col("amount") > 0) & ~(blank & F.col("rate").eqNullSafe(100.0)))
 
 
 def order_discount_summary(items: DataFrame) -> DataFrame:

@@ -275,22 +275,23 @@ FROM ends JOIN starts USING (order_id)
 ORDER_FULFILLMENTS_SQL = """
 WITH v AS (
     SELECT payload, try_cast(json_extract_string(payload, '$.id') AS BIGINT) AS order_id,
-           try_cast(trim(load_id) AS DECIMAL(38, 6)) AS load_num
+           try_cast(trim(load_id) AS DECIMAL(38, 6)) AS load_num,
+           try_cast(json_extract_string(payload, '$.modified_on') AS TIMESTAMPTZ) AS version
     FROM order_log
     WHERE ltrim(payload) LIKE '{%' AND json_valid(payload)
       AND try_cast(json_extract_string(payload, '$.id') AS BIGINT) IS NOT NULL
 ), f AS (
-    SELECT order_id, load_num, unnest(json_extract(payload, '$.fulfillments[*]')) AS x FROM v
+    SELECT order_id, load_num, version, unnest(json_extract(payload, '$.fulfillments[*]')) AS x FROM v
 ), t AS (
     SELECT try_cast(json_extract_string(x, '$.id') AS BIGINT) AS fulfillment_id, order_id,
            json_extract_string(x, '$.carrier') AS carrier, json_extract_string(x, '$.status') AS st,
            try_cast(json_extract_string(x, '$.shipped_on') AS TIMESTAMPTZ) AS shipped_at,
            try_cast(json_extract_string(x, '$.modified_on') AS TIMESTAMPTZ) AS modified,
-           try_cast(json_extract_string(x, '$.cod_amount') AS DECIMAL(18, 2)) AS cod_amount, load_num
+           try_cast(json_extract_string(x, '$.cod_amount') AS DECIMAL(18, 2)) AS cod_amount, load_num, version
     FROM f
 ), w AS (
     SELECT * FROM t WHERE fulfillment_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY fulfillment_id ORDER BY modified DESC NULLS LAST, load_num DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY fulfillment_id ORDER BY version DESC NULLS LAST, load_num DESC) = 1
 )
 SELECT fulfillment_id, order_id, carrier,
        CASE st WHEN 'received' THEN 'DELIVERED' WHEN 'fulfilled' THEN 'SHIPPING' WHEN 'packed' THEN 'PACKED'

@@ -20,9 +20,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=4, app="storefold-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir"):
         path = tempfile.mkdtemp(prefix="storefold-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", path)
         session.sparkContext.setCheckpointDir(path)
     yield session
 
