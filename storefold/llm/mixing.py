@@ -21,7 +21,7 @@ from storefold.llm.text import fresh, words
 from storefold.session import checkpoint_dir
 
 # Documents a range holds on average.
-RANGE_DOCS = 20_000
+RANGE_DOCS = 2_000
 
 
 def share_out(sizes: Sequence[int], weights: Sequence[float], total: float, cap: float) -> list[float]:
