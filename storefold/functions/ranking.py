@@ -63,6 +63,27 @@ def global_rank(
     )
 
 
+def running_total(df: DataFrame, value: str, tiebreak: list[Column]) -> DataFrame:
+    """Add ``_running``, the sum of ``value`` from the largest row down to this one, and ``_total``."""
+    b = df.filter(F.col(value).isNotNull()).withColumn("_bucket", _bucket_of(F.col(value), descending=True))
+    # One row for each range of values, at most a few thousand.
+    upto = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    sums = b.groupBy("_bucket").agg(F.sum(value).alias("_s")).select(
+        "_bucket", (F.sum("_s").over(upto) - F.col("_s")).alias("_before"), F.sum("_s").over(Window.partitionBy()).alias("_total"))
+    w = Window.partitionBy("_bucket").orderBy(F.col(value).desc(), *tiebreak).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        b.withColumn("_inside", F.sum(value).over(w)).join(F.broadcast(sums), "_bucket")
+        .withColumn("_running", F.col("_before") + F.col("_inside")).drop("_bucket", "_before", "_inside")
+    )
+
+
+def ntile_col(tiles: int) -> Column:
+    """The tile of each row, 1 to ``tiles``, larger tiles first as in SQL; use after :func:`global_rank`."""
+    size, larger = F.floor(F.col("_n") / tiles), F.col("_n") % tiles
+    past = F.col("_pos") - larger * (size + 1)
+    return F.when(past <= 0, F.ceil(F.col("_pos") / (size + 1))).otherwise(larger + F.ceil(past / size)).cast("int")
+
+
 def percent_rank_col() -> Column:
     """(rank - 1) / (n - 1), 0 for a group of one; use after :func:`global_rank`."""
     return F.when(F.col("_n") <= 1, F.lit(0.0)).otherwise(

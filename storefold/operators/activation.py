@@ -184,31 +184,23 @@ def lookup_keys(order_state: DataFrame, valid_log: DataFrame, customers: DataFra
     def code(c: Column) -> Column:
         return F.lower(F.trim(c))
 
-    o = order_state.select("order_id", "order_code")
-    ful = valid_log.select(F.col("_id").alias("order_id"), F.from_json(
+    def entries(df: DataFrame, kind: str, entity: str, *keys: tuple[str, int, Column]) -> DataFrame:
+        found = F.explode(F.array(*[
+            F.struct(F.lit(mt).alias("mt"), norm.alias("norm"), F.lit(priority).alias("priority")) for mt, priority, norm in keys]))
+        return df.select(found.alias("k"), F.col(entity).alias("entity_id")).select(
+            "k.mt", "k.norm", F.lit(kind).alias("kind"), "k.priority", "entity_id")
+
+    shipments = valid_log.select(F.col("_id").alias("order_id"), F.from_json(
         "payload", f"struct<fulfillments: array<{FULFILLMENT}>>").alias("j")).select(
-        "order_id", F.explode("j.fulfillments.code").alias("fcode"))
-    c = customers.select("customer_id", "customer_code", F.col("p.phone_number").alias("phone"),
-                         F.col("p.email").alias("email"))
-    parts = [
-        o.select(F.lit("code").alias("mt"), code(F.col("order_code")).alias("norm"), F.lit("order").alias("kind"),
-                 F.lit(1).alias("priority"), F.col("order_id").alias("entity_id")),
-        o.select(F.lit("id").alias("mt"), F.col("order_id").cast("string").alias("norm"), F.lit("order").alias("kind"),
-                 F.lit(2).alias("priority"), F.col("order_id").alias("entity_id")),
-        ful.select(F.lit("code").alias("mt"), code(F.col("fcode")).alias("norm"), F.lit("order").alias("kind"),
-                   F.lit(3).alias("priority"), F.col("order_id").alias("entity_id")),
-        c.select(F.lit("id").alias("mt"), F.col("customer_id").cast("string").alias("norm"),
-                 F.lit("customer").alias("kind"), F.lit(4).alias("priority"), F.col("customer_id").alias("entity_id")),
-        c.select(F.lit("code").alias("mt"), code(F.col("customer_code")).alias("norm"), F.lit("customer").alias("kind"),
-                 F.lit(5).alias("priority"), F.col("customer_id").alias("entity_id")),
-        c.select(F.lit("digits").alias("mt"), _digits(F.col("phone")).alias("norm"), F.lit("customer").alias("kind"),
-                 F.lit(6).alias("priority"), F.col("customer_id").alias("entity_id")),
-        c.select(F.lit("code").alias("mt"), code(F.col("email")).alias("norm"), F.lit("customer").alias("kind"),
-                 F.lit(7).alias("priority"), F.col("customer_id").alias("entity_id")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        "order_id", F.explode("j.fulfillments.code").alias("code"))
+    out = (
+        entries(order_state, "order", "order_id", ("code", 1, code(F.col("order_code"))),
+                ("id", 2, F.col("order_id").cast("string")))
+        .unionByName(entries(shipments, "order", "order_id", ("code", 3, code(F.col("code")))))
+        .unionByName(entries(customers, "customer", "customer_id", ("id", 4, F.col("customer_id").cast("string")),
+                             ("code", 5, code(F.col("customer_code"))), ("digits", 6, _digits(F.col("p.phone_number"))),
+                             ("code", 7, code(F.col("p.email")))))
+    )
     return out.filter(F.col("norm").isNotNull() & (F.col("norm") != "")).distinct()
 
 

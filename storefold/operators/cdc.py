@@ -3,9 +3,8 @@
 The ranking used everywhere: latest payload ``modified_on`` (NULL or
 unparseable last), then ingest channel (webhook, history log, batch),
 then the larger load id read as a number. It is expressed as an orderable
-struct so ``max_by`` picks the winner in a hash aggregate with map-side
-partial aggregation: no sort of the whole log, and a hot key costs one
-row per partition before the shuffle.
+struct so ``max_by`` picks the winner in one aggregate, without ranking all
+versions of an entity in a window.
 """
 
 from __future__ import annotations

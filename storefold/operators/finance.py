@@ -451,15 +451,9 @@ def budget_month_merge(stored: DataFrame, new: DataFrame, as_of: str = "2025-01-
     return old.unionByName(nw)
 
 
-def unpivot_budget(grid: DataFrame, id_cols: list[str], month_cols: list[str]) -> DataFrame:
-    """Month columns of a budget sheet become rows; each value must be a whole number."""
-    long = grid.unpivot(id_cols, month_cols, "period_month", "planned_text")
-    amount = F.regexp_replace(F.trim("planned_text"), "[,.]", "")
-    return long.select(
-        *id_cols, F.to_date("period_month").alias("period_month"),
-        F.when(amount.rlike(r"^-?[0-9]+$"), amount.cast("bigint")).alias("planned_amount"),
-        (F.col("planned_text").isNotNull() & ~amount.rlike(r"^-?[0-9]+$")).alias("invalid"),
-    )
+def broken_amounts(sheet: DataFrame) -> DataFrame:
+    """Rows of a budget sheet whose planned amount is given but not a whole number."""
+    return sheet.filter(~F.trim(F.col("planned_amount").cast("string")).rlike(r"^-?[0-9]+$"))
 
 
 def service_revenue(ledger_lines: DataFrame, as_of: str = "2026-01-01") -> DataFrame:

@@ -126,7 +126,3 @@ def latest_settlement(settlements: DataFrame) -> DataFrame:
     rank = F.struct(F.col("payout_date"), F.col("source_file"))
     keep = settlements.columns
     return settlements.groupBy("order_code").agg(F.max_by(F.struct(*keep), rank).alias("w")).select("w.*")
-
-
-def money_issue(col: str) -> Column:
-    return F.when(~money_text_ok(F.col(col)), F.struct(F.lit(col).alias("column"), F.lit("bad_money").alias("problem")))

@@ -50,42 +50,33 @@ def in_window(ts: Column, start: dt.datetime, end: dt.datetime) -> Column:
 
 
 def metric_totals(facts: DataFrame, as_of: str = "2025-12-18T12:00:00") -> DataFrame:
-    """Standard sales and customer metrics over the named report windows."""
+    """Standard sales and customer metrics over the named report windows.
+
+    Orders are summed per customer and window first; a customer is then new or
+    returning by the first order of all, so one scan and no join suffice.
+    """
     wins = report_windows(as_of)
-    act = facts.filter("is_active")
-    first = act.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.min("created_at").alias("first_at"))
-    o = act.join(first, "customer_id", "left")
-    aggs = []
+    sums = {"net": "net_revenue", "gross": "gross_revenue", "disc": "discount_amount"}
+    per_customer = [F.min("created_at").alias("first_at")]
+    totals = []
     for name, (s, e) in wins.items():
         w = in_window(F.col("created_at"), s, e)
-        aggs += [
-            F.sum(F.when(w, F.col("net_revenue"))).alias(f"{name}__net"),
-            F.sum(F.when(w, F.col("gross_revenue"))).alias(f"{name}__gross"),
-            F.sum(F.when(w, F.col("discount_amount"))).alias(f"{name}__disc"),
-            F.count(F.when(w, 1)).alias(f"{name}__orders"),
-            F.count_distinct(F.when(w & in_window(F.col("first_at"), s, e), F.col("customer_id"))).alias(f"{name}__new"),
-            F.count_distinct(F.when(w & (F.col("first_at") < F.lit(utc_instant(s))), F.col("customer_id")))
-            .alias(f"{name}__ret"),
-        ]
-    wide = o.agg(*aggs)
-    rows = None
-    for name in wins:
-        r = wide.select(
+        bought = F.col("customer_id").isNotNull() & (F.col(f"{name}__orders") > 0)
+        per_customer += [F.sum(F.when(w, F.col(c))).alias(f"{name}__{m}") for m, c in sums.items()]
+        per_customer.append(F.count(F.when(w, 1)).alias(f"{name}__orders"))
+        totals.append(F.struct(
             F.lit(name).alias("window"),
-            F.coalesce(F.col(f"{name}__net"), F.lit(0)).cast(MONEY).alias("net_sales"),
-            F.coalesce(F.col(f"{name}__gross"), F.lit(0)).cast(MONEY).alias("gross_sales"),
-            F.coalesce(F.col(f"{name}__disc"), F.lit(0)).cast(MONEY).alias("discount"),
-            F.col(f"{name}__orders").alias("orders"),
-            F.when(F.col(f"{name}__orders") > 0, F.col(f"{name}__net").cast("double") / F.col(f"{name}__orders"))
-            .alias("aov"),
-            F.when(F.coalesce(F.col(f"{name}__gross"), F.lit(0)) != 0,
-                   F.col(f"{name}__disc").cast("double") / F.col(f"{name}__gross").cast("double")).alias("discount_rate"),
-            F.col(f"{name}__new").alias("new_customers"),
-            F.col(f"{name}__ret").alias("returning_customers"),
-        )
-        rows = r if rows is None else rows.unionByName(r)
-    return rows
+            *[F.coalesce(F.sum(f"{name}__{m}"), F.lit(0)).cast(MONEY).alias(m) for m in sums],
+            F.coalesce(F.sum(f"{name}__orders"), F.lit(0)).alias("orders"),
+            F.count_if(bought & in_window(F.col("first_at"), s, e)).alias("new"),
+            F.count_if(bought & (F.col("first_at") < F.lit(utc_instant(s)))).alias("ret"),
+        ))
+    wide = facts.filter("is_active").groupBy("customer_id").agg(*per_customer).agg(F.array(*totals).alias("t"))
+    return wide.select(F.explode("t").alias("t")).select("t.*").select(
+        "window", F.col("net").alias("net_sales"), F.col("gross").alias("gross_sales"), F.col("disc").alias("discount"),
+        "orders", F.when(F.col("orders") > 0, F.col("net").cast("double") / F.col("orders")).alias("aov"),
+        F.when(F.col("gross") != 0, F.col("disc").cast("double") / F.col("gross").cast("double")).alias("discount_rate"),
+        F.col("new").alias("new_customers"), F.col("ret").alias("returning_customers"))
 
 
 def metric_breakdown(facts: DataFrame, start: str = "2025-01-01", end: str = "2026-01-01") -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefold.functions.money import MONEY
+from storefold.functions.ranking import global_rank, ntile_col
 from storefold.functions.timez import local_date
 
 
@@ -67,8 +69,8 @@ def product_health(monthly: DataFrame, econ: DataFrame, trend: DataFrame, abc: D
                    as_of: str = "2026-01-01") -> DataFrame:
     """Portfolio role from velocity and margin quintiles, lifecycle stage and stock-out risk.
 
-    The quintiles rank one row per SKU; the SKU list is bounded by the
-    catalogue, so the ranking window is small.
+    Quintiles are taken over SKUs with a known margin; one without sales in
+    the last 90 days has velocity 0.
     """
     a = dt.date.fromisoformat(as_of[:10])
     latest = econ.groupBy("sku").agg(F.max_by(F.struct("realized_margin_pct", "has_margin_data", "month"), "month")
@@ -84,9 +86,9 @@ def product_health(monthly: DataFrame, econ: DataFrame, trend: DataFrame, abc: D
     base = latest.join(vel, "sku", "left").join(life, "sku", "left").join(trend.select("sku", "trend"), "sku", "left") \
         .join(abc.select("sku", "abc_class"), "sku", "left").join(inv, "sku", "full")
     scored = base.filter(F.col("e.has_margin_data"))
-    wv = Window.orderBy(F.asc_nulls_last("velocity_90d"), "sku")
-    wm = Window.orderBy(F.asc_nulls_last("e.realized_margin_pct"), "sku")
-    scores = scored.select("sku", F.ntile(5).over(wv).alias("vel_score"), F.ntile(5).over(wm).alias("margin_score"))
+    scores = scored.select("sku", F.coalesce("velocity_90d", F.lit(0.0)).alias("v"), F.col("e.realized_margin_pct").alias("m"))
+    scores = global_rank(scores, "v", tiebreak=[F.col("sku")]).select("sku", "m", ntile_col(5).alias("vel_score"))
+    scores = global_rank(scores, "m", tiebreak=[F.col("sku")]).select("sku", "vel_score", ntile_col(5).alias("margin_score"))
     j = base.join(scores, "sku", "left")
     v, mg = F.col("vel_score"), F.col("margin_score")
     health = (F.when(~F.coalesce(F.col("e.has_margin_data"), F.lit(False)), F.lit(None).cast("string"))
@@ -107,7 +109,8 @@ def product_health(monthly: DataFrame, econ: DataFrame, trend: DataFrame, abc: D
 
 def product_actions(health: DataFrame, prices: DataFrame) -> DataFrame:
     """First matching action per product with a priority and the value at stake."""
-    h = health.join(prices.select("sku", "retail_price"), "sku", "left")
+    # Variants can share a SKU; the dearest one stands for it.
+    h = health.join(prices.groupBy("sku").agg(F.max("retail_price").alias("retail_price")), "sku", "left")
     price = F.coalesce(F.col("retail_price").cast("double"), F.lit(0.0))
     restock_value = F.coalesce(F.col("daily_velocity"), F.lit(0.0)) * 7 * price
     action = (F.when(F.col("oos_risk") & (F.col("health_class").isin("STAR", "WORKHORSE") | (F.col("abc_class") == "A")),
@@ -373,9 +376,9 @@ SURPLUS_POLICY = [
 def surplus_allocation(cash: DataFrame, budget: DataFrame, policy=None) -> DataFrame:
     """Split each month's net cash inflow over buckets by an effective-dated priority waterfall.
 
-    Each rule takes from what is left after the rules before it: fill to a
-    monthly target, a fixed amount, a percentage of the remainder, the
-    month's planned reserve contribution, and finally the remainder.
+    Each rule takes from what is left after the rules before it: the gap that
+    earlier months left to a target, a fixed amount, a percentage of the
+    remainder, the month's planned reserve contribution, and finally the remainder.
     """
     spark = cash.sparkSession
     rules = spark.createDataFrame(policy or SURPLUS_POLICY, "priority int, bucket string, rule_type string, "
@@ -391,18 +394,22 @@ def surplus_allocation(cash: DataFrame, budget: DataFrame, policy=None) -> DataF
         & (F.col("effective_to").isNull() | (F.col("month") <= F.col("effective_to"))))
     per_month = r.groupBy("month", "surplus", "plan").agg(
         F.array_sort(F.collect_list(F.struct("priority", "bucket", "rule_type", "value"))).alias("rules"))
-    init = F.struct(F.greatest(F.col("surplus"), F.lit(0.0)).alias("left"),
-                    F.array().cast("array<struct<bucket:string,amount:double,left:double>>").alias("out"))
-
-    def step(acc, rule):
-        left = acc["left"]
-        amount = (F.when(rule["rule_type"].isin("fill_to_target", "fixed"), F.least(left, rule["value"].cast("double")))
-                  .when(rule["rule_type"] == "pct_remaining", left * rule["value"] / 100.0)
-                  .when(rule["rule_type"] == "from_plan", F.least(left, F.col("plan")))
-                  .otherwise(left))
-        return F.struct((left - amount).alias("left"), F.array_append(acc["out"], F.struct(
-            rule["bucket"].alias("bucket"), amount.alias("amount"), (left - amount).alias("left"))).alias("out"))
-
-    alloc = per_month.select("month", "surplus", F.aggregate("rules", init, step).alias("a"))
-    return alloc.select("month", "surplus", F.explode("a.out").alias("x")).select(
-        "month", "surplus", "x.bucket", F.col("x.amount").alias("allocated"), F.col("x.left").alias("remaining"))
+
+    def waterfall(months: pd.DataFrame) -> pd.DataFrame:
+        filled: dict[str, float] = {}
+        out = []
+        for m in months.sort_values("month").itertuples():
+            left = max(m.surplus, 0.0)
+            for rule in m.rules:
+                bucket, kind, value = rule["bucket"], rule["rule_type"], float(rule["value"])
+                wish = {"fill_to_target": value - filled.get(bucket, 0.0), "fixed": value,
+                        "pct_remaining": left * value / 100.0, "from_plan": m.plan}.get(kind, left)
+                amount = min(left, max(wish, 0.0))
+                left -= amount
+                filled[bucket] = filled.get(bucket, 0.0) + amount
+                out.append((m.month, m.surplus, bucket, amount, left))
+        return pd.DataFrame(out, columns=["month", "surplus", "bucket", "allocated", "remaining"])
+
+    # One row a month: the whole calendar is a small group.
+    return per_month.groupBy().applyInPandas(
+        waterfall, "month date, surplus double, bucket string, allocated double, remaining double")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from storefold.functions.joins import interval_join
 from storefold.functions.money import MONEY
+from storefold.functions.ranking import running_total
 from storefold.functions.timez import local_date
 from storefold.sources.schemas import PRODUCT_PAYLOAD
 
@@ -307,10 +308,8 @@ def gift_profile(lines: DataFrame) -> DataFrame:
 
 def abc_classes(monthly: DataFrame) -> DataFrame:
     rev = monthly.groupBy("sku").agg(F.sum("revenue").cast(MONEY).alias("revenue")).filter(F.col("revenue") > 0)
-    w = Window.orderBy(F.desc("revenue"), F.asc("sku")).rowsBetween(Window.unboundedPreceding, 0)
-    tot = rev.agg(F.sum("revenue").alias("_t"))
-    r = rev.crossJoin(F.broadcast(tot)).withColumn("cum_share", F.sum("revenue").over(w).cast("double")
-                                                   / F.col("_t").cast("double"))
+    r = running_total(rev, "revenue", [F.asc("sku")]).withColumn(
+        "cum_share", F.col("_running").cast("double") / F.col("_total").cast("double"))
     return r.select("sku", "revenue", "cum_share",
                     F.when(F.col("cum_share") <= 0.80, "A").when(F.col("cum_share") <= 0.95, "B").otherwise("C")
                     .alias("abc_class"))

@@ -9,6 +9,7 @@ rule product, and the work grows only with the subject tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import json
 from dataclasses import dataclass, field
@@ -16,6 +17,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storefold.functions.ranking import global_rank
+
 OPERATORS = ("eq", "in", "not_in", "between", "like", "contains", "starts_with", "regex", "is_null", "has")
 UNKNOWN = "UNKNOWN"
 UNMAPPED = "UNMAPPED"
@@ -141,32 +144,39 @@ def condition(feature: Column, kind: str, op: str, value: str | None, value_to:
     raise ValueError(f"unknown operator {op}")
 
 
+def matches(rules: list[Rule], features: dict[str, str]) -> Column:
+    """The rules a subject fulfils, best first: an array of ``(rule_id, label, n_cond)``."""
+    entries = []
+    for r in rules:
+        ok = F.lit(True)
+        for c in r.conditions:
+            ok = ok & condition(F.col(c["feature"]), features[c["feature"]], c["op"], c["value"], c["value_to"])
+        hit = F.struct(F.lit(r.rule_id).alias("rule_id"), F.lit(r.label).alias("label"), F.lit(len(r.conditions)).alias("n_cond"))
+        entries.append(F.when(ok, hit))
+    return F.array_compact(F.array(*entries)) if entries else F.array().cast(
+        "array<struct<rule_id:string,label:string,n_cond:int>>")
+
+
+def _label(unknown: Column, hits: Column) -> Column:
+    return F.when(unknown, F.lit(UNKNOWN)).otherwise(F.coalesce(F.get(hits, F.lit(0))["label"], F.lit(UNMAPPED)))
+
+
 def label_entities(subjects: DataFrame, domain: str, key: Column, features: dict[str, str], required: str,
                    rules: list[Rule]) -> DataFrame:
-    """First matching rule per subject; NULL required feature is UNKNOWN, no match UNMAPPED."""
+    """First matching rule per subject, with the version hash of the rule set.
+
+    A null required feature is UNKNOWN, no match UNMAPPED.
+    """
     validate_rules(rules, {domain: features})
-    version = ruleset_version(rules)
-    entries = []
-    for i, r in enumerate(rules):
-        res = F.lit(True)
-        for c in r.conditions:
-            res = res & condition(F.col(c["feature"]), features[c["feature"]], c["op"], c["value"], c["value_to"])
-        entries.append(F.struct(F.lit(i).alias("i"), F.lit(r.rule_id).alias("rule_id"), F.lit(r.label).alias("label"),
-                                F.lit(len(r.conditions)).alias("n_cond"), res.alias("ok")))
-    results = F.array(*entries) if entries else F.array().cast(
-        "array<struct<i:int,rule_id:string,label:string,n_cond:int,ok:boolean>>")
-    hits = F.filter(results, lambda e: F.coalesce(e["ok"], F.lit(False)))
     s = subjects.select(key.cast("string").alias("subject_key"), F.col(required).isNull().alias("_unknown"),
-                        hits.alias("_hits"))
+                        matches(rules, features).alias("_hits"))
     first = F.get(F.col("_hits"), 0)
-    label = (F.when(F.col("_unknown"), F.lit(UNKNOWN)).when(F.size("_hits") == 0, F.lit(UNMAPPED))
-             .otherwise(first["label"]))
     return s.select(
-        F.lit(domain).alias("domain"), "subject_key",
-        label.alias("label", metadata={"ruleset_version": version}),
+        F.lit(domain).alias("domain"), "subject_key", _label(F.col("_unknown"), F.col("_hits")).alias("label"),
         F.when(~F.col("_unknown"), first["rule_id"]).alias("rule_id"),
         F.when(F.col("_unknown"), F.lit(0)).otherwise(F.size("_hits")).cast("int").alias("n_hits"),
         F.when(~F.col("_unknown"), first["n_cond"] == 0).alias("default_rule"),
+        F.lit(ruleset_version(rules)).alias("ruleset_version"),
     )
 
 
@@ -183,26 +193,29 @@ def label_audit(labels: DataFrame, label_map: dict[tuple[str, str], str]) -> Dat
     return a.groupBy("domain", "label", "label_std").agg(F.count(F.lit(1)).alias("subjects"))
 
 
-def label_parity(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Null-safe diff of two labelings; a subject on one side only differs."""
-    x = a.select("domain", "subject_key", F.col("label").alias("label_a"), F.lit(True).alias("_a"))
-    y = b.select("domain", "subject_key", F.col("label").alias("label_b"), F.lit(True).alias("_b"))
-    j = x.join(y, ["domain", "subject_key"], "full")
-    differs = F.col("_a").isNull() | F.col("_b").isNull() | ~F.col("label_a").eqNullSafe(F.col("label_b"))
-    return j.filter(differs).select("domain", "subject_key", "label_a", "label_b")
+def label_parity(subjects: DataFrame, domain: str, key: Column, features: dict[str, str], required: str,
+                 rules_a: list[Rule], rules_b: list[Rule]) -> DataFrame:
+    """Subjects that two rule sets label differently; both are evaluated in one pass."""
+    validate_rules([*rules_a, *rules_b], {domain: features})
+    unknown = F.col(required).isNull()
+    return subjects.select(
+        F.lit(domain).alias("domain"), key.cast("string").alias("subject_key"),
+        _label(unknown, matches(rules_a, features)).alias("label_a"),
+        _label(unknown, matches(rules_b, features)).alias("label_b")).filter("label_a != label_b")
+
 
+def parity_day(diffs: DataFrame, versions: int, day: dt.date) -> DataFrame:
+    """One row for a day: passed when no subject differs and each domain has one rule-set version.
 
-def parity_day(diffs: DataFrame, versions: list[str], day) -> DataFrame:
-    """One pass/fail row for a day: pass when there are no diffs and one rule-set version."""
-    n = diffs.agg(F.count(F.lit(1)).alias("diffs"))
-    return n.select(F.lit(day).cast("date").alias("day"), "diffs", F.lit(len(set(versions))).alias("versions"),
-                    ((F.col("diffs") == 0) & (F.lit(len(set(versions))) == 1)).alias("passed"))
+    ``versions`` is the largest number of rule-set versions that a domain has.
+    """
+    return diffs.agg(F.count(F.lit(1)).alias("diffs")).select(
+        F.lit(day).alias("day"), "diffs", F.lit(versions).alias("versions"),
+        ((F.col("diffs") == 0) & F.lit(versions == 1)).alias("passed"))
 
 
 def unmapped_survey(order_labels: DataFrame, order_features: DataFrame, facts: DataFrame) -> DataFrame:
     """Raw order feature values left unmapped, unknown or caught only by a default rule, by revenue."""
-    from pyspark.sql import Window
-
     l = order_labels.filter(F.col("label").isin(UNMAPPED, UNKNOWN) | F.coalesce(F.col("default_rule"), F.lit(False)))
     f = order_features.select(
         F.col("order_id").cast("string").alias("subject_key"),
@@ -214,6 +227,5 @@ def unmapped_survey(order_labels: DataFrame, order_features: DataFrame, facts: D
     j = l.join(f, "subject_key").join(rev, "subject_key", "left")
     g = j.groupBy("raw").agg(F.count(F.lit(1)).alias("subjects"),
                              F.coalesce(F.sum("net_revenue"), F.lit(0)).cast("decimal(18,2)").alias("revenue"))
-    # One row per distinct raw value: bounded by the variety of feature values.
-    w = Window.orderBy(F.desc("revenue"), F.asc("raw"))
-    return g.withColumn("rank", F.row_number().over(w).cast("int"))
+    return global_rank(g, "revenue", descending=True, tiebreak=[F.asc("raw")]).select(
+        *g.columns, F.col("_pos").cast("int").alias("rank"))

@@ -101,10 +101,17 @@ ORDER_FACT_COLUMNS = [
 ]
 
 
-def order_lines(state: DataFrame, facts: DataFrame) -> DataFrame:
-    """Line items of the winning order versions with gift flag, discount rate and net share."""
+def order_lines(state: DataFrame) -> DataFrame:
+    """Line items of the winning order versions with gift flag, discount rate and net share.
+
+    What lines need of their order is carried through the explode, so no join follows.
+    """
+    status_std = _map(F.col("status"), ORDER_STATUS, "OPEN")
+    of_order = ["is_active", "customer_id", "source_id", "order_date", "created_at", "status_std"]
     lines = state.select(
-        "order_id", "total", "total_tax", F.explode(F.col("p.order_line_items")).alias("li")
+        "order_id", "total", "total_tax", "customer_id", "source_id", "created_at",
+        status_std.alias("status_std"), (~status_std.isin(*ACTIVE_EXCLUDED)).alias("is_active"),
+        local_date(F.col("created_at")).alias("order_date"), F.explode(F.col("p.order_line_items")).alias("li"),
     )
     qty = to_money(F.col("li.quantity"))
     price = to_money(F.col("li.price"))
@@ -117,7 +124,7 @@ def order_lines(state: DataFrame, facts: DataFrame) -> DataFrame:
         (disc > 0) & (price > 0) & (qty > 0),
         half_up_ratio(disc, price * qty, 4).cast("decimal(10,4)"),
     )
-    out = lines.select(
+    return lines.select(
         "order_id",
         F.col("li.id").try_cast("bigint").alias("line_id"),
         F.col("li.variant_id").try_cast("bigint").alias("variant_id"),
@@ -133,9 +140,8 @@ def order_lines(state: DataFrame, facts: DataFrame) -> DataFrame:
             amount.cast("decimal(38,10)") * ratio_num.cast("decimal(38,10)") / ratio_den.cast("decimal(38,10)"),
             2, MONEY,
         ).alias("line_net"),
+        *of_order,
     )
-    f = facts.select("order_id", "is_active", "customer_id", "source_id", "order_date", "created_at", "status_std")
-    return out.join(f, "order_id", "left")
 
 
 ORDER_LINE_COLUMNS = [

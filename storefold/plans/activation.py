@@ -56,7 +56,7 @@ def campaign_overlap(spark: SparkSession, root: str, as_of: str = AS_OF) -> Data
 
 def campaign_conversions(spark: SparkSession, root: str, start: str = "2025-10-01") -> DataFrame:
     """Targets converted by their earliest active order on or after the campaign start."""
-    m = Model(spark, root)
+    m = Model(spark, root, reuse=True)
     targets = ac.route_campaigns(campaign_context(m), CAMPAIGNS).select("customer_id", "campaign")
     return ac.campaign_conversions(targets, m.order_facts, dt.date.fromisoformat(start))
 
@@ -64,7 +64,7 @@ def campaign_conversions(spark: SparkSession, root: str, start: str = "2025-10-0
 def segment_refresh(spark: SparkSession, root: str, manual: tuple[int, ...] = (1000000000000,),
                     as_of: str = AS_OF) -> DataFrame:
     """At-risk gold and VIP customers 31-90 days since their last order, plus manual members."""
-    m = Model(spark, root)
+    m = Model(spark, root, reuse=True)
     seg = m.customer_segments(as_of)
     rfm = m.customer_rfm(as_of)
     rule = seg.join(rfm.select("customer_id", "recency_days"), "customer_id").filter(
@@ -113,7 +113,7 @@ def staff_weekly(spark: SparkSession, root: str) -> DataFrame:
 
 def replenishment_actions(spark: SparkSession, root: str, as_of: str = AS_OF, lead: int = 7) -> DataFrame:
     """Gift conversion, follow-up or reorder actions per customer and product."""
-    return ac.replenishment_actions(Model(spark, root).supply_depletion, as_of, lead)
+    return ac.replenishment_actions(Model(spark, root, reuse=True).supply_depletion, as_of, lead)
 
 
 def action_episodes(spark: SparkSession, root: str, previous: str = "2025-12-01", current: str = AS_OF) -> DataFrame:

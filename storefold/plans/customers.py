@@ -27,19 +27,19 @@ def customer_segments(spark: SparkSession, root: str, as_of: str = AS_OF) -> Dat
 
 def customer_tiers(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Outreach tier from purchase history, recency, contactability and value."""
-    m = Model(spark, root)
+    m = Model(spark, root, reuse=True)
     return cu.customer_tiers(m.customer_state, m.customer_rfm(as_of), m.customer_segments(as_of))
 
 
 def customer_benchmarks(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Percentile standing of retail repeat buyers, overall and within value group."""
-    m = Model(spark, root)
+    m = Model(spark, root, reuse=True)
     return cu.customer_benchmarks(m.customer_rfm(as_of), m.customer_segments(as_of), m.customer_state, m.order_facts)
 
 
 def entry_attributes(spark: SparkSession, root: str) -> DataFrame:
     """Month, channel, top product, basket size and value band of each customer's first order."""
-    m = Model(spark, root)
+    m = Model(spark, root, reuse=True)
     return cu.entry_attributes(m.order_facts, m.order_lines, m.customer_state)
 
 
@@ -65,13 +65,13 @@ def customer_growth(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataF
 
 def value_distribution(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Top-quintile revenue concentration and purchase-cycle statistics per value segment."""
-    m = Model(spark, root)
+    m = Model(spark, root, reuse=True)
     return cu.value_distribution(m.customer_rfm(as_of), m.purchase_cycle, m.customer_segments(as_of))
 
 
 def customer_preferences(spark: SparkSession, root: str) -> DataFrame:
     """Most-used channel, first-order channel, dominant brand and cash-on-delivery preference."""
-    m = Model(spark, root)
+    m = Model(spark, root, reuse=True)
     return cu.customer_preferences(m.order_facts, m.order_lines, m.product_dimension, m.order_payments)
 
 

@@ -25,8 +25,16 @@ def ledger_footer_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def settlement_normalize(spark: SparkSession, root: str) -> DataFrame:
-    """Marketplace settlement reports cleaned to one row per report and settled order."""
-    return Model(spark, root).settlements
+    """Marketplace settlement reports cleaned to one row per report and settled order.
+
+    Published beside it: the SKU rows with their order's payout date
+    (``settlement_sku_rows``) and the money cells that do not parse (``settlement_bad_money``).
+    """
+    rows = Model(spark, root).lake.settlement_rows
+    publish(spark, "settlement_sku_rows", lg.settlement_sku_rows(rows))
+    publish(spark, "settlement_bad_money", lg.settlement_orders(rows).select(
+        "source_file", "order_code", "row_no", F.explode("bad_money").alias("column")))
+    return lg.settlement_normalize(rows)
 
 
 def cogs_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +74,7 @@ def overhead_allocation(spark: SparkSession, root: str, as_of: str = OVERHEAD_AS
     Closed-month allocations must add up to their pools within one unit;
     the job stops otherwise.
     """
-    m = Model(spark, root)
+    m = Model(spark, root, reuse=True)
     alloc = m.overhead_allocation(as_of)
     checks = fi.closure_checks(m.order_facts, m.overhead_pools, alloc, as_of)
     require_none(checks.filter("NOT closed"), "overhead allocations do not close")
@@ -75,18 +83,18 @@ def overhead_allocation(spark: SparkSession, root: str, as_of: str = OVERHEAD_AS
 
 def closure_checks(spark: SparkSession, root: str, as_of: str = OVERHEAD_AS_OF) -> DataFrame:
     """Closed-month overhead allocations against their pools, within one unit."""
-    m = Model(spark, root)
+    m = Model(spark, root, reuse=True)
     return fi.closure_checks(m.order_facts, m.overhead_pools, m.overhead_allocation(as_of), as_of)
 
 
 def order_pnl(spark: SparkSession, root: str, as_of: str = OVERHEAD_AS_OF) -> DataFrame:
     """Order profit and loss: gross, channel and fully loaded profit."""
-    return Model(spark, root).order_pnl(as_of).select(*fi.ORDER_PNL_COLUMNS)
+    return Model(spark, root, reuse=True).order_pnl(as_of).select(*fi.ORDER_PNL_COLUMNS)
 
 
 def cost_ledger(spark: SparkSession, root: str, as_of: str = OVERHEAD_AS_OF) -> DataFrame:
     """Positive costs by order and cost type."""
-    m = Model(spark, root)
+    m = Model(spark, root, reuse=True)
     return fi.cost_ledger(m.order_pnl(as_of), m.order_facts, m.order_state, m.settlement_orders)
 
 
@@ -97,7 +105,7 @@ def customer_economics(spark: SparkSession, root: str, as_of: str = OVERHEAD_AS_
 
 def return_allocation(spark: SparkSession, root: str) -> DataFrame:
     """Marketplace refunds spread over the order's paid SKUs by revenue share."""
-    m = Model(spark, root)
+    m = Model(spark, root, reuse=True)
     return fi.return_allocation(m.marketplace_fees, m.order_facts, m.order_lines)
 
 
@@ -155,10 +163,13 @@ def budget_month_merge(spark: SparkSession, root: str, as_of: str = "2025-01-01"
                        uplift: int = 1_000_000) -> DataFrame:
     """Merge a new budget sheet into the stored budget: only current and later months change.
 
+    The job stops when an amount of the new sheet is not a whole number.
+
     The new sheet here is the stored budget with every planned amount raised by ``uplift``.
     """
     stored = Model(spark, root).lake.cash_budget
     new = stored.withColumn("planned_amount", F.col("planned_amount") + F.lit(uplift))
+    require_none(fi.broken_amounts(new), "budget amounts that are not whole numbers")
     return fi.budget_month_merge(stored, new, as_of)
 
 

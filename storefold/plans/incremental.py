@@ -59,13 +59,13 @@ def mart_publish(spark: SparkSession, root: str, versions: int = 4, keep: int =
     log = Model(spark, root).lake.order_log.withColumn("_load", cdc.load_number(F.col("load_id")))
     n = log.count()
     table = VersionedTable(spark, scratch_dir(spark, "mart-orders"))
-    cols = ["order_id", "status", "total", "modified_at", "load_id"]
+    cols = cdc.ORDER_STATE_COLUMNS
     for k in range(1, versions + 1):
         upto = value_at_rank(log, "_load", math.ceil(k * n / versions))
         part = log.filter(F.col("_load") <= F.lit(upto)).drop("_load")
         table.publish(cdc.order_state(part).select(*cols), version=k, keep=keep)
     table.start_unfinished(cdc.order_state(log.drop("_load")).select(*cols), versions + 1)
-    return table.read()
+    return table.read().select("order_id", "status", "total", "modified_at", "load_id")
 
 
 def ledger_month_reload(spark: SparkSession, root: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefold.operators import rules as rl
 from storefold.plans.model import Model
+from storefold.plans.publishing import append_log, publish
 
 # Feature name -> kind, per domain; the first-listed required feature decides UNKNOWN.
 FEATURES = {
@@ -52,8 +55,11 @@ def labels(m: Model, layers: tuple[str, ...] = ("tenant", "default"), domains=("
 
 
 def rule_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Labels of products, customers and orders from the layered rule table."""
-    return labels(Model(spark, root)).drop("default_rule")
+    """Labels of products, customers and orders from the layered rule table.
+
+    Published as ``rule_labels`` together with the version hash of each domain's rule set.
+    """
+    return publish(spark, "rule_labels", labels(Model(spark, root)).drop("default_rule")).drop("ruleset_version")
 
 
 def label_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -61,28 +67,27 @@ def label_audit(spark: SparkSession, root: str) -> DataFrame:
     return rl.label_audit(labels(Model(spark, root)), LABEL_MAP)
 
 
-def label_parity(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+def label_parity(spark: SparkSession, root: str, day: str = "2026-01-01") -> DataFrame:
     """Labels from the full rule table against the default layer alone.
 
     A pass or fail row for the day is appended to the parity log: pass when
-    there are no diffs and one rule-set version was used.
+    no label differs and each domain's two rule sets are the same version.
     """
-    import datetime as dt
-
-    from storefold.plans.publishing import append_log
-
     m = Model(spark, root)
-    a, b = labels(m), labels(m, layers=("default",))
-    diffs = rl.label_parity(a, b)
-    version = a.schema["label"].metadata.get("ruleset_version")
-    append_log(spark, "label_parity_daily",
-               rl.parity_day(diffs, [version] if version else [], dt.date.fromisoformat(day) if day else dt.date.today()))
+    diffs, versions = None, 1
+    for domain, (df, key) in subjects(m).items():
+        full, default = (rl.load_rules(m.lake.label_rules, domain, layers) for layers in (("tenant", "default"), ("default",)))
+        versions = max(versions, len({rl.ruleset_version(full), rl.ruleset_version(default)}))
+        part = rl.label_parity(df, domain, F.col(key), FEATURES[domain], REQUIRED[domain], full, default)
+        diffs = part if diffs is None else diffs.unionByName(part)
+    diffs = publish(spark, "label_parity", diffs)
+    append_log(spark, "label_parity_daily", rl.parity_day(diffs, versions, dt.date.fromisoformat(day)))
     return diffs
 
 
 def unmapped_survey(spark: SparkSession, root: str) -> DataFrame:
     """Order feature values left unmapped, unknown or caught by a default rule, ranked by revenue."""
-    m = Model(spark, root)
+    m = Model(spark, root, reuse=True)
     order_labels = labels(m, domains=("order",))
     feats = m.order_state.select("order_id", F.col("source_id").cast("string").alias("source_id"),
                                  F.col("p.tags").alias("tags"))

@@ -1,12 +1,11 @@
 """The canonical model of one lake, derived lazily and memoised per job.
 
-Each job builds one :class:`Model` and asks it for the layers it needs;
-every layer is built once per job. Catalyst only shares a subtree between
-branches when both branches prune it the same way, so by default
-(``materialize=True``) the parsed order, customer and catalogue layers are
-written once to the shared checkpoint folder (``checkpoint()``), every
-branch reads that copy, and a lost executor recomputes from it rather than
-from the raw logs.
+Each job builds one :class:`Model` and asks it for the layers it needs. By
+default a layer is only a plan: Catalyst prunes it down to the columns the job
+reads, back to the scan of the raw log. A job that reads the same layer in
+several branches asks for ``reuse=True``; the flat order facts, order lines and
+the like are then written once as Parquet to the shared checkpoint folder, and
+every branch reads its own columns from there. Parsed payloads are never written.
 """
 
 from __future__ import annotations
@@ -16,24 +15,24 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from storefold.operators import cdc, customers, finance, ledger, products, sales
+from storefold.operators.publish import scratch_dir
 from storefold.sources.lake import Lake
 
 
 class Model:
-    def __init__(self, spark: SparkSession, root: str, materialize: bool = True):
+    def __init__(self, spark: SparkSession, root: str, reuse: bool = False):
         self.spark = spark
         self.root = root
         self.lake = Lake(spark, root)
-        self.materialize = materialize
+        self.reuse = reuse
 
-    def shared(self, df: DataFrame) -> DataFrame:
-        """A layer several branches read: written once to the checkpoint folder when materialising."""
-        if not self.materialize:
+    def shared(self, df: DataFrame, name: str) -> DataFrame:
+        """A flat layer: written once when the job reads it in several branches, else just its plan."""
+        if not self.reuse:
             return df
-        from storefold.session import checkpoint_dir
-
-        checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+        path = scratch_dir(self.spark, name)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     # -- change capture --------------------------------------------------
     @cached_property
@@ -42,20 +41,20 @@ class Model:
 
     @cached_property
     def order_state(self) -> DataFrame:
-        return self.shared(cdc.order_state(self.lake.order_log))
+        return cdc.order_state(self.lake.order_log)
 
     @cached_property
     def customer_state(self) -> DataFrame:
-        return self.shared(cdc.customer_state(self.lake.customer_log))
+        return cdc.customer_state(self.lake.customer_log)
 
     # -- sales -------------------------------------------------------------
     @cached_property
     def order_facts(self) -> DataFrame:
-        return sales.order_facts(self.order_state)
+        return self.shared(sales.order_facts(self.order_state), "order-facts")
 
     @cached_property
     def order_lines(self) -> DataFrame:
-        return sales.order_lines(self.order_state, self.order_facts)
+        return self.shared(sales.order_lines(self.order_state), "order-lines")
 
     @cached_property
     def active_orders(self) -> DataFrame:
@@ -75,7 +74,10 @@ class Model:
 
     # -- customers -----------------------------------------------------------
     def customer_rfm(self, as_of: str = "2026-01-01") -> DataFrame:
-        return customers.customer_rfm(self.order_facts, as_of)
+        made = self.__dict__.setdefault("_rfm", {})
+        if as_of not in made:
+            made[as_of] = self.shared(customers.customer_rfm(self.order_facts, as_of), "customer-rfm")
+        return made[as_of]
 
     @cached_property
     def purchase_cycle(self) -> DataFrame:
@@ -87,7 +89,7 @@ class Model:
     # -- catalogue and stock ---------------------------------------------------
     @cached_property
     def capture_variants(self) -> DataFrame:
-        return self.shared(products.capture_variants(self.lake.product_snapshots))
+        return self.shared(products.capture_variants(self.lake.product_snapshots), "variants")
 
     @cached_property
     def product_dimension(self) -> DataFrame:
@@ -100,7 +102,8 @@ class Model:
     def sku_monthly(self, as_of: str = "2026-01-01") -> DataFrame:
         cache = self.__dict__.setdefault("_sku_monthly", {})
         if as_of not in cache:
-            cache[as_of] = self.shared(products.sku_monthly(self.order_lines, self.stock_movements, as_of))
+            cache[as_of] = self.shared(
+                products.sku_monthly(self.order_lines, self.stock_movements, as_of), "sku-monthly")
         return cache[as_of]
 
     @cached_property
@@ -141,7 +144,11 @@ class Model:
         return finance.overhead_pools(self.postings)
 
     def overhead_allocation(self, as_of: str = "2025-12-15") -> DataFrame:
-        return finance.overhead_allocation(self.order_facts, self.overhead_pools, as_of)
+        made = self.__dict__.setdefault("_overhead", {})
+        if as_of not in made:
+            made[as_of] = self.shared(
+                finance.overhead_allocation(self.order_facts, self.overhead_pools, as_of), "overhead")
+        return made[as_of]
 
     def order_pnl(self, as_of: str = "2025-12-15") -> DataFrame:
         return finance.order_pnl(self.order_facts, self.cogs_reconciliation, self.marketplace_fees,

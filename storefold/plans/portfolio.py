@@ -19,7 +19,7 @@ def _econ(m: Model, as_of: str) -> DataFrame:
 
 def sku_economics(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """SKU by month cost of goods, realised and return-adjusted margin, cost variance and outliers."""
-    return _econ(Model(spark, root), as_of)
+    return _econ(Model(spark, root, reuse=True), as_of)
 
 
 def _health(m: Model, as_of: str) -> DataFrame:
@@ -31,18 +31,18 @@ def _health(m: Model, as_of: str) -> DataFrame:
 
 def product_health(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Portfolio roles from velocity and margin quintiles, lifecycle stage and stock-out risk."""
-    return _health(Model(spark, root), as_of)
+    return _health(Model(spark, root, reuse=True), as_of)
 
 
 def product_actions(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Restock, clear, review-margin, promote or delist actions per product."""
-    m = Model(spark, root)
+    m = Model(spark, root, reuse=True)
     return pf.product_actions(_health(m, as_of), m.product_dimension.filter("in_catalog"))
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Retention of entry cohorts on eight axes by relative and calendar month."""
-    m = Model(spark, root)
+    m = Model(spark, root, reuse=True)
     entry = cu.entry_attributes(m.order_facts, m.order_lines, m.customer_state)
     return pf.cohort_retention(entry, m.order_facts, m.customer_state)
 
@@ -54,20 +54,20 @@ def channel_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_roas(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Revenue and gross profit per unit of marketing spend by channel, against the previous period."""
-    m = Model(spark, root)
+    m = Model(spark, root, reuse=True)
     return pf.channel_roas(m.order_facts, m.order_pnl(), m.postings, as_of)
 
 
 def customer_actions(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Daily action queue for retail buyers."""
-    m = Model(spark, root)
+    m = Model(spark, root, reuse=True)
     return pf.customer_actions(m.customer_state, m.customer_rfm(as_of), m.customer_segments(as_of),
                                m.purchase_cycle, m.lake.crm_activities, as_of)
 
 
 def deadstock_targets(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Past buyers of slow-moving SKUs targeted for clearance, with a hash holdout."""
-    m = Model(spark, root)
+    m = Model(spark, root, reuse=True)
     inv = pr.inventory_health(m.capture_variants, m.product_dimension, m.order_lines, as_of)
     tiers = cu.customer_tiers(m.customer_state, m.customer_rfm(as_of), m.customer_segments(as_of))
     return pf.deadstock_targets(inv, m.order_lines, tiers)
@@ -75,7 +75,7 @@ def deadstock_targets(spark: SparkSession, root: str, as_of: str = AS_OF) -> Dat
 
 def worklist_ranking(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Each staff member's open actions and tasks ranked into urgency bands."""
-    m = Model(spark, root)
+    m = Model(spark, root, reuse=True)
     actions = pf.customer_actions(m.customer_state, m.customer_rfm(as_of), m.customer_segments(as_of),
                                   m.purchase_cycle, m.lake.crm_activities, as_of)
     return pf.worklist(actions, current_tasks(m.lake.crm_tasks), m.lake.crm_activities, as_of)

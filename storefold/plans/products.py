@@ -39,7 +39,8 @@ def price_intervals(spark: SparkSession, root: str) -> DataFrame:
     from storefold.operators.quality import interval_overlaps
     from storefold.plans.publishing import require_none
 
-    iv = pr.price_intervals(Model(spark, root).capture_variants)
+    m = Model(spark, root, reuse=True)
+    iv = m.shared(pr.price_intervals(m.capture_variants), "price-intervals")
     require_none(interval_overlaps(iv), "price intervals overlap or have several current rows")
     return iv
 
@@ -61,7 +62,7 @@ def inventory_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def inventory_health(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Stock on hand, days of supply, slow and dead flags and capital at risk per variant."""
-    m = Model(spark, root)
+    m = Model(spark, root, reuse=True)
     return pr.inventory_health(m.capture_variants, m.product_dimension, m.order_lines, as_of)
 
 
@@ -97,7 +98,7 @@ def sku_aliases(spark: SparkSession, root: str) -> DataFrame:
 
 def supply_depletion(spark: SparkSession, root: str) -> DataFrame:
     """When each customer's stacked supply of a product runs out."""
-    return Model(spark, root).supply_depletion
+    return Model(spark, root, reuse=True).supply_depletion
 
 
 def price_as_of_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -45,7 +45,7 @@ def promotion_roi(spark: SparkSession, root: str) -> DataFrame:
 
 def discount_abuse(spark: SparkSession, root: str) -> DataFrame:
     """Heavy-discount customers, over-shared codes and staff-customer pairs with deep discounts."""
-    m = Model(spark, root)
+    m = Model(spark, root, reuse=True)
     return mt.discount_abuse(m.order_facts, m.discount_items)
 
 
@@ -72,7 +72,7 @@ def top_movers(spark: SparkSession, root: str, as_of: str = DAY_AS_OF) -> DataFr
 
 def loss_makers(spark: SparkSession, root: str) -> DataFrame:
     """The twenty marketplace orders settled furthest below their cost of goods."""
-    m = Model(spark, root)
+    m = Model(spark, root, reuse=True)
     return mt.loss_makers(m.order_pnl(), m.marketplace_fees)
 
 
@@ -83,7 +83,7 @@ def margin_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def reconciliation_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Completed orders: all, costed, with marketplace fees, with both."""
-    m = Model(spark, root)
+    m = Model(spark, root, reuse=True)
     return mt.reconciliation_funnel(m.order_facts, m.order_pnl(), m.marketplace_fees)
 
 
@@ -141,7 +141,7 @@ def sales_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def promotion_lift(spark: SparkSession, root: str, as_of: str = DAY_AS_OF) -> DataFrame:
     """Unit change by product type for promoted and unpromoted lines."""
-    m = Model(spark, root)
+    m = Model(spark, root, reuse=True)
     return mt.promotion_lift(m.order_lines, m.product_dimension, as_of)
 
 

@@ -196,7 +196,7 @@ def test_line_net_when_total_is_zero_and_vat_missing(spark):
          "load_id": "1"},
     ])
     st = cdc.order_state(log)
-    got = {r["order_id"]: float(r["line_net"]) for r in sales.order_lines(st, sales.order_facts(st)).collect()}
+    got = {r["order_id"]: float(r["line_net"]) for r in sales.order_lines(st).collect()}
     assert got == {1: 100.0, 2: 100.0}
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql.types import ArrayType, StructType
 
 from storefold.operators import cdc, customers, finance, products, sales
 from storefold.operators import metrics as mt
+from storefold.plans import reports
 from storefold.plans.model import Model
 
 
@@ -14,7 +16,7 @@ def physical(df) -> str:
 
 
 def _model(spark, root) -> Model:
-    return Model(spark, root, materialize=False)
+    return Model(spark, root)
 
 
 CORE = {
@@ -55,7 +57,13 @@ def test_order_winner_is_an_aggregate_on_one_exchange(spark, tiny):
     assert plan.count("Exchange") == 1
 
 
-def test_shared_layers_are_materialised_once(spark, tiny):
-    m = Model(spark, tiny)
-    assert m.order_state is m.order_state
-    assert "FileScan" not in physical(m.order_state)
+def test_a_report_reads_the_log_directly_and_writes_no_copy_of_it(spark, tiny):
+    plan = physical(reports.weekday_hour_heatmap(spark, tiny))
+    assert "order_log" in plan and "ExistingRDD" not in plan
+
+
+def test_reused_layers_are_written_once_and_flat(spark, tiny):
+    m = Model(spark, tiny, reuse=True)
+    assert m.order_lines is m.order_lines
+    assert "order-lines" in physical(m.order_lines) and "order_log" not in physical(m.order_lines)
+    assert not any(isinstance(f.dataType, (ArrayType, StructType)) for f in m.order_lines.schema.fields)
