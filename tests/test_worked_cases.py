@@ -95,7 +95,7 @@ def test_metric_totals_tell_new_from_returning_customers(spark):
        "discount_amount long, is_active boolean")
     rows = {r.window: r for r in metrics.metric_totals(facts, "2025-12-18T12:00:00").collect()}
     assert set(rows) == set(metrics.report_windows("2025-12-18T12:00:00"))
-    r = rows["yesterday"]
+    r = rows["wtd"]
     assert (r.net_sales, r.gross_sales, r.orders, r.aov, r.new_customers, r.returning_customers) == (400, 440, 4, 100, 1, 1)
     assert r.discount_rate == pytest.approx(40 / 440)
     empty = metrics.metric_totals(facts.limit(0), "2025-12-18T12:00:00").collect()
