@@ -122,14 +122,15 @@ def _token(*parts: str) -> int:
 
 
 def deduce_templates(pages: DataFrame, host: str, html: str) -> DataFrame:
-    """``(host, constant, main)``: hashes of the host's constant texts, and the path of its article element or null.
+    """``(host, constant, main)``: hashes of the host's constant texts by template group, the widest group first, and
+    the path of its article element or null.
 
     Hosts with neither are left out.
     """
 
     def observe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            seen: dict = defaultdict(lambda: [0, 0, 0, ""])
+            seen: dict = defaultdict(lambda: [0, 0, 0, "", 1 << 63, 0])
             for name, body in zip(frame["host"], frame["html"]):
                 page = parse_page(body)
                 this = _token(body)
@@ -138,6 +139,7 @@ def deduce_templates(pages: DataFrame, host: str, html: str) -> DataFrame:
                     row = seen[name, token]
                     row[0] += 1
                     row[1] += xxhash.xxh32_intdigest(f"{this} {n}")
+                    row[4], row[5] = min(row[4], this), max(row[5], this)
                 for path in page.elements:
                     seen[name, _token(path)][3] = path
                 for path, text, _, skipped in page.blocks:
@@ -145,14 +147,16 @@ def deduce_templates(pages: DataFrame, host: str, html: str) -> DataFrame:
                         seen[name, _token(path)][2] += len(text)
                         path = path.rpartition(">")[0]
             yield pd.DataFrame([(h, t, *row) for (h, t), row in seen.items()],
-                               columns=["host", "token", "pages", "vector", "chars", "path"])
+                               columns=["host", "token", "pages", "vector", "chars", "path", "least", "most"])
 
     tokens = (
         pages.select(F.col(host).alias("host"), F.col(html).alias("html")).filter("html is not null")
-        .mapInPandas(observe, "host string, token long, pages long, vector long, chars long, path string")
+        .mapInPandas(observe, "host string, token long, pages long, vector long, chars long, path string, least long, most long")
         .groupBy("host", "token").agg(F.sum("pages").alias("pages"), F.sum("vector").alias("vector"),
-                                      F.sum("chars").alias("chars"), F.max("path").alias("path"))
-        .filter(F.col("pages") >= MIN_PAGES)
+                                      F.sum("chars").alias("chars"), F.max("path").alias("path"),
+                                      F.min("least").alias("least"), F.max("most").alias("most"))
+        # What only copies of one page have is that page's text and no template.
+        .filter((F.col("pages") >= MIN_PAGES) & (F.col("least") < F.col("most")))
     )
     # A frequent vector shared by several tokens is a template group; the widest one frames the host's pages.
     groups = tokens.groupBy("host", "pages", "vector").agg(
@@ -160,22 +164,28 @@ def deduce_templates(pages: DataFrame, host: str, html: str) -> DataFrame:
         F.collect_set(F.when(F.col("path") == "", F.col("token"))).alias("constant"),
         F.collect_list(F.when(F.col("path") != "", F.struct(F.length("path").alias("depth"), "path", "chars"))).alias("places"),
     ).filter(F.col("size") >= MIN_GROUP)
-    frame = groups.groupBy("host").agg(F.max_by(F.struct("constant", "places", "all_chars"), "pages").alias("g"))
+    rank = F.struct("pages", "size", "vector")
+    frame = groups.groupBy("host").agg(
+        F.max_by(F.struct("places", "all_chars"), rank).alias("g"),
+        F.sort_array(F.collect_list(F.when(F.size("constant") > 0, F.struct(*(F.col(c) for c in ("pages", "size", "vector")), "constant"))),
+                     asc=False)["constant"].alias("constant"))
     places = F.filter("g.places", lambda p: p["chars"] >= MAIN_SHARE * F.col("g.all_chars"))
-    return frame.select("host", F.col("g.constant").alias("constant"), F.array_max(places)["path"].alias("main")).filter(
+    return frame.select("host", "constant", F.array_max(places)["path"].alias("main")).filter(
         "size(constant) > 0 or main is not null")
 
 
-def main_text(html: str, constant: frozenset, main: str | None) -> str:
+def main_text(html: str, constant: list[frozenset], main: str | None) -> str:
     """The page's article: slots of the article element, else of the host's main place, else of the whole page."""
     blocks = [b for b in parse_page(html).blocks if not b[3]]
     inside = [b for b in blocks if b[2]]
     if not inside and main:
         inside = [b for b in blocks if b[0] == main or b[0].startswith(f"{main}>")]
     blocks = inside or blocks
-    slots = [b for b in blocks if _token(b[0], b[1]) not in constant]
-    # Where all pages are copies, nothing changes and nothing can be told to be template.
-    return "\n".join(b[1] for b in slots or blocks)
+    slots = [(_token(b[0], b[1]), b[1]) for b in blocks]
+    for group in constant:
+        # A group nests in the slots of the wider ones; one that fills them all is the text itself.
+        slots = [s for s in slots if s[0] not in group] or slots
+    return "\n".join(text for _, text in slots)
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -194,7 +204,7 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
     @F.pandas_udf("string")
     def run(bodies: pd.Series, constants: pd.Series, mains: pd.Series) -> pd.Series:
         return pd.Series([
-            main_text(b, frozenset(() if c is None else c), m) if b else "" for b, c, m in zip(bodies, constants, mains)
+            main_text(b, [] if c is None else [frozenset(g) for g in c], m) if b else "" for b, c, m in zip(bodies, constants, mains)
         ], dtype="object")
 
     return (
