@@ -51,29 +51,42 @@ _FURNITURE = re.compile(
     r"|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|search|share|sharing"
     r"|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])"
 )
+# Names of parts that hold articles of others.
+_READERS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|related|replies)(?=$|[\s_-])")
+# Elements that a head may hold; any other ends it.
+_IN_HEAD = {"base", "link", "meta", "title", "style", "script", "noscript", "template"}
 
 
 class PageParser(HTMLParser):
-    """Splits a page into text blocks ``(path, text, in the article element, furniture)``."""
+    """Splits a page into text blocks ``(path, text, in the article element, furniture)``.
+
+    Forms and elements named like furniture may wrap the whole page. Where the
+    article stands in such wrappers, or all text does, they are no furniture.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, str, bool, bool]] = []
         self.elements: Counter = Counter()
-        # Open elements: tag, path, skipped, in the article.
-        self._open: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+        # Open elements: tag, path, skipped, in the article, possible wrappers around it.
+        self._open: list[tuple[str, str, bool, bool, tuple[int, ...]]] = [("", "", False, False, ())]
+        self._wrapped: list[tuple[int, ...]] = []
         self._text: list[str] = []
+        self._count = 0
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            _, path, skipped, inside = self._open[-1]
+            _, path, skipped, inside, wrappers = self._open[-1]
             self.blocks.append((path, text, inside, skipped))
+            self._wrapped.append(wrappers)
         self._text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
             self._end_block()
+        if self._open[-1][0] == "head" and tag not in _IN_HEAD:
+            self._open.pop()
         if tag in _VOID:
             return
         if tag in _INLINE:
@@ -84,14 +97,19 @@ class PageParser(HTMLParser):
                 return  # inline elements neither end a block nor name a place
         if tag in ("p", "li", "dt", "dd", "option") and self._open[-1][0] == tag:
             self._open.pop()
-        _, path, skipped, inside = self._open[-1]
+        _, path, skipped, inside, wrappers = self._open[-1]
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
         path = f"{path}>{tag}.{names}" if names else f"{path}>{tag}"
         self.elements[path] += 1
+        self._count += 1
         inside = inside or tag in ("article", "main")
         header = tag == "header" and not inside
-        skipped = skipped or tag in _SKIPPED or header or (tag not in ("html", "body") and bool(_FURNITURE.search(names)))
-        self._open.append((tag, path, skipped, inside))
+        named = tag not in ("html", "body") and bool(_FURNITURE.search(names))
+        if not inside and (tag == "form" or (named and tag not in _SKIPPED)) and not header and not _READERS.search(names):
+            wrappers = (*wrappers, self._count)
+        else:
+            skipped = skipped or tag in _SKIPPED or header or named
+        self._open.append((tag, path, skipped, inside, wrappers))
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self._open) - 1, 0, -1):
@@ -103,11 +121,27 @@ class PageParser(HTMLParser):
             self._end_block()
 
     def handle_data(self, data: str) -> None:
+        if self._open[-1][0] == "head" and data.strip():
+            self._end_block()
+            self._open.pop()
         self._text.append(data)
 
     def close(self) -> None:
         super().close()
         self._end_block()
+        size: Counter = Counter()
+        articles = set()
+        for (_, text, inside, skipped), wrappers in zip(self.blocks, self._wrapped):
+            if not skipped:
+                size[wrappers] += len(text)
+                if inside:
+                    articles.add(wrappers)
+        free = size.pop((), 0)
+        lifted: set[int] = set()
+        around = [w for w in size if w in articles or not free]
+        if around and size[most := max(around, key=lambda w: (w in articles, size[w]))] > free:
+            lifted = set(most)
+        self.blocks = [(*b[:3], b[3] or not lifted.issuperset(w)) for b, w in zip(self.blocks, self._wrapped)]
 
 
 def parse_page(html: str) -> PageParser:
