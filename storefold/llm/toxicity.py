@@ -37,8 +37,6 @@ _MIN_LIFT = 20.0
 _MAX_ENTRIES = 5_000
 # An entry this common among toxic documents is kept whatever else they hold.
 _COMMON_DOCUMENTS, _COMMON_SHARE = 8, 0.05
-# Entries shorter than this must be spelled exactly.
-_FUZZY_LETTERS = 5
 # Words a worker remembers as harmless.
 _REMEMBERED = 150_000
 WINDOW = 12
@@ -57,7 +55,10 @@ _REPORTING = {
 
 @dataclass(frozen=True)
 class Entry:
-    """A lexicon entry: ``stem`` fits every word that begins with it; ``weight`` is the log of its lift."""
+    """A lexicon entry: ``stem`` fits every word that begins with it; ``weight`` is the log of its lift.
+
+    ``fuzzy`` entries may be misspelled by one letter, stems before their last letter.
+    """
 
     term: str
     stem: bool
@@ -112,7 +113,7 @@ class LexiconAutomaton:
             best = stem
             for node, edits in grown:
                 end = self._ends[node]
-                if end is not None and (edits == 0 or end.fuzzy):
+                if end is not None and (edits == 0 or (end.fuzzy and not end.stem)):
                     best = max(best, end.weight * (MISSPELLED if edits else 1.0))
             self._scores.append(best)
             self._stem = getattr(self, "_stem", [])
@@ -120,20 +121,23 @@ class LexiconAutomaton:
         return found
 
     def _move(self, state: int, letter: str) -> int:
-        after = set()
+        after, stem = set(), self._stem[state]
         for node, edits in self._sets[state]:
             child = self._next[node].get(letter)
             if child is not None and (edits == 0 or self._reach[child]):
                 after.add((child, edits))
+                end = self._ends[child]
+                if edits and end is not None and end.stem and end.fuzzy:
+                    stem = max(stem, end.weight * MISSPELLED)
             if edits == 0 and self._reach[node]:
                 after.add((node, 1))  # an extra letter
                 after |= {(c, 1) for c in self._next[node].values() if self._reach[c]}  # another letter
-        target = self._state(after, self._stem[state]) if after or self._stem[state] else -1
+        target = self._state(after, stem) if after or stem else -1
         self._moves[state][letter] = target
         return target
 
     def weight(self, word: str) -> float:
-        """Weight of the best entry that the word spells, misspells by one letter or begins with; else 0."""
+        """Weight of the best entry that the word spells, misspells by one letter or begins with, misspelled or not; else 0."""
         state, moves = self._start, self._moves
         for letter in word:
             target = moves[state].get(letter)
@@ -254,9 +258,13 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
         if gain < max(_MIN_DOCUMENTS, 0.01 * total[1]):
             break
         chosen.add(term)
-    entries = [
-        Entry(t.rstrip("*"), t.endswith("*"), math.log(strong[t].lift), not t.endswith("*") and len(t) >= _FUZZY_LETTERS)
-        for t in _most_telling({t: strong[t].toxic for t in chosen})
+    telling = _most_telling({t: strong[t].toxic for t in chosen})
+    entries = [Entry(t.rstrip("*"), t.endswith("*"), math.log(strong[t].lift), True) for t in telling]
+    # The words seen with a stem are entries too, so that a slip at the stem's end or behind it is found.
+    stems = {e.term: e.weight for e in entries if e.stem}
+    entries += [
+        Entry(t, False, max(held), True) for t in sorted(strong) if not t.endswith("*")
+        and (held := [stems[t[:n]] for n in _STEMS if t[:n] in stems and len(t) > n])
     ]
     return _without_lookalikes(rows.filter("toxic = 0").select("text"), entries, _MAX_LOOKALIKES * total[0])
 
@@ -274,7 +282,8 @@ def _without_lookalikes(clean: DataFrame, entries: list[Entry], most: float) ->
     kept = []
     for e in entries:
         own = LexiconAutomaton([e])
-        alike = sum(r.n for r in found if e.fuzzy and r.word != e.term and own.weight(r.word))
+        alike = sum(r.n for r in found if e.fuzzy and not (r.word.startswith(e.term) if e.stem else r.word == e.term)
+                    and own.weight(r.word))
         kept.append(replace(e, fuzzy=e.fuzzy and alike <= most))
     return kept
 
