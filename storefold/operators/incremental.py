@@ -207,8 +207,8 @@ def reload_ledger_months(spark: SparkSession, batch: DataFrame, path: str, date_
 
 def export_audience(spark: SparkSession, audience: DataFrame, out_dir: str, cursor_path: str,
                     new_cursor: dt.datetime) -> str:
-    """Write the audience file, then store the new cursor (only after the write succeeded)."""
+    """Write the audience as a folder of CSV parts, each with a header; then store the new cursor (only after the write succeeded)."""
     target = out_dir.rstrip("/") + f"/audience-{new_cursor.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-    export_table(audience.coalesce(1), target, "csv")
+    export_table(audience, target, "csv")
     Storage(spark).write_text(cursor_path, new_cursor.isoformat())
     return target

@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,3 +44,11 @@ def test_a_failed_check_blocks(spark):
     with pytest.raises(CheckFailed):
         require_none(spark.range(3), "rows present")
     require_none(spark.range(0), "no rows")
+
+
+def test_audience_is_written_by_all_partitions(spark, tmp_path):
+    people = spark.range(0, 40, 1, 4).selectExpr("id AS customer_id")
+    target = inc.export_audience(spark, people, str(tmp_path), str(tmp_path / "_cursor"), dt.datetime(2025, 8, 1))
+    parts = [p.read_text().splitlines() for p in Path(target).glob("part-*.csv")]
+    assert len(parts) == 4 and all(p[0] == "customer_id" for p in parts)
+    assert sorted(int(x) for p in parts for x in p[1:]) == list(range(40))
