@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefold.llm import bpe, dialogues, mixing, passages, quality, simhash, templates, topk, toxicity, urls
+from storefold.llm import bpe, dialogues, mixing, ngrams, passages, quality, simhash, templates, topk, toxicity, urls
 from storefold.llm.text import n_words
 
 # Host and path prefixes of the crawl's allow and block lists.
@@ -88,3 +88,11 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def passage_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words and more that an earlier document has as well, exactly or nearly."""
     return passages.repeated_passages(_table(spark, root, "documents"))
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is under a trigram model; a seventh of the ids is held out from learning to measure it."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return ngrams.score_texts(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
