@@ -34,8 +34,8 @@ from storefold.llm.eliasfano import Level, encode_level
 from storefold.llm.hashing import chunks, scramble, split_words
 from storefold.session import checkpoint_dir
 
-BLOCK_BYTES = 4 << 20
-GROUP_NGRAMS = 1 << 21
+BLOCK_BYTES = 2 << 20
+GROUP_NGRAMS = 1 << 20
 _PIECE_BYTES = 1 << 20
 _END, _START = np.uint64(0x5DEECE66D1B54A33), np.uint64(0xA0761D6478BD642F)
 _MIX = np.random.default_rng(20_240_303).integers(1, 1 << 63, 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
