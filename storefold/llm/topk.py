@@ -144,7 +144,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: int = PIV
                 longest = (x.astype(np.float64) ** 2).sum(axis=1).max()
                 # As |q - x| >= gap, q.x is at most (|q|^2 + |x|^2 - gap^2) / 2; the margin covers rounding.
                 bound = ((exact**2).sum(axis=1) + longest - gap**2) / 2
-                reach = bound * (1 + 1e-9) + 1 >= np.frombuffer(r.beat)
+                reach = bound + np.abs(bound) * 1e-9 + 1 >= np.frombuffer(r.beat)
                 if reach.any():
                     yield _best(q[reach], own[reach], x, ids, k)
 
