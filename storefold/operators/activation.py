@@ -111,14 +111,44 @@ def party_customer(activities: DataFrame) -> DataFrame:
                                      .alias("customer_id"))
 
 
+def group_tags(activities: DataFrame, customers: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """``(party_id, tag)``: the tag that each party's customer group maps to, both without regard to case and outer spaces."""
+    m = F.create_map(*[F.lit(x.strip().lower()) for pair in mapping.items() for x in pair])
+    pc = party_customer(activities).join(customers.select("customer_id", "group_name"), "customer_id")
+    return pc.select("party_id", m[F.lower(F.trim("group_name"))].alias("tag")).filter(F.col("tag").isNotNull())
+
+
+def user_tags(activities: DataFrame) -> DataFrame:
+    """``(party_id, tag)``: tags that users have set."""
+    return activities.filter(F.col("activity_type") == "tag").select("party_id", F.lower(F.trim("tag_name")).alias("tag")).distinct()
+
+
 def sync_group_tags(activities: DataFrame, customers: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Sync tags to add: the party's group tag, unless a user already set that tag."""
-    m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
-    pc = party_customer(activities).join(customers.select("customer_id", "group_name"), "customer_id")
-    want = pc.select("party_id", m[F.col("group_name")].alias("tag")).filter(F.col("tag").isNotNull())
-    user = activities.dropDuplicates(["activity_id"]).filter(F.col("activity_type") == "tag").select(
-        "party_id", F.lower(F.trim("tag_name")).alias("tag"))
-    return want.join(user, ["party_id", "tag"], "left_anti").select("party_id", "tag", F.lit("add").alias("action"))
+    want = group_tags(activities, customers, mapping)
+    return want.join(user_tags(activities), ["party_id", "tag"], "left_anti").select("party_id", "tag", F.lit("add").alias("action"))
+
+
+def mirror_tags(wanted: DataFrame, owned: DataFrame, by_users: DataFrame, spare: int = 5) -> DataFrame:
+    """``(party_id, tag, action)`` that make the synced tags equal to the wanted ones; all inputs are ``(party_id, tag)``.
+
+    ``owned`` are the tags that earlier runs have added. Wanted tags are added unless the party has them from
+    either side, and owned tags are removed once they are not wanted any more. Users' tags are
+    neither added, removed nor taken over. If nothing at all is wanted while more than ``spare`` tags are
+    owned, the source has probably failed and nothing is removed.
+    """
+    key = ["party_id", "tag"]
+    added = wanted.join(owned.union(by_users), key, "left_anti").distinct()
+    gone = owned.join(wanted.union(by_users), key, "left_anti")
+    if wanted.isEmpty() and len(owned.take(spare + 1)) > spare:
+        gone = gone.limit(0)
+    return added.withColumn("action", F.lit("add")).unionByName(gone.withColumn("action", F.lit("remove")))
+
+
+def owned_tags(owned: DataFrame, actions: DataFrame) -> DataFrame:
+    """The tags that the sync owns after ``actions``."""
+    left = owned.join(actions.filter("action = 'remove'"), ["party_id", "tag"], "left_anti")
+    return left.unionByName(actions.filter("action = 'add'").select("party_id", "tag"))
 
 
 REACHED = ("answered", "callback_requested", "rejected", "replied", "seen", "met")

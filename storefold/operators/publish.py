@@ -8,6 +8,7 @@ ever removed.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from dataclasses import dataclass, field
@@ -45,6 +46,20 @@ class Storage:
         out.write(bytearray(text.encode()))
         out.close()
 
+    def write_new_text(self, path: str, text: str) -> bool:
+        """Write a file that appears whole or not at all; False if another writer was first."""
+        draft = f"{path}.{uuid.uuid4().hex[:12]}"
+        self.write_text(draft, text)
+        (source, fs), (target, _) = self._fs(draft), self._fs(path)
+        if not fs.exists(target) and fs.rename(source, target):
+            return True
+        fs.delete(source, False)
+        return False
+
+    def files(self, path: str) -> list[str]:
+        p, fs = self._fs(path)
+        return [st.getPath().getName() for st in fs.listStatus(p) if st.isFile()] if fs.exists(p) else []
+
     def read_text(self, path: str) -> str | None:
         p, fs = self._fs(path)
         if not fs.exists(p):
@@ -143,6 +158,10 @@ class VersionedTable:
                 self.storage.remove(path)
                 self.written.remove(path)
 
+    def finish(self, path: str) -> None:
+        """Let readers see a version begun by :meth:`start_unfinished`."""
+        self.storage.write_text(_join(path, MARKER), path.rpartition("v=")[2].partition(".")[0])
+
     def start_unfinished(self, df: DataFrame, version: int) -> str:
         """Write a version's data without its marker (what an interrupted publish leaves)."""
         path = _join(self.root, f"v={version:06d}.{uuid.uuid4().hex[:12]}")
@@ -151,6 +170,58 @@ class VersionedTable:
         return path
 
 
+class Release:
+    """Tables that are published one by one through a manifest all processes read.
+
+    Data is staged in folders nobody looks at. A switch then writes the next manifest, which names for
+    every table its newest ``keep`` versions; readers take the manifest with the highest number, so they see
+    a table either before or after a switch. A table that is not switched keeps its earlier version. Versions that
+    drop out of the manifest are out of use, whoever wrote them, and are listed by
+    :meth:`expired` for the store's clean-up; their files are left alone here.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep: int = 3):
+        self.spark, self.root, self.keep = spark, root.rstrip("/"), keep
+        self.storage = Storage(spark)
+
+    def _manifests(self) -> list[int]:
+        return sorted(int(n[:-5]) for n in self.storage.files(f"{self.root}/_manifest") if re.fullmatch(r"\d{9}\.json", n))
+
+    def versions(self) -> dict[str, list[str]]:
+        """The paths of each table's versions in use, newest first."""
+        numbers = self._manifests()
+        return json.loads(self.storage.read_text(f"{self.root}/_manifest/{numbers[-1]:09d}.json")) if numbers else {}
+
+    def stage(self, name: str, df: DataFrame) -> str:
+        """Write ``df`` where no reader looks yet."""
+        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def switch(self, staged: dict[str, str]) -> None:
+        """Let readers see the staged versions, all at once. Writers that meet here take turns."""
+        for _ in range(100):
+            numbers, now = self._manifests(), self.versions()
+            for name, path in staged.items():
+                now[name] = [path, *(p for p in now.get(name, []) if p != path)][: self.keep]
+            number = (numbers[-1] if numbers else 0) + 1
+            if self.storage.write_new_text(f"{self.root}/_manifest/{number:09d}.json", json.dumps(now, sort_keys=True)):
+                return
+        raise RuntimeError(f"no turn to publish below {self.root}")
+
+    def read(self, name: str) -> DataFrame | None:
+        """What readers now see of a table; None before its first version."""
+        paths = self.versions().get(name)
+        return self.spark.read.parquet(paths[0]) if paths else None
+
+    def expired(self) -> list[str]:
+        """Versions that some earlier manifest named and the newest does not."""
+        used = {p for paths in self.versions().values() for p in paths}
+        named = {p for n in self._manifests() for paths in json.loads(
+            self.storage.read_text(f"{self.root}/_manifest/{n:09d}.json")).values() for p in paths}
+        return sorted(named - used)
+
+
 def export_table(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """Write an export file set (CSV with a header, or Parquet)."""
     if fmt == "csv":

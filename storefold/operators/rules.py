@@ -10,6 +10,7 @@ rule product, and the work grows only with the subject tables.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
 import json
 from dataclasses import dataclass, field
@@ -144,13 +145,19 @@ def condition(feature: Column, kind: str, op: str, value: str | None, value_to:
     raise ValueError(f"unknown operator {op}")
 
 
+def fulfilled(rule: Rule, features: dict[str, str]) -> Column:
+    """Three-valued AND of a rule's conditions; true without any."""
+    ok = F.lit(True)
+    for c in rule.conditions:
+        ok = ok & condition(F.col(c["feature"]), features[c["feature"]], c["op"], c["value"], c["value_to"])
+    return ok
+
+
 def matches(rules: list[Rule], features: dict[str, str]) -> Column:
     """The rules a subject fulfils, best first: an array of ``(rule_id, label, n_cond)``."""
     entries = []
     for r in rules:
-        ok = F.lit(True)
-        for c in r.conditions:
-            ok = ok & condition(F.col(c["feature"]), features[c["feature"]], c["op"], c["value"], c["value_to"])
+        ok = fulfilled(r, features)
         hit = F.struct(F.lit(r.rule_id).alias("rule_id"), F.lit(r.label).alias("label"), F.lit(len(r.conditions)).alias("n_cond"))
         entries.append(F.when(ok, hit))
     return F.array_compact(F.array(*entries)) if entries else F.array().cast(
@@ -180,6 +187,61 @@ def label_entities(subjects: DataFrame, domain: str, key: Column, features: dict
     )
 
 
+def _verdict(label: str, places: list[int], rules: list[Rule]) -> Column:
+    """A label's verdict from the results of its rules: true if one is, else unknown if one is, else null (no entry)."""
+    results = [F.col("_results")[i] for i in places]
+    first = F.coalesce(*(F.when(r, F.lit(rules[i].rule_id)) for i, r in zip(places, results)))
+    unknown = functools.reduce(lambda a, b: a | b, (r.isNull() for r in results))
+    return F.when(first.isNotNull() | unknown, F.struct(
+        F.lit(label).alias("label"), F.when(first.isNotNull(), F.lit(True)).alias("matched"), first.alias("rule_id")))
+
+
+def label_matches(subjects: DataFrame, domain: str, key: Column, features: dict[str, str], required: str,
+                  rules: list[Rule]) -> DataFrame:
+    """Every label that fits a subject or that missing data leave open, one row each.
+
+    The rules of a label are joined by a three-valued OR: ``matched`` is true when any of them is true, else null
+    when any is unknown; false labels have no row. ``rule_id`` is the first true rule by layer, priority
+    and id, ``true_labels`` how many labels the subject has in all. Subjects whose required feature is null are left out.
+    """
+    validate_rules(rules, {domain: features})
+    places: dict[str, list[int]] = {}
+    for i, r in enumerate(rules):
+        places.setdefault(r.label, []).append(i)
+    found = subjects.filter(F.col(required).isNotNull())
+    if not rules:
+        found = found.limit(0)
+    results = F.array(*(fulfilled(r, features) for r in rules)) if rules else F.array().cast("array<boolean>")
+    verdicts = F.array_compact(F.array(*(_verdict(n, at, rules) for n, at in places.items()))) if rules else F.array().cast(
+        "array<struct<label:string,matched:boolean,rule_id:string>>")
+    judged = found.select(key.cast("string").alias("subject_key"), results.alias("_results")).select(
+        "subject_key", verdicts.alias("_labels"))
+    return judged.select(
+        "subject_key", F.explode("_labels").alias("l"),
+        F.size(F.filter("_labels", lambda x: x["matched"])).alias("true_labels"),
+    ).select(F.lit(domain).alias("domain"), "subject_key", "l.*", "true_labels", F.lit(ruleset_version(rules)).alias("ruleset_version"))
+
+
+CONFLICT = "CONFLICT"
+
+
+def settle_unique(matches: DataFrame) -> DataFrame:
+    """``(domain, subject_key, label)`` where a subject may have one label only: CONFLICT when several are true,
+    UNKNOWN when none is true but one is open."""
+    true = F.col("matched").isNotNull()
+    g = matches.groupBy("domain", "subject_key").agg(F.count_if(true).alias("n"), F.min(F.when(true, F.col("label"))).alias("only"))
+    return g.select("domain", "subject_key", F.when(F.col("n") == 0, UNKNOWN).when(F.col("n") == 1, F.col("only")).otherwise(CONFLICT).alias("label"))
+
+
+def collect_labels(matches: DataFrame) -> DataFrame:
+    """``(domain, subject_key, labels, open_labels)``: all true labels of a subject, and those left open, by name."""
+    def named(which: Column) -> Column:
+        return F.array_sort(F.collect_list(F.when(which, F.col("label"))))
+
+    return matches.groupBy("domain", "subject_key").agg(
+        named(F.col("matched").isNotNull()).alias("labels"), named(F.col("matched").isNull()).alias("open_labels"))
+
+
 def anchor_labels(labels: DataFrame, label_map: dict[tuple[str, str], str]) -> DataFrame:
     """Map labels to canonical codes; UNKNOWN stays UNKNOWN, anything else unmapped is UNMAPPED."""
     m = F.create_map(*[x for (d, l), std in label_map.items() for x in (F.lit(f"{d}\u0001{l}"), F.lit(std))])

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from storefold.operators import activation as ac
 from storefold.operators import cdc
+from storefold.operators.publish import VersionedTable, scratch_dir
 from storefold.plans.incremental import current_tasks
 from storefold.plans.model import Model
+from storefold.plans.orders import CUSTOMER_STATE_BUILD_SQL
 from storefold.plans.publishing import publish
 
 AS_OF = "2026-01-01"
@@ -85,6 +87,31 @@ def group_tag_sync(spark: SparkSession, root: str) -> DataFrame:
     return ac.sync_group_tags(m.lake.crm_activities, m.customer_state, GROUP_TAGS)
 
 
+# Group mappings of two successive runs: between them, staff lose their tag and partners get one.
+TAG_RUNS = ({"wholesale": "khách sỉ", "vip": "vip", "employee": "nội bộ"}, {"wholesale": "khách sỉ", "vip": "vip", "partner": "b2b"})
+
+
+def tag_mirror(spark: SparkSession, root: str, runs: tuple[dict[str, str], ...] = TAG_RUNS, owner: str | None = None) -> DataFrame:
+    """Party tags added and removed by successive runs that keep them equal to customer groups.
+
+    Which tags the sync owns is stored after each run as a version below the folder ``owner`` (a new one unless given),
+    where the next run finds it.
+    """
+    m = Model(spark, root)
+    users = ac.user_tags(m.lake.crm_activities)
+    store = VersionedTable(spark, owner or scratch_dir(spark, "synced-tags"))
+    log = VersionedTable(spark, scratch_dir(spark, "tag-actions"))
+    for run, mapping in enumerate(runs, 1):
+        owned = store.read("party_id string, tag string")
+        if owned is None:
+            owned = spark.createDataFrame([], "party_id string, tag string")
+        actions = ac.mirror_tags(ac.group_tags(m.lake.crm_activities, m.customer_state, mapping), owned, users)
+        log.publish(actions.select(F.lit(run).alias("run"), "party_id", "tag", "action"), keep=None)
+        done = spark.read.parquet(log.latest_path())
+        store.publish(ac.owned_tags(owned, done), keep=None)
+    return spark.read.parquet(*(path for _, path in log.versions()))
+
+
 def lookup_terms(m: Model) -> DataFrame:
     """Search terms built from the winning payloads: codes, ids, shipment codes, phones, e-mails."""
     o = m.order_state
@@ -159,3 +186,26 @@ WITH o AS (
 SELECT province, ward, address1, source, max(seen) AS last_seen, count(*) AS seen_rows
 FROM k WHERE province IS NOT NULL OR ward IS NOT NULL OR address1 IS NOT NULL GROUP BY ALL
 """
+
+
+TAG_MIRROR_SQL = f"""
+WITH c AS ({CUSTOMER_STATE_BUILD_SQL}), a AS (
+    SELECT DISTINCT ON (activity_id) * FROM crm_activities
+), n AS (
+    SELECT party_id, try_cast(customer_id AS BIGINT) AS customer_id, count(*) AS n FROM a WHERE customer_id IS NOT NULL GROUP BY ALL
+), g AS (
+    SELECT party_id, group_name FROM (
+        SELECT * FROM n QUALIFY row_number() OVER (PARTITION BY party_id ORDER BY n DESC, customer_id) = 1) JOIN c USING (customer_id)
+), u AS (
+    SELECT DISTINCT party_id, lower(trim(tag_name)) AS tag FROM a WHERE activity_type = 'tag'
+), w1 AS (
+    SELECT party_id, CASE group_name WHEN 'wholesale' THEN 'khách sỉ' WHEN 'vip' THEN 'vip' WHEN 'employee' THEN 'nội bộ' END AS tag FROM g
+), w2 AS (
+    SELECT party_id, CASE group_name WHEN 'wholesale' THEN 'khách sỉ' WHEN 'vip' THEN 'vip' WHEN 'partner' THEN 'b2b' END AS tag FROM g
+), a1 AS (
+    SELECT * FROM w1 WHERE tag IS NOT NULL EXCEPT SELECT * FROM u
+)
+SELECT 1 AS run, party_id, tag, 'add' AS action FROM a1
+UNION ALL SELECT 2, *, 'add' FROM (SELECT * FROM w2 WHERE tag IS NOT NULL EXCEPT SELECT * FROM u EXCEPT SELECT * FROM a1)
+UNION ALL SELECT 2, *, 'remove' FROM (SELECT * FROM a1 EXCEPT SELECT * FROM w2)
+"""

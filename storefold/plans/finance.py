@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from storefold.operators import finance as fi
 from storefold.operators import ledger as lg
+from storefold.operators import sheets as sh
+from storefold.operators.incremental import reload_ledger_months
+from storefold.operators.publish import scratch_dir
 from storefold.plans.model import Model
 from storefold.plans.publishing import publish, require_none
 
@@ -24,6 +27,20 @@ def ledger_footer_check(spark: SparkSession, root: str) -> DataFrame:
     return lg.ledger_footer_check(Model(spark, root).lake.ledger_sales)
 
 
+def sectioned_ledger_normalize(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Printed account-ledger sheets as postings, without parent accounts that repeat their children.
+
+    The postings are loaded into ``table``, a folder partitioned by year and month (a new one unless given), where each file
+    replaces only the months it touches. Sections whose printed totals are wrong are published as ``ledger_sheet_issues``.
+    """
+    rows = sh.sheet_rows(Model(spark, root).lake.ledger_sheets)
+    publish(spark, "ledger_sheet_issues", sh.total_issues(rows))
+    lines = sh.sectioned_postings(rows)
+    path = table or scratch_dir(spark, "ledger-sheets")
+    reload_ledger_months(spark, lines, path, "posting_date")
+    return spark.read.schema(lines.schema).parquet(path).select(*sh.LINE_COLUMNS)
+
+
 def settlement_normalize(spark: SparkSession, root: str) -> DataFrame:
     """Marketplace settlement reports cleaned to one row per report and settled order.
 

@@ -62,6 +62,20 @@ def rule_labels(spark: SparkSession, root: str) -> DataFrame:
     return publish(spark, "rule_labels", labels(Model(spark, root)).drop("default_rule")).drop("ruleset_version")
 
 
+def rule_matches(spark: SparkSession, root: str) -> DataFrame:
+    """All labels whose rules fit a product, customer or order, not only the winning one, and those missing data leave open.
+
+    Published as ``rule_matches`` together with the version hash of each domain's rule set.
+    """
+    m = Model(spark, root)
+    parts = []
+    for domain, (df, key) in subjects(m).items():
+        rules = rl.load_rules(m.lake.label_rules, domain)
+        parts.append(rl.label_matches(df, domain, F.col(key), FEATURES[domain], REQUIRED[domain], rules))
+    found = publish(spark, "rule_matches", parts[0].unionByName(parts[1]).unionByName(parts[2]))
+    return found.select("domain", "subject_key", "label", "matched", "rule_id", "true_labels")
+
+
 def label_audit(spark: SparkSession, root: str) -> DataFrame:
     """Labels of all domains mapped to canonical codes, with subject counts."""
     return rl.label_audit(labels(Model(spark, root)), LABEL_MAP)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from storefold.operators import finance
 from storefold.operators import history as hi
 from storefold.operators import metrics as mt
+from storefold.operators import scorecard as sc
 from storefold.plans.model import Model
 
 REPORT_AS_OF = "2025-12-18T12:00:00"
@@ -17,6 +21,14 @@ def metric_totals(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) ->
     return mt.metric_totals(Model(spark, root).order_facts, as_of)
 
 
+def metric_scorecard(spark: SparkSession, root: str, as_of: str = "2025-12-17") -> DataFrame:
+    """Customer and finance metrics for every standard report window, each beside the period before it."""
+    m = Model(spark, root, reuse=True)
+    no_overhead = spark.createDataFrame([], "order_id bigint, allocated double")
+    pnl = finance.order_pnl(m.order_facts, m.cogs_reconciliation, m.marketplace_fees, no_overhead)
+    return sc.metric_scorecard(m.order_facts, pnl, sc.standard_windows(dt.date.fromisoformat(as_of)))
+
+
 def metric_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Net sales, orders, cancellations and AOV by source and month of 2025."""
     return mt.metric_breakdown(Model(spark, root).order_facts)

@@ -63,8 +63,26 @@ TABLES: dict[str, str] = {
     ),
 }
 
+# Tables of the null report; it was agreed before the ones below were captured.
 RAW_TABLES = tuple(TABLES)
 
+TABLES |= {
+    "channel_spend": ("entry_id string, spend_date date, source_id string, spend_code string, campaign_id string, "
+        "spend_amount bigint, clicks bigint, impressions bigint, ingested_at timestamp"
+    ),
+    "offer_log": ("ref_code string, event_type string, buyer_customer_id string, phone string, chat_uid string, "
+        "is_gift boolean, campaign_id string, offer_code string, event_at timestamp, ingested_at timestamp"
+    ),
+    "ledger_sheets": ("source_file string, row_no int, cell_date string, voucher_no string, description string, "
+        "offset_account string, debit bigint, credit bigint, debit_balance bigint, credit_balance bigint, "
+        "ingested_at timestamp"
+    ),
+    "sales_plan": ("entry_id string, entry_type string, staff_id string, staff_email string, team_code string, "
+        "metric_code string, cycle_type string, valid_from date, valid_to date, location_id string, source_id string, "
+        "target_value bigint, updated_at timestamp"
+    ),
+}
+
 # Only the fields that decide which version of an entity wins.
 VERSION_KEY = ("id string, code string, modified_on string, created_on string")
 
