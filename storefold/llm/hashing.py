@@ -58,3 +58,17 @@ def chunks(sizes: list[int], most: int) -> Iterator[tuple[int, int]]:
             end += 1
         yield at, end
         at = end
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers by byte position, as many bytes as the largest needs; the mostly empty upper bytes compress well."""
+    wide = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([wide]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :wide].T.tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The numbers of :func:`pack` as unsigned 64-bit."""
+    planes = np.frombuffer(packed, dtype=np.uint8, offset=1).reshape(packed[0], -1)
+    out = np.zeros((planes.shape[1], 8), dtype=np.uint8)
+    out[:, : packed[0]] = planes.T
+    return out.view("<u8")[:, 0]

@@ -31,8 +31,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storefold.llm.eliasfano import Level, encode_level
-from storefold.llm.hashing import chunks, scramble, split_words
-from storefold.session import checkpoint_dir
+from storefold.llm.hashing import chunks, pack, scramble, split_words, unpack
+from storefold.llm.text import stored
 
 BLOCK_BYTES = 2 << 20
 GROUP_NGRAMS = 1 << 20
@@ -43,26 +43,6 @@ _MIX = np.random.default_rng(20_240_303).integers(1, 1 << 63, 2, dtype=np.uint64
 _STEPS = 3_000
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Whole numbers by byte position, as many bytes as the largest needs; the mostly empty upper bytes compress well."""
-    wide = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    return bytes([wide]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :wide].T.tobytes()
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, dtype=np.uint8, offset=1).reshape(packed[0], -1)
-    out = np.zeros((planes.shape[1], 8), dtype=np.uint8)
-    out[:, : packed[0]] = planes.T
-    return out.view("<u8")[:, 0]
-
-
-def _stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder and read from there."""
-    path = f"{checkpoint_dir(df.sparkSession)}/ngrams-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _blocks(docs: DataFrame, kind: str) -> DataFrame:
     """Neighbouring texts as one row: the distinct words' digests and each text's words as numbers into them."""
 
@@ -80,8 +60,8 @@ def _blocks(docs: DataFrame, kind: str) -> DataFrame:
                 own, tokens = np.unique(np.concatenate(words), return_inverse=True)
                 yield pa.RecordBatch.from_arrays([
                     pa.array([uuid.uuid4().hex]), pa.array([batch.column(0).slice(lo, hi - lo).to_pylist()], pa.list_(batch.column(0).type)),
-                    pa.array([_pack(np.concatenate(sizes))]), pa.array([_pack(np.array(batch.column(2).slice(lo, hi - lo).to_pylist(), dtype=np.int64))]),
-                    pa.array([own.tobytes()]), pa.array([_pack(tokens)]), pa.array([len(tokens)]),
+                    pa.array([pack(np.concatenate(sizes))]), pa.array([pack(np.array(batch.column(2).slice(lo, hi - lo).to_pylist(), dtype=np.int64))]),
+                    pa.array([own.tobytes()]), pa.array([pack(tokens)]), pa.array([len(tokens)]),
                 ], ["block", "ids", "sizes", "train", "words", "tokens", "n_tokens"])
 
     return docs.mapInArrow(run, f"block string, ids array<{kind}>, sizes binary, train binary, words binary, tokens binary, n_tokens long")
@@ -94,10 +74,10 @@ class _Text:
     """
 
     def __init__(self, sizes: bytes, words: bytes, tokens: bytes, bits: int):
-        self.sizes = _unpack(sizes).astype(np.int64)
+        self.sizes = unpack(sizes).astype(np.int64)
         self.first = np.cumsum(self.sizes) - self.sizes
         own = np.frombuffer(words, dtype=np.uint64)
-        self.tokens = _unpack(tokens).astype(np.int64)
+        self.tokens = unpack(tokens).astype(np.int64)
         here = own[self.tokens]
         pairs = np.roll(here, 1)
         pairs[self.first] = _START
@@ -120,7 +100,7 @@ def _questions(blocks: DataFrame, groups_log: int, bits: int) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 text = _Text(row["sizes"], row["words"], row["tokens"], bits)
-                learn = np.repeat(_unpack(row["train"]) > 0, text.sizes)
+                learn = np.repeat(unpack(row["train"]) > 0, text.sizes)
                 columns, used = [], np.zeros(1 << groups_log, dtype=bool)
                 for keys, at, wide in zip(text.keys, text.at, text.widths):
                     counts = np.bincount(at[learn & (at >= 0)], minlength=len(keys))
@@ -133,8 +113,8 @@ def _questions(blocks: DataFrame, groups_log: int, bits: int) -> DataFrame:
                     out["block"].append(row["block"])
                     for k, (keys, counts, cuts) in enumerate(columns, 1):
                         part = slice(cuts[g], cuts[g + 1])
-                        out[f"k{k}"].append(_pack(np.diff(keys[part], prepend=np.uint64(0))))
-                        out[f"c{k}"].append(_pack(counts[part]))
+                        out[f"k{k}"].append(pack(np.diff(keys[part], prepend=np.uint64(0))))
+                        out[f"c{k}"].append(pack(counts[part]))
                 yield pa.RecordBatch.from_pydict(out)
 
     return blocks.select("block", "sizes", "train", "words", "tokens").mapInArrow(
@@ -146,12 +126,12 @@ def _answer(table: pa.Table) -> pa.Table:
     out = {"group": table["group"].to_pylist(), "block": table["block"].to_pylist()}
     spread = []
     for k in (1, 2, 3):
-        keys = [np.cumsum(_unpack(x), dtype=np.uint64) for x in table[f"k{k}"].to_pylist()]
-        counts = np.concatenate([_unpack(x) for x in table[f"c{k}"].to_pylist()])
+        keys = [np.cumsum(unpack(x), dtype=np.uint64) for x in table[f"k{k}"].to_pylist()]
+        counts = np.concatenate([unpack(x) for x in table[f"c{k}"].to_pylist()])
         distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(at, weights=counts, minlength=len(distinct)).astype(np.int64)
         cuts = np.cumsum([len(x) for x in keys])[:-1]
-        out[f"c{k}"] = [_pack(x) for x in np.split(totals[at], cuts)]
+        out[f"c{k}"] = [pack(x) for x in np.split(totals[at], cuts)]
         seen = totals[totals > 0]
         size = np.frexp(seen.astype(np.float64))[1]
         spread.append([np.bincount(size, minlength=64).tolist(), np.bincount(size, weights=seen, minlength=64).astype(np.int64).tolist()])
@@ -250,12 +230,12 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     """
     kind = docs.schema[key].dataType.simpleString()
     given = docs.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).cast("long").alias("train"))
-    blocks = _stored(_blocks(given, kind))
+    blocks = stored(_blocks(given, kind))
     total = blocks.agg(F.sum("n_tokens")).first()[0] or 0
     groups_log = max(0, (3 * total // GROUP_NGRAMS).bit_length())
     # Digests are long enough that one n-gram in 60,000 may meet another's, at any size of the corpus.
     bits = min(64, max(32, total.bit_length() + 17))
-    answers = _stored(_questions(blocks, groups_log, bits).groupBy("group").applyInArrow(
+    answers = stored(_questions(blocks, groups_log, bits).groupBy("group").applyInArrow(
         _answer, "group long, block string, c1 binary, c2 binary, c3 binary, spread array<array<array<long>>>"))
     cells = [F.sum(F.col("spread")[k][i][j]).alias(f"s{k}_{i}_{j}") for k in range(3) for i in range(2) for j in range(64)]
     spread = np.array([x or 0 for x in answers.filter("spread is not null").agg(*cells).first()], dtype=np.float64).reshape(3, 2, 64)
@@ -268,7 +248,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
                 row = {name: batch.column(name)[i].as_py() for name in ("sizes", "words", "tokens", "answers")}
                 text = _Text(row["sizes"], row["words"], row["tokens"], bits)
                 replies = sorted(row["answers"], key=lambda x: x["group"])
-                counts = [np.concatenate([_unpack(x[c]) for x in replies]).astype(np.int64) for c in ("c1", "c2", "c3")]
+                counts = [np.concatenate([unpack(x[c]) for x in replies]).astype(np.int64) for c in ("c1", "c2", "c3")]
                 own = counts[0][text.tokens]
                 base = np.log10((own + 1) / (n + v + 1))
                 score = _log_probabilities(text, counts, n, v, n_texts, mu)
