@@ -91,8 +91,7 @@ def entity_winners(log: DataFrame) -> DataFrame:
 
 def business_winners(winners: DataFrame) -> DataFrame:
     """Stage two: among entity winners, one per business code (the id when the code is missing)."""
-    bkey = F.coalesce(F.col("_code"), F.concat(F.lit("#"), F.col("_id").cast("string")))
-    return latest_version(winners, bkey, "_rank", WINNER_COLUMNS)
+    return latest_version(winners, business_key(), "_rank", WINNER_COLUMNS)
 
 
 def winning_payloads(log: DataFrame, second_key: str | None = None) -> DataFrame:
@@ -124,7 +123,16 @@ def order_state(log: DataFrame) -> DataFrame:
 
 def order_state_from_winners(winners: DataFrame) -> DataFrame:
     """Order table from stored entity winners: the business-code stage, then one parse of each winner."""
-    won = business_winners(winners)
+    return parse_orders(business_winners(winners))
+
+
+def business_key() -> Column:
+    """What tells one order from another: its code, or its id where the code is missing."""
+    return F.coalesce(F.col("_code"), F.concat(F.lit("#"), F.col("_id").cast("string")))
+
+
+def parse_orders(won: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The order columns of raw winning versions, with the ``keep`` columns of the input."""
     p = F.from_json(F.col("payload"), ORDER_PAYLOAD)
     return won.select(
         F.col("_id").alias("order_id"),
@@ -132,6 +140,7 @@ def order_state_from_winners(winners: DataFrame) -> DataFrame:
         F.col("load_id"),
         F.col("ingest_method"),
         F.col("_modified").alias("modified_at"),
+        *keep,
     ).select(
         "order_id",
         F.col("p.code").alias("order_code"),
@@ -150,6 +159,7 @@ def order_state_from_winners(winners: DataFrame) -> DataFrame:
         "load_id",
         "ingest_method",
         "p",
+        *keep,
     ).withColumn("line_count", F.greatest(F.col("line_count"), F.lit(0)))
 
 

@@ -3,141 +3,53 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import re
-import uuid
-
 from storefold.operators import cdc
-from storefold.operators.publish import MARKER, Storage, VersionedTable, export_table
+from storefold.operators.changes import ChangeTable
+from storefold.operators.publish import Storage, export_table
 
 WINNER_SCHEMA = ("entity_id string, payload string, load_id string, ingest_method string, _id bigint, "
                  "_modified timestamp, _rank struct<modified: timestamp, channel: int, load: decimal(38,6)>, "
                  "_code string")
 
 
-class BucketedStateStore:
-    """A keyed table split into hash buckets, so an update rewrites only the buckets it touches.
-
-    Each update writes one new version directory, partitioned by bucket and
-    holding only the touched buckets, then a marker listing them. A reader
-    takes, for every bucket, the newest complete version that covers it. A
-    version whose marker is missing is invisible, a replayed version number
-    is a no-op, and only versions written by this store object are removed,
-    once no bucket still reads them.
-    """
-
-    _VERSION = re.compile(r"^v=(\d{6})\.[0-9a-f]+$")
-
-    def __init__(self, spark: SparkSession, root: str, key: str, schema: str, buckets: int = 64):
-        self.spark, self.root, self.key, self.schema, self.buckets = spark, root.rstrip("/"), key, schema, buckets
-        self.written: list[str] = []
-
-    def bucket_of(self, col: str):
-        return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
-
-    def _versions(self) -> list[tuple[int, str, list[int]]]:
-        st = Storage(self.spark)
-        out = []
-        for name in st.children(self.root):
-            m = self._VERSION.match(name)
-            if not m:
-                continue
-            marker = st.read_text(f"{self.root}/{name}/{MARKER}")
-            if marker is None:
-                continue
-            covered = [int(x) for x in marker.split(",") if x != ""]
-            out.append((int(m.group(1)), f"{self.root}/{name}", covered))
-        return sorted(out)
-
-    def _latest_per_bucket(self) -> dict[int, str]:
-        latest: dict[int, str] = {}
-        for _, path, covered in self._versions():
-            for b in covered:
-                latest[b] = path
-        return latest
-
-    def read(self, buckets: list[int] | None = None) -> DataFrame | None:
-        latest = self._latest_per_bucket()
-        st = Storage(self.spark)
-        paths = [f"{p}/_b={b}" for b, p in sorted(latest.items())
-                 if (buckets is None or b in buckets) and st.exists(f"{p}/_b={b}")]
-        if not paths:
-            return None
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def last_version(self) -> int:
-        v = self._versions()
-        return v[-1][0] if v else 0
-
-    def update(self, changes: DataFrame, merge, version: int | None = None) -> None:
-        """Merge ``changes`` into the stored rows of the buckets they touch and publish those buckets.
-
-        ``merge(stored_or_None, changes)`` returns the new rows of the touched keys' buckets.
-        """
-        done = self._versions()
-        if version is None:
-            version = (done[-1][0] + 1) if done else 1
-        if any(v == version for v, _, _ in done):
-            return
-        tagged = changes.withColumn("_b", self.bucket_of(self.key))
-        touched = sorted(r[0] for r in tagged.select("_b").distinct().collect())
-        if not touched:
-            return
-        stored = self.read(touched)
-        merged = merge(stored, tagged.drop("_b")).withColumn("_b", self.bucket_of(self.key))
-        path = f"{self.root}/v={version:06d}.{uuid.uuid4().hex[:12]}"
-        merged.repartition("_b").write.mode("errorifexists").partitionBy("_b").parquet(path)
-        Storage(self.spark).write_text(f"{path}/{MARKER}", ",".join(str(b) for b in touched))
-        self.written.append(path)
-        self._retain()
-
-    def _retain(self) -> None:
-        in_use = set(self._latest_per_bucket().values())
-        st = Storage(self.spark)
-        for _, path, _ in self._versions():
-            if path not in in_use and path in self.written:
-                st.remove(path)
-                self.written.remove(path)
+def merge_winners(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Entity winners after ``new`` ones; an old version that comes late does not win."""
+    return cdc.merge_incremental(stored, new, "entity_id", "_rank")
 
 
 class OrderStateStore:
-    """Entity winners of the order log, persisted in hash buckets of the entity id.
+    """Entity winners of the order log, persisted as appended changes.
 
-    Each refresh reads only log rows after the highest stored load id, merges
-    them with the stored winners of the touched buckets, and publishes those
-    buckets as a new version. The version being read is never overwritten,
-    and a refresh stopped before its marker is written leaves readers on the
-    previous versions, so a rerun produces the same state.
+    Each refresh reads only log rows after the highest stored load id and appends
+    their winners; a stored row is rewritten only when enough changes have gathered. A
+    refresh stopped before its marker is written leaves readers on the earlier
+    state, so a rerun produces the same state.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.store = BucketedStateStore(spark, root, "entity_id", WINNER_SCHEMA, buckets)
+        self.store = ChangeTable(spark, root, WINNER_SCHEMA, merge_winners)
 
     def winners(self) -> DataFrame | None:
         return self.store.read()
 
-    def high_water(self, winners: DataFrame | None = None):
-        w = winners if winners is not None else self.winners()
-        if w is None:
-            return None
-        return w.agg(F.max("_rank.load")).first()[0]
-
-    @staticmethod
-    def _merge(stored: DataFrame | None, new_winners: DataFrame) -> DataFrame:
-        if stored is None:
-            return new_winners
-        return cdc.merge_incremental(stored.select(*cdc.WINNER_COLUMNS), new_winners, "entity_id", "_rank")
+    def high_water(self):
+        """The highest load id among the stored winners; None before the first load."""
+        stored = self.winners()
+        return None if stored is None else stored.agg(F.max("_rank.load")).first()[0]
 
     def apply_rows(self, rows: DataFrame, version: int | None = None) -> None:
-        """Merge raw log rows (any order, any repeats) into the stored winners."""
-        self.store.update(cdc.entity_winners(rows), self._merge, version)
+        """Add raw log rows (any order, any repeats) to the stored winners."""
+        if version is None or version > self.store.last_version():
+            self.store.append(cdc.entity_winners(rows), version)
 
     def refresh(self, log: DataFrame) -> DataFrame:
-        """Merge new loads and publish; returns the published winners."""
+        """Add new loads; returns the winners after them."""
         mark = self.high_water()
         new_rows = log if mark is None else log.filter(cdc.load_number(F.col("load_id")) > F.lit(mark))
         self.apply_rows(new_rows)

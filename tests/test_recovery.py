@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from storefold.functions.money import half_up_ratio
 from storefold.operators import activation, cdc
 from storefold.operators import incremental as inc
-from storefold.operators.publish import VersionedTable
+from storefold.operators.changes import ChangeTable
 from storefold.plans.model import Model
 from storefold.sources.schemas import TABLES
 from storefold.streaming import jobs
@@ -38,32 +38,48 @@ def test_late_messages_are_judged_and_never_lost(spark):
     kept = spark.read.parquet(*[f.path for f in os.scandir(f"{root}/out/kept")])
     again = spark.read.parquet(*[f.path for f in os.scandir(f"{root}/out/duplicates")])
     assert kept.count() + again.count() == sum(map(len, files))
-    assert sorted(r.payload_hash for r in again.collect()) == ["b", "c"]
+    # The late "b" has no kept message before it; that a later one was kept does not make it a duplicate.
+    assert sorted((r.payload_hash, r.load_id) for r in again.collect()) == [("c", f"{10 * day + 5}.000000")]
 
 
-def test_a_stop_between_state_and_metrics_is_made_good(spark, monkeypatch):
+def test_a_hash_that_repeats_in_and_across_batches(spark):
+    root = tempfile.mkdtemp(prefix="repeats-")
+    hour, start = 3600, 1_700_000_000
+    files = [[0, 0, 23, 25], [26, 30, 49, 49], [50, 10, 74]]
+    for i, hours in enumerate(files):
+        rows = [("e", "h", f"{start + h * hour}.000000") for h in hours] + [("n", None, f"{start}.5")]
+        spark.createDataFrame(rows, "entity_id string, payload_hash string, load_id string").coalesce(1).write.parquet(f"{root}/in/part-{i}")
+    stream = spark.readStream.schema("entity_id string, payload_hash string, load_id string").option(
+        "maxFilesPerTrigger", 1).parquet(f"{root}/in/*")
+    jobs.dedup_events(spark, stream, f"{root}/out", f"{root}/ckpt")
+    told = spark.read.parquet(*[f.path for f in os.scandir(f"{root}/out/duplicates")]).filter("entity_id = 'e'").collect()
+    got = sorted(((float(r.load_id) - start) / hour, (float(r.kept_load_id) - start) / hour) for r in told)
+    # Hour 10 comes a day late, after hour 0 has left the state, and is kept.
+    assert got == [(0, 0), (23, 0), (26, 25), (30, 25), (49, 25), (49, 25), (74, 50)]
+
+
+def test_a_stop_between_totals_and_entries_is_made_good(spark, monkeypatch):
     root = tempfile.mkdtemp(prefix="stop-")
     for i, total in enumerate((100_000, 900_000)):
         version = order(1, f"2025-01-0{i + 1}T03:00:00Z", total=total, tax=0)
         row = {"payload": version, "method": "batch", "load_id": f"{1_735_700_000 + i}.000000"}
         envelope(spark, [row]).coalesce(1).write.parquet(f"{root}/in/part-{i}")
-    publish = VersionedTable.publish
+    append = ChangeTable.append
 
-    def stopped(self, df, version=None, **more):
-        if self.root.endswith("/metrics") and version == 2:
+    def stopped(self, changes, version=None):
+        if self.root.endswith("/entries") and version == 2:
             raise RuntimeError("stopped")
-        return publish(self, df, version=version, **more)
+        return append(self, changes, version)
 
     def run():
         stream = spark.readStream.schema(TABLES["order_log"]).option("maxFilesPerTrigger", 1).parquet(f"{root}/in/*")
         return jobs.maintain_period_metrics(spark, stream, f"{root}/out", f"{root}/ckpt")
 
-    monkeypatch.setattr(VersionedTable, "publish", stopped)
+    monkeypatch.setattr(ChangeTable, "append", stopped)
     with pytest.raises(Exception, match="stopped"):
         run()
-    monkeypatch.setattr(VersionedTable, "publish", publish)
-    schema = "period_type string, period_start date, orders bigint, net_revenue decimal(18,2), gross_revenue decimal(18,2), aov double"
-    got = run().read(schema)
+    monkeypatch.setattr(ChangeTable, "append", append)
+    got = run().read()
     log = spark.read.schema(TABLES["order_log"]).parquet(f"{root}/in/*")
     assert sorted(map(str, got.collect())) == sorted(map(str, jobs.period_metrics(cdc.order_state(log)).select(got.columns).collect()))
 
