@@ -311,104 +311,3 @@ def attribute_effective(facts: DataFrame, intervals: DataFrame, key: str, date_c
     j = interval_join(facts, iv.drop("valid_to"), [key], date_col, "valid_from", "_to_excl")
     w = Window.partitionBy(*facts.columns).orderBy(F.desc_nulls_last("valid_from"))
     return j.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "_to_excl")
-
-
-# -- targets -----------------------------------------------------------------------------------------------
-
-PERIOD_STEP = {"daily": "1 DAY", "weekly": "7 DAYS", "monthly": "1 MONTH", "yearly": "1 YEAR"}
-
-
-def expand_targets(targets: DataFrame, channels: DataFrame) -> DataFrame:
-    """Repeat each target per period until its repeat end; blank scope is ALL; resolve channel keys.
-
-    ``targets``: target_id, period_type (daily, weekly, monthly, yearly), start_date, repeat_until,
-    source_id (NULL for all sources), amount.
-    """
-    rows = []
-    for ptype, step in PERIOD_STEP.items():
-        t = targets.filter(F.col("period_type") == ptype)
-        until = F.coalesce(F.col("repeat_until"), F.col("start_date"))
-        rows.append(t.select("*", F.explode(F.sequence("start_date", until, F.expr(f"INTERVAL {step}")))
-                             .alias("period_start")).withColumn(
-            "period_end", F.date_sub(F.col("period_start") + F.expr(f"INTERVAL {step}"), 1)))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    keys = channels.filter(F.col("location_id").isNull()).select("source_id", "channel_key")
-    out = out.join(keys, "source_id", "left")
-    return out.select("target_id", "period_type", "period_start", "period_end",
-                      F.coalesce(F.col("source_id").cast("string"), F.lit("ALL")).alias("scope"),
-                      F.coalesce(F.col("channel_key"), F.lit("ALL")).alias("channel_key"), "amount")
-
-
-# -- QR opt-ins and vouchers -------------------------------------------------------------------------------
-
-# Contact quality ladder: a resolved contact only ever moves up.
-CONTACT_QUALITY = ["masked", "follower", "unverified", "verified"]
-
-
-def resolve_optins(optins: DataFrame, customers: DataFrame) -> DataFrame:
-    """Resolve opt-ins to customers by phone owner, buyer and gift flags.
-
-    ``optins``: optin_id, scanned_at, phone, buyer_customer_id, is_gift. The
-    first opt-in to claim a phone owns it (a window over each phone's
-    opt-ins). Decision: the phone's owner is the buyer, or no buyer and not a
-    gift -> linked to the owner; a known buyer without an owned phone ->
-    linked to the buyer; otherwise needs_review. Quality: verified when the
-    phone belongs to a known customer, unverified for a new phone, masked for
-    a masked phone; the best quality seen per customer is kept.
-    """
-    from storefold.functions.text import phone_norm
-
-    o = optins.withColumn("phone_norm", phone_norm(F.col("phone")))
-    owner = customers.filter(F.col("phone_norm").isNotNull()).groupBy("phone_norm").agg(
-        F.min("customer_id").alias("owner_id"))
-    w = Window.partitionBy("phone_norm").orderBy("scanned_at", "optin_id")
-    o = o.withColumn("_first_claim", F.when(F.col("phone_norm").isNotNull(), F.row_number().over(w) == 1))
-    j = o.join(owner, "phone_norm", "left")
-    buyer = F.col("buyer_customer_id")
-    owner_is_buyer = F.col("owner_id").isNotNull() & (buyer == F.col("owner_id"))
-    owner_no_buyer = F.col("owner_id").isNotNull() & buyer.isNull() & ~F.coalesce(F.col("is_gift"), F.lit(False))
-    linked_to = (F.when(owner_is_buyer | owner_no_buyer, F.col("owner_id"))
-                 .when(buyer.isNotNull() & F.col("owner_id").isNull(), buyer))
-    quality = (F.when(F.col("phone").contains("*"), 0).when(F.col("owner_id").isNotNull(), 3)
-               .when(F.col("phone_norm").isNotNull(), 2).otherwise(1))
-    res = j.select("optin_id", "scanned_at", "phone_norm", buyer.alias("buyer_customer_id"), "is_gift",
-                   linked_to.alias("customer_id"), quality.alias("_q"), "_first_claim")
-    res = res.withColumn("decision", F.when(F.col("customer_id").isNotNull() & F.coalesce("_first_claim", F.lit(True)),
-                                            "linked").otherwise("needs_review"))
-    best = res.filter(F.col("decision") == "linked").groupBy("customer_id").agg(F.max("_q").alias("_best"))
-    ladder = F.array(*[F.lit(x) for x in CONTACT_QUALITY])
-    return res.join(best, "customer_id", "left").select(
-        "optin_id", "scanned_at", "phone_norm", "buyer_customer_id", "is_gift", "decision",
-        F.when(F.col("decision") == "linked", F.col("customer_id")).alias("customer_id"),
-        F.element_at(ladder, F.col("_q") + 1).alias("scan_quality"),
-        F.when(F.col("decision") == "linked", F.element_at(ladder, F.col("_best") + 1)).alias("contact_quality"))
-
-
-def issue_vouchers(resolved: DataFrame, campaign: str, code_prefix: str) -> DataFrame:
-    """One voucher per linked customer and campaign (a re-scan does not issue a second one)."""
-    linked = resolved.filter(F.col("decision") == "linked")
-    first = linked.groupBy("customer_id").agg(F.min("scanned_at").alias("issued_at"))
-    return first.select(F.lit(campaign).alias("campaign"), "customer_id", "issued_at",
-                        F.concat(F.lit(code_prefix), F.substring(F.md5(F.concat_ws("|", F.lit(campaign),
-                                                                                   F.col("customer_id")
-                                                                                   .cast("string"))), 1, 8))
-                        .alias("voucher_code"))
-
-
-def attribute_vouchers(vouchers: DataFrame, redemptions: DataFrame, facts: DataFrame, pnl: DataFrame) -> DataFrame:
-    """Match each voucher to the first order of the same customer using its code; attach revenue and margin.
-
-    ``redemptions``: order_id, customer_id, code (codes entered on orders).
-    """
-    r = redemptions.join(facts.select("order_id", "created_at", "net_revenue"), "order_id")
-    j = vouchers.join(r, (vouchers["customer_id"] == r["customer_id"]) & (vouchers["voucher_code"] == r["code"])
-                      & (r["created_at"] >= vouchers["issued_at"]), "left").drop(r["customer_id"])
-    first = j.groupBy("campaign", "customer_id", "voucher_code", "issued_at").agg(
-        F.min_by(F.struct("order_id", "net_revenue"), F.struct("created_at", "order_id")).alias("o"))
-    out = first.join(pnl.select(F.col("order_id").alias("_oid"), "gross_profit"),
-                     F.col("o.order_id") == F.col("_oid"), "left")
-    return out.select("campaign", "customer_id", "voucher_code", "issued_at",
-                      F.col("o.order_id").alias("redeemed_order_id"), F.col("o.net_revenue").alias("revenue"),
-                      "gross_profit", F.col("o.order_id").isNotNull().alias("redeemed"))

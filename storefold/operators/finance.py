@@ -179,7 +179,7 @@ def order_pnl(facts: DataFrame, recon: DataFrame, fees: DataFrame, alloc: DataFr
     ov = alloc.groupBy("order_id").agg(F.sum("allocated").alias("overhead"))
     f = fees.select("order_id", (F.col("fees") + F.col("taxes")).alias("fees_and_taxes"))
     o = facts.filter("is_active").select("order_id", "order_code", "net_revenue", "customer_id", "status_std",
-                                         "order_date")
+                                         "order_date", "source_id")
     j = o.join(rc, "order_code", "left").join(f, "order_id", "left").join(ov, "order_id", "left")
     j = j.withColumn("cost", cost).withColumn(
         "coverage", F.when(F.col("rows").isNull(), "missing").when(F.col("cost") == 0, "zero_cost").otherwise("covered"))
@@ -190,7 +190,7 @@ def order_pnl(facts: DataFrame, recon: DataFrame, fees: DataFrame, alloc: DataFr
     return j.select(
         "order_id", "net_revenue", "cost", "coverage", ft.alias("fees_and_taxes"), ovh.alias("overhead"),
         gross.alias("gross_profit"), channel.alias("channel_profit"), (channel - ovh).alias("loaded_profit"),
-        "order_code", "customer_id", "status_std", "order_date",
+        "order_code", "customer_id", "status_std", "order_date", "source_id",
     )
 
 
@@ -280,6 +280,46 @@ def account_balances(postings: DataFrame) -> DataFrame:
     )
 
 
+def cash_bridge(movements: DataFrame, balances: DataFrame, first: str, last: str) -> DataFrame:
+    """Steps from the opening cash of month ``first`` to the closing cash of month ``last`` (both yyyy-mm).
+
+    One step per cash-flow line that changed the balance; transfers between cash accounts change nothing.
+    """
+    start, end = _month(f"{first}-01"), _month(f"{last}-01")
+    cash = balances.filter(_starts_any(F.col("account"), CASH_PREFIXES))
+
+    def balance(column: str, month: dt.date, place: int, item: str) -> DataFrame:
+        return cash.filter(F.col("month") == F.lit(month)).agg(F.coalesce(F.sum(column), F.lit(0)).cast("bigint").alias("amount")) \
+            .select(F.lit(place).alias("place"), F.lit(item).alias("item"), "amount")
+
+    within = (F.col("posting_date") >= F.lit(start)) & (F.col("posting_date") < F.lit(_add_months(end, 1)))
+    flows = movements.filter(within & ~F.col("internal_transfer")).groupBy(F.col("cash_flow_line").alias("item")).agg(
+        F.sum("signed_amount").cast("bigint").alias("amount")).filter("amount <> 0").select(F.lit(1).alias("place"), "item", "amount")
+    steps = balance("opening", start, 0, "OPENING").unionByName(flows).unionByName(balance("closing", end, 2, "CLOSING"))
+    return steps.agg(F.sort_array(F.collect_list(F.struct("place", "item", "amount"))).alias("s")).select(
+        F.posexplode("s").alias("n", "r")).select((F.col("n") + 1).cast("int").alias("step"), "r.item", "r.amount")
+
+
+def channel_pl_monthly(pnl: DataFrame) -> DataFrame:
+    """Profit and loss per sales channel and month over the orders whose cost is known.
+
+    The revenue of the other orders is shown beside it. The margin is compared with that of the calendar
+    month before; a month without sales leaves no margin to compare with.
+    """
+    costed = F.col("coverage") != "missing"
+    kinds = {"net_revenue": MONEY, "cost": "double", "gross_profit": "double", "fees_and_taxes": "bigint",
+             "channel_profit": "double", "overhead": "double", "loaded_profit": "double"}
+    rows = pnl.groupBy("source_id", F.trunc("order_date", "month").alias("month")).agg(
+        F.count_if(costed).alias("orders"),
+        *[F.coalesce(F.sum(F.when(costed, F.col(c))), F.lit(0)).cast(kind).alias(c) for c, kind in kinds.items()],
+        F.coalesce(F.sum(F.when(~costed, F.col("net_revenue"))), F.lit(0)).cast(MONEY).alias("uncosted_revenue"))
+    rows = rows.withColumn("net_margin", F.when(F.col("net_revenue") != 0, F.col("channel_profit") / F.col("net_revenue").cast("double")))
+    by_channel = Window.partitionBy("source_id").orderBy("month")
+    follows = F.lag("month").over(by_channel) == F.add_months("month", -1)
+    change = F.when(follows, F.col("net_margin") - F.lag("net_margin").over(by_channel))
+    return rows.withColumn("margin_change", change).withColumn("is_loss", F.col("channel_profit") < 0)
+
+
 # Chart-of-accounts roots always present, even before any posting uses them.
 BASE_CHART = ["111", "112", "131", "156", "331", "511", "632", "641", "642", "811", "911"]
 

@@ -109,6 +109,20 @@ def order_pnl(spark: SparkSession, root: str, as_of: str = OVERHEAD_AS_OF) -> Da
     return Model(spark, root, reuse=True).order_pnl(as_of).select(*fi.ORDER_PNL_COLUMNS)
 
 
+def channel_pl_monthly(spark: SparkSession, root: str, as_of: str = OVERHEAD_AS_OF) -> DataFrame:
+    """Monthly profit and loss per sales channel, published once the overhead of closed months adds up."""
+    m = Model(spark, root, reuse=True)
+    closure = fi.closure_checks(m.order_facts, m.overhead_pools, m.overhead_allocation(as_of), as_of)
+    require_none(closure.filter("NOT closed"), "overhead of closed months differs from its pools")
+    return publish(spark, "channel_pl_monthly", fi.channel_pl_monthly(m.order_pnl(as_of)))
+
+
+def cash_bridge(spark: SparkSession, root: str, first: str = "2025-10", last: str = "2025-12") -> DataFrame:
+    """From opening to closing cash over a range of months, by cash-flow line."""
+    m = Model(spark, root)
+    return fi.cash_bridge(m.cash_movements, m.account_balances, first, last)
+
+
 def cost_ledger(spark: SparkSession, root: str, as_of: str = OVERHEAD_AS_OF) -> DataFrame:
     """Positive costs by order and cost type."""
     m = Model(spark, root, reuse=True)
@@ -528,3 +542,34 @@ SELECT month, planned_in::BIGINT AS planned_in, planned_out::BIGINT AS planned_o
            AS forecast_balance
 FROM p, o
 """
+
+CASH_BRIDGE_SQL = f"""
+WITH b AS (SELECT * FROM ({ACCOUNT_BALANCES_SQL}) WHERE starts_with(account, '111') OR starts_with(account, '112')),
+s AS (
+    SELECT 0 AS place, 'OPENING' AS item, coalesce(sum(opening), 0) AS amount FROM b WHERE month = DATE '2025-10-01'
+    UNION ALL
+    SELECT 1, cash_flow_line, sum(signed_amount) FROM ({CASH_MOVEMENTS_SQL})
+    WHERE NOT internal_transfer AND posting_date BETWEEN DATE '2025-10-01' AND DATE '2025-12-31'
+    GROUP BY cash_flow_line HAVING sum(signed_amount) <> 0
+    UNION ALL
+    SELECT 2, 'CLOSING', coalesce(sum(closing), 0) FROM b WHERE month = DATE '2025-12-01'
+)
+SELECT row_number() OVER (ORDER BY place, item)::INT AS step, item, amount::BIGINT AS amount FROM s
+"""
+
+CHANNEL_PL_MONTHLY_SQL = f"""
+WITH f AS ({_facts_sql()}),
+j AS (SELECT p.*, f.source_id, date_trunc('month', strptime(f.date_key::VARCHAR, '%Y%m%d'))::DATE AS month,
+             p.coverage <> 'missing' AS costed FROM ({ORDER_PNL_SQL}) p JOIN f USING (order_id)),
+g AS (SELECT source_id, month, count(*) FILTER (costed) AS orders,
+             coalesce(sum(net_revenue) FILTER (costed), 0)::DECIMAL(18, 2) AS net_revenue,
+             coalesce(sum(cost) FILTER (costed), 0)::DOUBLE AS cost, coalesce(sum(gross_profit) FILTER (costed), 0) AS gross_profit,
+             coalesce(sum(fees_and_taxes) FILTER (costed), 0)::BIGINT AS fees_and_taxes,
+             coalesce(sum(channel_profit) FILTER (costed), 0) AS channel_profit,
+             coalesce(sum(overhead) FILTER (costed), 0) AS overhead, coalesce(sum(loaded_profit) FILTER (costed), 0) AS loaded_profit,
+             coalesce(sum(net_revenue) FILTER (NOT costed), 0)::DECIMAL(18, 2) AS uncosted_revenue
+      FROM j GROUP BY ALL),
+n AS (SELECT *, channel_profit / nullif(net_revenue, 0)::DOUBLE AS net_margin FROM g)
+SELECT n.*, n.net_margin - b.net_margin AS margin_change, n.channel_profit < 0 AS is_loss
+FROM n LEFT JOIN n b ON b.source_id IS NOT DISTINCT FROM n.source_id AND b.month = n.month - INTERVAL 1 MONTH
+"""

@@ -52,12 +52,6 @@ def channel_dimension(spark: SparkSession, root: str) -> DataFrame:
     return pf.channel_dimension(Model(spark, root).order_state)
 
 
-def channel_roas(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    """Revenue and gross profit per unit of marketing spend by channel, against the previous period."""
-    m = Model(spark, root, reuse=True)
-    return pf.channel_roas(m.order_facts, m.order_pnl(), m.postings, as_of)
-
-
 def customer_actions(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Daily action queue for retail buyers."""
     m = Model(spark, root, reuse=True)
