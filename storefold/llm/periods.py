@@ -134,6 +134,9 @@ def find_runs(texts: list[np.ndarray]) -> pd.DataFrame:
         return none
     at, q = np.concatenate(places), np.concatenate(periods)
     own = np.searchsorted(begins, at, side="right") - 1
+    # The word a period further on may lie in the next text.
+    inside = at + q < ends[own]
+    at, q, own = at[inside], q[inside], own[inside]
     # A run agrees over 16 words or more around its grid place, so over 8 on one side.
     near = np.full(len(at), 8)
     back = words[::-1]

@@ -48,6 +48,14 @@ def test_runs_equal_those_found_one_by_one():
             assert sorted(map(tuple, own)) == runs_one_by_one(text)
 
 
+def test_text_that_begins_as_another_ends_has_no_runs():
+    for n in (74, 200, 390):
+        for shared in range(10, n // 3):
+            text = np.arange(n, dtype=np.uint64)
+            other = np.concatenate((text[-shared:], n + np.arange(n - shared, dtype=np.uint64)))
+            assert periods.find_runs([text, other]).empty
+
+
 def test_repeats_of_odd_texts(spark):
     loop = " ".join(["so", "it", "goes"] * 10)
     rows = [(1, f"first {loop} last", "x"), (2, None, "x"), (3, "", "x"), (4, " \n\t ", "x"), (5, "one", "x"), (5, "one", "x"),
