@@ -375,3 +375,18 @@ def test_top_k_with_strongly_negative_scores(spark):
     got = topk.top_k(vectors, vectors.filter("id = 400"), pivots=8).orderBy("rank").collect()
     want = sorted(far, key=lambda r: (-r[1][0], r[0]))[:10]
     assert [(r.vec_id, r.score) for r in got] == [(i, v[0] * 1000 * 1024) for i, v in want]
+
+
+def test_passage_is_found_behind_many_documents_that_quote_parts_of_it(spark):
+    rnd = random.Random(12)
+
+    def fresh(n):
+        return [f"w{rnd.randrange(100_000)}" for _ in range(n)]
+
+    passage = fresh(60)
+    changed = [*passage[:30], "other", *passage[31:]]
+    parts = [*[passage[:45], passage[-45:]] * 30, passage, *[changed] * 5]
+    rows = [(i, " ".join(fresh(40) + part + fresh(40))) for i, part in enumerate(parts)]
+    got = passages.repeated_passages(texts(spark, rows)).collect()
+    assert {r.doc_id for r in got} == set(range(61, 66))
+    assert all(r.first_doc_id >= 60 for r in got)
