@@ -390,3 +390,19 @@ def test_passage_is_found_behind_many_documents_that_quote_parts_of_it(spark):
     got = passages.repeated_passages(texts(spark, rows)).collect()
     assert {r.doc_id for r in got} == set(range(61, 66))
     assert all(r.first_doc_id >= 60 for r in got)
+
+
+def test_corpus_loses_passages_that_many_earlier_documents_quote_in_part(spark):
+    import corpus_pipeline
+
+    rnd = random.Random(13)
+
+    def fresh(n):
+        return [f"w{rnd.randrange(100_000)}" for _ in range(n)]
+
+    passage, own = fresh(60), fresh(40)
+    rows = [(i, " ".join(fresh(40) + passage[:45] + fresh(40)), 0) for i in range(8)]
+    rows += [(8, " ".join(passage), 0), (9, " ".join([*own, *passage[:30], "other", *passage[31:]]), 0)]
+    docs = texts(spark, rows, "doc_id long, text string, n_chars long")
+    left = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()}
+    assert left == {i: t for i, t, _ in rows[:9]} | {9: " ".join(own) + " "}
