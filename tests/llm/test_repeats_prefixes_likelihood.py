@@ -215,3 +215,16 @@ def test_words_are_split_at_white_space_only():
     text = "a b  c\x0b\x1fd e\n"
     starts, ends, _ = split_words(text.encode())
     assert [text.encode()[s:e].decode() for s, e in zip(starts, ends)] == re.findall(WORD, text)
+
+
+def test_blocks_of_texts_take_little_room(spark):
+    rng = np.random.default_rng(14)
+    # Made-up words, a few of them frequent and most of them rare.
+    rows = [(i, " ".join(f"w{w}" for w in rng.zipf(1.3, 2000)), 1) for i in range(40)]
+    (block,) = ngrams._blocks(spark.createDataFrame(rows, "id long, text string, train long").coalesce(1), "bigint").collect()
+    words = {w for _, t, _ in rows for w in t.split()}
+    plain = 8 * (len(words) + 1) + 3 * block.n_tokens
+    assert block.n_tokens == 40 * 2001 and len(block.words) + len(block.tokens) < 0.8 * plain
+    own, tokens = ngrams._decoded_words(block.words, block.tokens)
+    assert len(own) == len(words) + 1 and (np.diff(own.astype(object)) > 0).all()
+    assert len({(a, b) for a, b in zip(tokens.tolist(), [w for _, t, _ in rows for w in [*t.split(), None]])}) == len(own)
