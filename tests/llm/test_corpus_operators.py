@@ -406,3 +406,22 @@ def test_corpus_loses_passages_that_many_earlier_documents_quote_in_part(spark):
     docs = texts(spark, rows, "doc_id long, text string, n_chars long")
     left = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()}
     assert left == {i: t for i, t, _ in rows[:9]} | {9: " ".join(own) + " "}
+
+
+def test_end_of_a_passage_is_found_behind_documents_that_lack_it(spark):
+    rnd = random.Random(14)
+
+    def fresh(n):
+        return [f"w{rnd.randrange(100_000)}" for _ in range(n)]
+
+    rows, covered = [], {}
+    for g in range(0, 80, 8):
+        passage = fresh(100)
+        changed = [*passage[:75], "other", *passage[76:]]
+        for i, part in enumerate([*[passage[:97]] * 5, passage, passage, changed], g):
+            rows.append((i, " ".join(fresh(40) + part + fresh(40))))
+            covered[i] = set(range(40, 40 + len(part))) if i > g + 5 else set(range(40, 137)) if i > g else set()
+    got = {i: set() for i in covered}
+    for r in passages.repeated_passages(texts(spark, rows)).collect():
+        got[r.doc_id] |= set(range(r.start_word, r.end_word))
+    assert got == covered
