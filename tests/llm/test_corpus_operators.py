@@ -425,3 +425,36 @@ def test_end_of_a_passage_is_found_behind_documents_that_lack_it(spark):
     for r in passages.repeated_passages(texts(spark, rows)).collect():
         got[r.doc_id] |= set(range(r.start_word, r.end_word))
     assert got == covered
+
+
+def test_texts_compared_together_give_the_same_passages_as_one_by_one():
+    rnd = random.Random(15)
+
+    def fresh(n):
+        return [f"w{rnd.randrange(3000)}" for _ in range(n)]
+
+    pairs = [(b"", b""), (b"x " * 80, b"x " * 70), (b"a b", b"")]
+    for i in range(300):
+        passage = fresh(rnd.choice([30, 50, 120, 300]))
+        copy = list(passage)
+        for _ in range(i % 4):
+            at = rnd.randrange(len(copy))
+            copy[at : at + rnd.randrange(2)] = fresh(1)
+        if i % 5 == 0:
+            copy = copy[len(copy) // 2 :] + copy[: len(copy) // 2]
+        pairs.append(tuple(" ".join(fresh(20) + part + fresh(20) + passage[: i % 9]).encode() for part in (passage, copy)))
+    got = passages.compare_texts(*map(list, zip(*pairs)))
+    assert [found for found, _ in got] == [passages.common_passages(a, b) for a, b in pairs]
+    assert sum(len(same) for _, same in got) > 100
+    for (a, b), (_, same) in zip(pairs, got):
+        for start, end in same:
+            for i in range(start, end - 49):
+                assert b" %s " % b" ".join(a.split()[i : i + 50]) in b" %s " % b" ".join(b.split())
+
+
+def test_repeated_passages_take_text_keys(spark):
+    rnd = random.Random(16)
+    parts = [[f"w{rnd.randrange(100_000)}" for _ in range(60)] for _ in range(9)]
+    rows = [(f"d{i}", " ".join(parts[i] + (parts[8] if i % 2 else []))) for i in range(8)]
+    got = passages.repeated_passages(texts(spark, rows, "doc_id string, text string")).collect()
+    assert {(r.doc_id, r.first_doc_id, r.start_word, r.end_word) for r in got if r.first_doc_id == "d1"} == {(f"d{i}", "d1", 60, 120) for i in (3, 5, 7)}
